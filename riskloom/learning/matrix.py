@@ -1,0 +1,34 @@
+"""Training rows as unscaled numbers, which every fold then fills and scales in its own way."""
+
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from riskloom.functions.sql import quoted
+from riskloom.learning.passes import Blocks
+from riskloom.model import Feature
+from riskloom.operators.features import raw_value
+
+
+def matrix_blocks(rows: DataFrame, features: Iterable[Feature]) -> Blocks:
+    """Blocks that map ``label``, ``fold`` and each feature's ``(field, category)`` to a column; NaN is missing."""
+    sources = list(dict.fromkeys((feature.field, feature.category) for feature in features))
+    columns = rows.selectExpr(
+        "tinyint(label)",
+        "smallint(fold)" if "fold" in rows.columns else "smallint(0)",
+        *(f"{raw_value(quoted(field), category)} AS value_{no}" for no, (field, category) in enumerate(sources)),
+    )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            arrays = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            yield dict(zip(["label", "fold", *sources], arrays, strict=True))
+
+    return Blocks(columns, pack, columns.rdd.getNumPartitions())
+
+
+def scaled_inputs(block: dict, features: Sequence[Feature], chosen: np.ndarray) -> np.ndarray:
+    """The model inputs of a block's chosen rows, one line per feature."""
+    return np.stack([feature.scale(block[feature.field, feature.category][chosen]) for feature in features])

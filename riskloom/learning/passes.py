@@ -1,0 +1,96 @@
+"""Training rows cached as numpy blocks, and the pass that sums statistics over all of them."""
+
+import gc
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# No task, and no collect, takes the partial sums of one key from more tasks than this.
+FAN_IN = 32
+
+Sums = Iterable[tuple[int, np.ndarray]]
+
+_SUMS_SCHEMA = "key int, payload binary"
+
+
+class Blocks:
+    """A DataFrame with one pickled block of rows in each of its rows.
+
+    A pass thus hands tasks a few large values instead of converting millions of rows again. The
+    cache keeps its lineage, so the blocks of a lost executor are rebuilt from the stored rows.
+    """
+
+    def __init__(self, rows: DataFrame, pack: Callable[[Iterator[pa.RecordBatch]], Iterable], partitions: int):
+        packed = rows.mapInArrow(lambda batches: _encode(enumerate(pack(batches))), _SUMS_SCHEMA)
+        self._frame = packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._partitions = partitions
+
+    def sum(self, measure: Callable[[Iterator], Sums]) -> dict[int, np.ndarray]:
+        """Add up, by key, the arrays that `measure` yields for each partition's blocks."""
+        return _add(_decode(self._partial_sums(measure).toArrow().to_batches()))
+
+    def sum_and_decide(
+        self, measure: Callable[[Iterator], Sums], decide: Callable[[int, np.ndarray], np.ndarray]
+    ) -> dict[int, np.ndarray]:
+        """Like `sum` for sums too large to collect: each stays in a task, and only its decision returns."""
+
+        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _encode((key, decide(key, total)) for key, total in _add(_decode(batches)).items())
+
+        grouped = self._partial_sums(measure).repartition(self._partitions, "key")
+        return dict(_decode(grouped.mapInArrow(finish, _SUMS_SCHEMA).toArrow().to_batches()))
+
+    def close(self) -> None:
+        """Free the cache."""
+        self._frame.unpersist()
+
+    def _partial_sums(self, measure: Callable[[Iterator], Sums]) -> DataFrame:
+        sums, copies = self._frame.mapInArrow(partial(_measure, measure), _SUMS_SCHEMA), self._partitions
+        source = "spark_partition_id()"
+        while copies > FAN_IN:
+            copies = -(-copies // FAN_IN)
+            gathered = sums.selectExpr("*", f"int({source} div {FAN_IN}) AS target")
+            gathered = gathered.repartitionById(copies, F.col("target"))
+            sums = gathered.mapInArrow(lambda batches: _encode(_add(_decode(batches)).items()), _SUMS_SCHEMA)
+        return sums
+
+
+def added(sums: Sums) -> Sums:
+    """Combine a task's sums by key before they leave it."""
+    return _add(sums).items()
+
+
+def _measure(measure: Callable[[Iterator], Sums], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A worker sweeps all its objects after each task, which takes longer than a short pass itself.
+    # Its imported modules never die, so they are exempted once.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    return _encode(measure(block for _, block in _decode(batches)))
+
+
+def _add(sums: Sums) -> dict[int, np.ndarray]:
+    totals = {}
+    for key, array in sums:
+        if key in totals:
+            totals[key] += array
+        else:
+            totals[key] = array.astype(np.float64)
+    return totals
+
+
+def _encode(items: Iterable[tuple[int, object]]) -> Iterator[pa.RecordBatch]:
+    for key, item in items:
+        columns = [pa.array([key], pa.int32()), pa.array([pickle.dumps(item)], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["key", "payload"])
+
+
+def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, object]]:
+    for batch in batches:
+        for key, payload in zip(batch["key"], batch["payload"], strict=True):
+            yield key.as_py(), pickle.loads(payload.as_buffer())

@@ -1,0 +1,106 @@
+"""Sums over the leaves of a tree model, as lookups in constant tables.
+
+A leaf of a shallow tree depends on one or two inputs only. Leaves that depend on the same inputs
+add up to one small table over those inputs' thresholds, so hundreds of trees become a few array
+lookups that stay in generated JVM code. Nested CASE expressions would be too long to be compiled.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.sql import number_array
+from riskloom.model import RiskModel
+from riskloom.operators.ordering import with_bins
+
+MAX_TABLES = 64
+MAX_TABLE_CELLS = 50_000
+
+Box = Mapping[int, tuple[float, float]]
+
+# Given a leaf's value, whether each input on its path lies inside the leaf's interval, and those
+# intervals: the amount that the leaf adds to each named sum.
+LeafTerms = Callable[[float, Mapping[int, np.ndarray], Box], Iterable[tuple[str, np.ndarray]]]
+
+
+def fits_in_tables(model: RiskModel) -> bool:
+    """Whether the model's tables are few and small enough to be part of a query plan."""
+    if sum(len(tree.slot) for tree in model.trees) > MAX_TABLE_CELLS:
+        return False
+    groups = _leaves_by_slots(model)
+    cells = sum(
+        math.prod(len(_edges(leaves, slot)) + 1 for slot in slots) for slots, leaves in groups.items()
+    )
+    return len(groups) <= MAX_TABLES and cells <= MAX_TABLE_CELLS
+
+
+def tabulate(
+    frame: DataFrame, model: RiskModel, inputs: Sequence[str], terms: LeafTerms, prefix: str
+) -> tuple[DataFrame, dict[str, str]]:
+    """The frame with the bin of each input, and SQL over those bins for each sum that `terms` names."""
+    groups = _leaves_by_slots(model)
+    all_leaves = [leaf for leaves in groups.values() for leaf in leaves]
+    all_edges = {slot: _edges(all_leaves, slot) for slot in sorted(set().union(*groups))}
+    lookups = defaultdict(list)
+    for slots, leaves in groups.items():
+        # Each axis of the table stands for the intervals between the thresholds that these leaves use.
+        axes = [np.append(_edges(leaves, slot), np.inf) for slot in slots]
+        grid = dict(zip(slots, np.ix_(*axes), strict=True))
+        position, stride = ["0"], 1
+        for slot, axis in reversed(list(zip(slots, axes, strict=True))):
+            offsets = stride * np.searchsorted(axis, np.append(all_edges[slot], np.inf))
+            position.append(f"get({number_array(offsets, 'int')}, {prefix}_bin_{slot})")
+            stride *= len(axis)
+        for name, table in leaf_sums(leaves, grid, terms).items():
+            cells = np.broadcast_to(table, [len(axis) for axis in axes]).ravel()
+            lookups[name].append(f"get({number_array(cells)}, {' + '.join(position[1:] or position)})")
+    bins = {f"{prefix}_bin_{slot}": (inputs[slot], edges) for slot, edges in all_edges.items()}
+    return with_bins(frame, bins), {name: " + ".join(parts) for name, parts in lookups.items()}
+
+
+def leaf_sums(
+    leaves: Iterable[tuple[float, Box]], inputs: Mapping[int, np.ndarray] | np.ndarray, terms: LeafTerms
+) -> dict[str, np.ndarray]:
+    """Each sum that `terms` names, at the given inputs: the axes of a table or the rows of a batch."""
+    sums = defaultdict(float)
+    for value, box in leaves:
+        inside = {slot: is_inside(inputs[slot], *interval) for slot, interval in box.items()}
+        for name, amount in terms(value, inside, box):
+            sums[name] = sums[name] + amount
+    return sums
+
+
+def is_inside(values: np.ndarray, low: float, high: float) -> np.ndarray:
+    """Whether values lie in (low, high]; an interval without a lower bound includes minus infinity."""
+    return values <= high if low == -np.inf else (values > low) & (values <= high)
+
+
+def batch_column(compute: Callable[[np.ndarray], np.ndarray], inputs: Sequence[str], wide: bool = False) -> Column:
+    """Apply a function of the input matrix to Arrow batches. If `wide`, it gives a line of values per row."""
+
+    def apply(vectors: pa.Array) -> pa.Array:
+        matrix = vectors.flatten().to_numpy().reshape(len(vectors), len(inputs))
+        result = compute(np.ascontiguousarray(matrix.T))
+        if not wide:
+            return pa.array(result)
+        return pa.ListArray.from_arrays(np.arange(len(result) + 1) * result.shape[1], result.ravel())
+
+    vector = F.expr(f"CAST(array({', '.join(inputs)}) AS array<double>)")
+    return F.arrow_udf(apply, "array<double>" if wide else "double")(vector)
+
+
+def _leaves_by_slots(model: RiskModel) -> dict[tuple[int, ...], list[tuple[float, Box]]]:
+    groups = defaultdict(list)
+    for tree in model.trees:
+        for value, box in tree.leaves():
+            groups[tuple(sorted(box))].append((value, box))
+    return groups
+
+
+def _edges(leaves: Iterable[tuple[float, Box]], slot: int) -> list[float]:
+    return sorted({edge for _, box in leaves for edge in box.get(slot, ()) if math.isfinite(edge)})
