@@ -10,6 +10,7 @@ from riskloom.frames import cached, require_columns
 from riskloom.functions.risk import predicted_label, risk_columns
 from riskloom.functions.sql import quoted
 from riskloom.model import RiskModel
+from riskloom.operators.display import in_chinese
 from riskloom.operators.forms import as_records, with_failed_field
 from riskloom.operators.ordering import number_by_key
 from riskloom.operators.scoring import with_probability
@@ -54,6 +55,7 @@ def score_table(
     artifact_path: str | None = None,
     artifact_name: str | None = None,
     keep_columns: bool = False,
+    chinese: bool = False,
 ) -> ScoringRun:
     """Score a table, a UTF-8 CSV file or a workbook with a saved model, and write ``scores`` as CSV.
 
@@ -70,7 +72,8 @@ def score_table(
     result = scored.selectExpr(*(quoted(name) for name in scored.columns if name != "probability"), *verdict)
 
     written = Observation()
-    scores = write_csv(result.observe(written, F.expr("count(*) AS row_count")), output_dir, "scores")
+    result = (in_chinese(result) if chinese else result).observe(written, F.expr("count(*) AS row_count"))
+    scores = write_csv(result, output_dir, "scores")
     run = ScoringRun(f"{output_dir}/scores", written.get.get("row_count", 0), scores)
     log.info("Wrote %d scores to %s", run.row_count, run.output_path)
     return run
