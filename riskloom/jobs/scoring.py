@@ -62,12 +62,12 @@ def score_table(
     Given an `artifact_path` (see `load_int8_model`), its int8 weights replace the model's own, and
     the result also has the ``predicted_label``. Nothing is written unless input and model are sound.
     """
-    records = read_records(spark, input_path)
     if artifact_path:
         model = load_int8_model(spark, store, artifact_path, artifact_name, model_name)
         verdict = [f"{predicted_label('probability')} AS predicted_label", *risk_columns()]
     else:
         model, verdict = load_model(spark, store, model_name or BEST_MODEL), risk_columns()
+    records = read_records(spark, input_path, fields=[feature.field for feature in model.features])
     scored = score_records(records, model, keep_columns)
     result = scored.selectExpr(*(quoted(name) for name in scored.columns if name != "probability"), *verdict)
 

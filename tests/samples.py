@@ -143,6 +143,7 @@ AWKWARD_FILES = [
     f"{HEADER}\n" + "".join(f"Male,{no % 97},0,0,never,30,{4 + no % 5},150\n\n" for no in range(2_300)),
     f"{HEADER}\n{HEALTHY_LINE}\n".encode("utf-16"),
     f"{HEADER}\n女,50\n".encode("gb18030"),
+    f"{HEADER}\n男,50\n".encode("gb18030"),
     f"{HEADER}\n".encode() + b"\xed\xa0\x80,50\n",
 ]
 
