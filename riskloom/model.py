@@ -49,12 +49,12 @@ class Tree:
     right: np.ndarray
     value: np.ndarray
 
-    def route(self, inputs: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches; `inputs` has one line per slot."""
+    def route(self, inputs: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+        """The leaf that each row, or each of the given `rows`, reaches; `inputs` has one line per slot."""
         is_leaf, own = self.slot == LEAF, np.arange(len(self.slot))
         children = np.where(is_leaf, own, [self.left, self.right]).T.ravel()
         line_starts = np.maximum(self.slot, 0).astype(np.intp) * inputs.shape[1]
-        rows = np.arange(inputs.shape[1])
+        rows = np.arange(inputs.shape[1]) if rows is None else rows
         nodes, level = np.zeros_like(rows), own[:1]
         while (level := level[~is_leaf[level]]).size:
             goes_right = inputs.take(line_starts.take(nodes) + rows) > self.threshold.take(nodes)

@@ -79,6 +79,17 @@ def shapley_values(model, record: dict, baseline: dict) -> dict[str, float]:
     }
 
 
+def balanced_logistic(inputs, labels) -> np.ndarray:
+    """The intercept and weights of the class-balanced logistic model with C = 1."""
+    design, theta = np.column_stack([np.ones(len(labels)), inputs]), np.zeros(inputs.shape[1] + 1)
+    weights, penalty = (len(labels) / 2 / np.bincount(labels))[labels], np.diag(np.arange(len(theta)) > 0)
+    for _ in range(60):
+        p = sigmoid(design @ theta)
+        curvature = design.T * (weights * p * (1 - p)) @ design + penalty
+        theta -= np.linalg.solve(curvature, design.T @ (weights * (p - labels)) + penalty @ theta) / 2
+    return theta
+
+
 def greedy_tree(inputs, target, weights, leaf_value, depth, new_inputs, choose=None, min_rows=1) -> np.ndarray:
     """Predictions for `new_inputs` of a least-squares tree that tries every threshold."""
     predictions = np.zeros(len(new_inputs))
