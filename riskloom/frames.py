@@ -53,7 +53,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def spread(frame: DataFrame) -> DataFrame:
     """Share a scan of few files among all cores before heavy per-row work; others pass unchanged."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or frame.rdd.getNumPartitions() >= cores:
+    if frame.isStreaming or 2 * frame.rdd.getNumPartitions() > cores:
         return frame
     return frame.repartition(cores)
 

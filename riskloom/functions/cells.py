@@ -1,23 +1,27 @@
-"""Expressions over the rows of a parsed file, which carry its ``header``, a ``row_no`` and their ``cells``."""
+"""Finding the cells of a parsed file by their header. Its rows carry ``places``, a ``row_no`` and their ``cells``."""
 
 from collections.abc import Sequence
 
-from riskloom.functions.sql import literal, names_where
+from riskloom.functions.sql import literals, names_where
 from riskloom.schema import FILE_HEADERS
 
+# Where a file's ``header`` has each known column, or -1. Of a repeated name the first counts.
+PLACES = f"transform(array({literals(FILE_HEADERS.values())}), name -> int(array_position(header, name)) - 1)"
+
+
+def place_of(column: str) -> str:
+    """The position, from 0, of a column in the file."""
+    return f"places[{list(FILE_HEADERS).index(column)}]"
+
 
 def cell_under(column: str) -> str:
-    """The cell under a column's header; of a repeated header the first counts."""
-    return f"get(cells, int(array_position(header, {literal(FILE_HEADERS[column])})) - 1)"
+    """A row's cell in a column; null if the row is too short or the file lacks the column."""
+    return f"get(cells, {place_of(column)})"
 
 
 def absent_headers_mask(columns: Sequence[str]) -> str:
-    """In a file's header row, one bit for each of the columns that the header lacks; 0 in other rows."""
-    bits = (
-        f"IF(array_contains(header, {literal(FILE_HEADERS[column])}), 0, {1 << no})"
-        for no, column in enumerate(columns)
-    )
-    return f"IF(row_no = 0, {' + '.join(bits)}, 0)"
+    """One bit for each of the columns that the file lacks."""
+    return " | ".join(f"IF({place_of(column)} >= 0, 0, {1 << no})" for no, column in enumerate(columns))
 
 
 def absent_headers(mask: str, columns: Sequence[str]) -> str:

@@ -1,11 +1,28 @@
 """Mathematical functions that Spark SQL lacks."""
 
+from collections.abc import Sequence
+
 
 def sigmoid(log_odds: str) -> str:
     """The probability for given log-odds; 0 or 1 where the exponential overflows."""
     return f"1D / (1D + exp(-({log_odds})))"
 
 
+def long_sum(terms: Sequence[str]) -> str:
+    """The sum of hundreds of expressions, in a form that the JVM compiles to machine code.
+
+    Whole-stage code generation puts a projection into one method, and a method over 8 KB is only ever
+    interpreted, several times slower. A lambda function, here one that adds 0, takes the projection
+    out of it; Spark then generates the code in small methods.
+    """
+
+    def by_halves(part: Sequence[str]) -> str:
+        middle = len(part) // 2
+        return f"({by_halves(part[:middle])} + {by_halves(part[middle:])})" if middle else part[0]
+
+    return f"{by_halves(terms)} + aggregate(array(0D), 0D, (total, zero) -> total + zero)"
+
+
 def share(part: str, whole: str) -> str:
     """A ratio that is 0 where its divisor is 0."""
     return f"coalesce(try_divide({part}, {whole}), 0D)"

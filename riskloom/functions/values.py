@@ -14,13 +14,8 @@ VISIT_TIME = "coalesce(screened_at, received_at)"
 
 
 def trimmed(text: str) -> str:
-    """Text without leading and trailing Unicode white space.
-
-    Most values start and end in visible ASCII, which is far cheaper to see than to search for.
-    """
-    last = f"substring({text}, -1)"
-    tidy = f"{text} >= '!' AND {text} < '~' AND {last} >= '!' AND {last} < '~'"
-    return f"IF({tidy}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
+    """Text without leading and trailing Unicode white space."""
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
 def present_text(text: str) -> str:
@@ -28,9 +23,9 @@ def present_text(text: str) -> str:
     return f"nullif({trimmed(text)}, '')"
 
 
-def cell_text(cell: str) -> str:
-    """A file cell, trimmed, or null if it is one of the tokens for a missing value."""
-    return f"IF({trimmed(cell)} IN ({literals(MISSING_TOKENS)}), NULL, {trimmed(cell)})"
+def cell_text(trimmed_cell: str) -> str:
+    """A file cell, or null if it is one of the tokens for a missing value."""
+    return f"IF({trimmed_cell} IN ({literals(MISSING_TOKENS)}), NULL, {trimmed_cell})"
 
 
 def finite(number: str) -> str:
@@ -43,10 +38,10 @@ def decimal_number(trimmed_text: str) -> str:
     return f"IF({trimmed_text} RLIKE r'{_DECIMAL}', {finite(f'try_cast({trimmed_text} AS double)')}, NULL)"
 
 
-def label_of(trimmed_target: str) -> str:
-    """1 or 0 for a known target text; else null."""
-    pairs = literals(item for pair in LABELS.items() for item in pair)
-    return f"try_element_at(map({pairs}), {trimmed_target})"
+def label_of(target: str) -> str:
+    """1 or 0 for a known target text; else null. Only text that isn't known as it stands is trimmed."""
+    labels = f"map({literals(item for pair in LABELS.items() for item in pair)})"
+    return f"coalesce(try_element_at({labels}, {target}), try_element_at({labels}, {trimmed(target)}))"
 
 
 def month_start(timestamp: str) -> str:

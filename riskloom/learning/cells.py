@@ -16,26 +16,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.frames import aggregate
-from riskloom.functions.sql import lookup, quoted, unfold
+from riskloom.functions.sql import literals, lookup, number_array, quoted
 from riskloom.learning.passes import Blocks
 from riskloom.model import Feature
-from riskloom.operators.features import feature_value
+from riskloom.operators.features import raw_value
 from riskloom.operators.ordering import with_bins
 from riskloom.operators.profiles import FIELD_KEY, ValueProfile
 
 BINS = 32
 
 _BLOCK_CELLS = 8_192
-_TASK_BLOCKS = 16
+_TASK_BLOCKS = 128
 
+# Per held-out fold and selected feature, in feature order: the unscaled values at which a tree may split.
+Cuts = Mapping[int, Mapping[Feature, np.ndarray]]
 
-def split_thresholds(
-    profile: ValueProfile, features: Mapping[int, Sequence[Feature]]
-) -> dict[int, list[np.ndarray]]:
-    """Per held-out fold and feature, the inputs at which a tree may split.
 
-    Both classes weigh the same in placing them, so the range in which the rare class lies is cut finely.
-    """
+def find_cuts(profile: ValueProfile, features: Mapping[int, Sequence[Feature]]) -> Cuts:
+    """Cuts at quantiles in which both classes weigh the same, so the rare class's range is cut finely."""
     negatives = "try_divide(rows_before - positives_before, rows_total - positives_total)"
     place = f"(try_divide(positives_before, positives_total) + {negatives}) / 2"
     bin_no = f"IF(values_total <= {BINS}, values_before, least(floor({BINS} * {place}), {BINS - 1}))"
@@ -47,40 +45,34 @@ def split_thresholds(
 
     def between_bins(held_out: int, feature: Feature) -> np.ndarray:
         if feature.category is not None:
-            return feature.scale(np.array([0.5]))
-        pairs = pairwise(extents[held_out, feature.field])
-        return np.unique(feature.scale(np.array([below.high / 2 + above.low / 2 for below, above in pairs])))
+            return np.array([0.5])
+        return np.array([below.high / 2 + above.low / 2 for below, above in pairwise(extents[held_out, feature.field])])
 
-    return {scope: [between_bins(scope, feature) for feature in chosen] for scope, chosen in features.items()}
+    return {fold: {feature: between_bins(fold, feature) for feature in chosen} for fold, chosen in features.items()}
 
 
-def cell_blocks(
-    rows: DataFrame,
-    features: Mapping[int, Sequence[Feature]],
-    thresholds: Mapping[int, Sequence[np.ndarray]],
-    row_counts: Mapping[int, int],
-) -> Blocks:
+def cell_blocks(rows: DataFrame, cuts: Cuts, row_counts: Mapping[int, int]) -> Blocks:
     """Blocks of ``held_out``, ``block_no``, ``label``, ``rows`` and ``bins`` (one line per feature).
 
-    A block's cells and their order depend on the data alone, so seeded draws repeat on any cluster.
+    A block's cells and their order depend on its own fit's rows alone, so seeded draws repeat on any cluster.
     """
-    slots = [f"bin_{slot}" for slot in range(max(map(len, features.values())))]
-    cells = aggregate(_binned(rows, features, thresholds, slots), ["held_out", "label", *slots], {"rows": "count(*)"})
+    slots = [f"bin_{slot}" for slot in range(max(map(len, cuts.values())))]
+    cells = aggregate(_binned(rows, cuts, slots), ["held_out", "label", *slots], {"rows": "count(*)"})
 
     block_counts = {}
-    for scope in features:
-        most_cells = min(row_counts[scope], 2 * math.prod(len(cuts) + 1 for cuts in thresholds[scope]))
-        block_counts[scope] = math.ceil(most_cells / _BLOCK_CELLS)
+    for fold, chosen in cuts.items():
+        most_cells = min(row_counts[fold], 2 * math.prod(len(edges) + 1 for edges in chosen.values()))
+        block_counts[fold] = math.ceil(most_cells / _BLOCK_CELLS)
     *starts, blocks = accumulate(block_counts.values(), initial=0)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, blocks), math.ceil(blocks / _TASK_BLOCKS))
+    partitions = min(blocks, cores * math.ceil(blocks / _TASK_BLOCKS / cores))
 
     block_no = f"pmod(xxhash64({', '.join(slots)}), {lookup('held_out', block_counts)})"
-    position = f"{lookup('held_out', dict(zip(features, starts, strict=True)))} + block_no"
+    position = f"{lookup('held_out', dict(zip(cuts, starts, strict=True)))} + block_no"
     placed = (
         cells.selectExpr("*", f"{block_no} AS block_no")
         .repartitionById(partitions, F.expr(f"int((({position}) * {partitions}) div {blocks})"))
-        .sortWithinPartitions("held_out", "block_no", "label", *slots)
+        .sortWithinPartitions(F.expr(position), "label", *slots)
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -90,11 +82,12 @@ def cell_blocks(
         columns = {name: table[name].to_numpy() for name in table.column_names}
         changes = np.flatnonzero(np.diff(columns["held_out"]) | np.diff(columns["block_no"])) + 1
         for start, stop in pairwise([0, *changes, len(table)]):
+            counts = columns["rows"][start:stop]
             yield {
                 "held_out": int(columns["held_out"][start]),
                 "block_no": int(columns["block_no"][start]),
                 "label": columns["label"][start:stop].astype(np.uint8),
-                "rows": columns["rows"][start:stop],
+                "rows": counts.astype(np.min_scalar_type(counts.max())),
                 "bins": np.stack([columns[slot][start:stop] for slot in slots]).astype(np.uint8),
             }
 
@@ -105,25 +98,41 @@ def by_fold(blocks: Iterator[dict]) -> Iterator[tuple[int, list[dict], np.ndarra
     """Inside a task: each held-out fold with its blocks and their joined bins, labels and row counts."""
     for held_out, group in groupby(blocks, key=lambda block: block["held_out"]):
         group = list(group)
-        joined = (np.concatenate([block[name] for block in group], axis=-1) for name in ("bins", "label", "rows"))
-        yield held_out, group, *joined
-
-
-def _binned(
-    rows: DataFrame,
-    features: Mapping[int, Sequence[Feature]],
-    thresholds: Mapping[int, Sequence[np.ndarray]],
-    slots: Sequence[str],
-) -> DataFrame:
-    """Each row once per fit that it trains, with its bins under that fit's own features and thresholds."""
-    inputs, bins, per_scope = [], {}, []
-    for no, (scope, chosen) in enumerate(features.items()):
-        members = {"held_out": str(scope)} | dict.fromkeys(slots, "0")
-        for slot, feature, cuts in zip(slots, chosen, thresholds[scope], strict=False):
-            inputs.append(f"{feature_value(feature, quoted(feature.field))} AS input_{no}_{slot}")
-            bins[f"fit_{no}_{slot}"] = (f"input_{no}_{slot}", cuts)
-            members[slot] = f"fit_{no}_{slot}"
-        per_scope.append(members)
-    fold = "fold" if "fold" in rows.columns else "0 AS fold"
-    binned = with_bins(rows.selectExpr("label", fold, *inputs), bins)
-    return binned.selectExpr("label", "fold", unfold(per_scope)).where("fold != held_out")
+        bins, labels, rows = (np.hstack([block[name] for block in group]) for name in ("bins", "label", "rows"))
+        yield held_out, group, bins, labels, rows.astype(np.float64)
+
+
+def _binned(rows: DataFrame, cuts: Cuts, slots: Sequence[str]) -> DataFrame:
+    """Each row once per fit that it trains, with its bins under that fit's own features, fills and cuts.
+
+    A value is searched for only once, among the cuts of all fits; a constant table then gives each fit's bin.
+    """
+    all_edges = defaultdict(set)
+    for chosen in cuts.values():
+        for feature, edges in chosen.items():
+            all_edges[feature.source].update(edges.tolist())
+    sources = list(all_edges)
+    values = (f"{raw_value(quoted(field), category)} AS value_{no}" for no, (field, category) in enumerate(sources))
+    fine = with_bins(
+        rows.selectExpr("label", "fold" if "fold" in rows.columns else "0 AS fold", *values),
+        {f"fine_{no}": (f"value_{no}", sorted(all_edges[source])) for no, source in enumerate(sources)},
+    )
+    # Place 0 stands for a missing value.
+    places = ", ".join(f"coalesce(fine_{no}, -1) + 1" for no in range(len(sources)))
+    per_fit = fine.selectExpr("label", "fold", f"array({places}) AS places").selectExpr(
+        "*", f"posexplode(array({literals(cuts)})) AS (fit_no, held_out)"
+    )
+
+    width = 2 + max(map(len, all_edges.values()))
+    source_of, bin_at = np.zeros((len(slots), len(cuts)), int), np.zeros((len(slots), len(cuts), width), int)
+    for fit_no, chosen in enumerate(cuts.values()):
+        for slot, (feature, edges) in enumerate(chosen.items()):
+            representatives = [feature.fill, *sorted(all_edges[feature.source]), math.inf]
+            source_of[slot, fit_no] = sources.index(feature.source)
+            bin_at[slot, fit_no, : len(representatives)] = np.searchsorted(edges, representatives)
+    bins = (
+        f"{number_array(table.ravel(), 'tinyint')}[fit_no * {width} + places[{number_array(source, 'int')}[fit_no]]]"
+        for source, table in zip(source_of, bin_at, strict=True)
+    )
+    named = (f"{sql} AS {slot}" for sql, slot in zip(bins, slots, strict=True))
+    return per_fit.where("fold != held_out").selectExpr("held_out", "label", *named)

@@ -13,8 +13,8 @@ from riskloom.operators.features import raw_value
 
 
 def matrix_blocks(rows: DataFrame, features: Iterable[Feature]) -> Blocks:
-    """Blocks that map ``label``, ``fold`` and each feature's ``(field, category)`` to a column; NaN is missing."""
-    sources = list(dict.fromkeys((feature.field, feature.category) for feature in features))
+    """Blocks that map ``label``, ``fold`` and each feature's source to a column; NaN is missing."""
+    sources = list(dict.fromkeys(feature.source for feature in features))
     columns = rows.selectExpr(
         "tinyint(label)",
         "smallint(fold)" if "fold" in rows.columns else "smallint(0)",
@@ -31,4 +31,4 @@ def matrix_blocks(rows: DataFrame, features: Iterable[Feature]) -> Blocks:
 
 def scaled_inputs(block: dict, features: Sequence[Feature], chosen: np.ndarray) -> np.ndarray:
     """The model inputs of a block's chosen rows, one line per feature."""
-    return np.stack([feature.scale(block[feature.field, feature.category][chosen]) for feature in features])
+    return np.stack([feature.scale(block[feature.source][chosen]) for feature in features])

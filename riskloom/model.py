@@ -34,6 +34,11 @@ class Feature:
     def name(self) -> str:
         return f"num__{self.field}" if self.category is None else f"cat__{self.field}_{self.category}"
 
+    @property
+    def source(self) -> tuple[str, str | None]:
+        """What the feature reads, which it shares with the same feature fitted on other rows."""
+        return self.field, self.category
+
     def scale(self, values: np.ndarray) -> np.ndarray:
         """Inputs for values in which NaN means missing."""
         return (np.where(np.isnan(values), self.fill, values) - self.center) / self.spread

@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from riskloom.frames import require_columns, with_columns
 from riskloom.functions.sql import quoted
-from riskloom.functions.values import finite, label_of, present_text, trimmed
+from riskloom.functions.values import finite, label_of, present_text
 from riskloom.schema import FIELDS, TARGET
 
 
@@ -30,7 +30,7 @@ def label_value(records: DataFrame) -> str:
     """SQL for a record's class: 1, 0 or null. A numeric target is cut to its whole part first."""
     if is_numeric(records, TARGET):
         return label_of(f"string(try_cast({TARGET} AS int))")
-    return label_of(trimmed(f"string({TARGET})"))
+    return label_of(f"string({TARGET})")
 
 
 def clean_columns(frame: DataFrame, columns: Sequence[str] = FIELDS) -> DataFrame:

@@ -5,19 +5,19 @@ baseline's in the others. For one leaf that game has a closed form (Lundberg et
 subsets of fields are enumerated.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
-from math import factorial
+from math import comb
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from riskloom.errors import ModelError
 from riskloom.frames import spread
-from riskloom.functions.sql import literal, unfold
-from riskloom.model import FOREST, LOGISTIC, Feature, RiskModel
+from riskloom.functions.sql import literal, literals
+from riskloom.model import FOREST, LOGISTIC, Feature, RiskModel, Tree
 from riskloom.operators.features import with_features
-from riskloom.operators.leaf_tables import Box, batch_column, fits_in_tables, is_inside, leaf_sums, tabulate
+from riskloom.operators.scoring import batch_column
 from riskloom.schema import FORM_DEFAULTS
 
 NEGLIGIBLE = 1e-12
@@ -30,32 +30,25 @@ def shapley_contributions(
     if model.family == FOREST:
         raise ModelError("A random forest averages probabilities and has no log-odds to explain")
     inputs = [f"_input_{slot}" for slot in range(len(model.features))]
-    neutral = [_baseline_input(feature, baseline[feature.field]) for feature in model.features]
-    terms = partial(_leaf_shares, [feature.field for feature in model.features], neutral)
+    owners = [list(baseline).index(feature.field) for feature in model.features]
+    origins = [_baseline_input(feature, baseline[feature.field]) for feature in model.features]
     frame = with_features(spread(records), dict(zip(inputs, model.features, strict=True)))
 
     if model.family == LOGISTIC:
-        sums = dict.fromkeys(baseline, "0D")
-        for feature, weight, column, origin in zip(model.features, model.weights, inputs, neutral, strict=True):
-            sums[feature.field] += f" + {literal(weight)} * ({column} - {literal(origin)})"
-    elif fits_in_tables(model):
-        frame, sums = tabulate(frame, model, inputs, terms, prefix="_model")
+        sums = ["0D"] * len(baseline)
+        for owner, weight, column, origin in zip(owners, model.weights, inputs, origins, strict=True):
+            sums[owner] += f" + {literal(weight)} * ({column} - {literal(origin)})"
+        frame = frame.selectExpr("record_id", f"array({', '.join(sums)}) AS shares")
     else:
-        leaves = [leaf for tree in model.trees for leaf in tree.leaves()]
-
-        def explain(matrix: np.ndarray) -> np.ndarray:
-            shares = leaf_sums(leaves, matrix, terms)
-            return np.column_stack([np.broadcast_to(shares[field], matrix.shape[1]) for field in baseline])
-
-        frame = frame.withColumn("_shares", batch_column(explain, inputs, wide=True))
-        sums = {field: f"_shares[{no}]" for no, field in enumerate(baseline)}
-
-    shares = (f"{sums.get(field, '0D')} AS share_{no}" for no, field in enumerate(baseline))
-    per_field = unfold(
-        {"field_name": literal(field), "contribution": f"IF(abs(share_{no}) < {literal(NEGLIGIBLE)}, 0D, share_{no})"}
-        for no, field in enumerate(baseline)
+        explain = partial(_tree_shares, model.trees, owners, origins, len(baseline))
+        frame = frame.withColumn("shares", batch_column(explain, inputs, wide=True))
+
+    # An inner explode would have Spark filter on the array first, and so compute it twice.
+    return frame.selectExpr("record_id", "posexplode_outer(shares) AS (field_no, share)").selectExpr(
+        "record_id",
+        f"get(array({literals(baseline)}), field_no) AS field_name",
+        f"IF(abs(share) < {literal(NEGLIGIBLE)}, 0D, share) AS contribution",
     )
-    return frame.selectExpr("record_id", *shares).selectExpr("record_id", per_field)
 
 
 def _baseline_input(feature: Feature, text: str) -> float:
@@ -63,31 +56,34 @@ def _baseline_input(feature: Feature, text: str) -> float:
     return (value - feature.center) / feature.spread
 
 
-def _leaf_shares(
-    fields: Sequence[str], neutral: Sequence[float], value: float, inside: Mapping[int, np.ndarray], box: Box
-) -> Iterator[tuple[str, np.ndarray]]:
-    """Each field's share of one leaf's value.
+def _tree_shares(
+    trees: Sequence[Tree], owners: Sequence[int], origins: Sequence[float], field_count: int, inputs: np.ndarray
+) -> np.ndarray:
+    """Each row's contribution per field; `owners` gives the field of each slot.
 
-    A set reaches the leaf if it holds every field in which only the record passes and none in which
+    A set reaches a leaf if it holds every field in which only the record passes and none in which
     only the baseline does. The former fields share a gain equally, the latter a loss.
     """
-    record_passes, baseline_passes = {}, {}
-    for slot, passes in inside.items():
-        field = fields[slot]
-        record_passes[field] = record_passes.get(field, True) & passes
-        baseline_passes[field] = baseline_passes.get(field, True) and is_inside(neutral[slot], *box[slot])
-    needed = [field for field, passes in baseline_passes.items() if not passes]
-    blocking = {field: ~record_passes[field] for field, passes in baseline_passes.items() if passes}
-    blockers = sum(blocking.values())
-    # The chance that, in a random order of fields, all needed ones come before all blocking ones.
-    chances = [
-        factorial(len(needed)) * factorial(count) / factorial(len(needed) + count)
-        for count in range(len(blocking) + 1)
-    ]
-    worth = value * np.take(chances, blockers)
-    for field in needed:
-        worth = worth * record_passes[field]
-    for field in needed:
-        yield field, worth / len(needed)
-    for field, blocks in blocking.items():
-        yield field, -worth * blocks / np.maximum(blockers, 1)
+    shares = np.zeros((field_count, inputs.shape[1]))
+    for value, box in (leaf for tree in trees for leaf in tree.leaves()):
+        passes, needed = {}, set()
+        for slot, interval in box.items():
+            passes[owners[slot]] = passes.get(owners[slot], True) & _is_inside(inputs[slot], *interval)
+            if not _is_inside(origins[slot], *interval):
+                needed.add(owners[slot])
+        blocking = {field: ~passes[field] for field in passes.keys() - needed}
+        blockers = sum(blocking.values())
+        # The leaf counts in those orders of the fields that put all needed ones before all blocking ones.
+        worth = np.take([value / comb(len(needed) + count, count) for count in range(len(blocking) + 1)], blockers)
+        for field in needed:
+            worth = worth * passes[field]
+        for field in needed:
+            shares[field] += worth / len(needed)
+        for field, blocks in blocking.items():
+            shares[field] -= worth * blocks / np.maximum(blockers, 1)
+    return shares.T
+
+
+def _is_inside(values: np.ndarray | float, low: float, high: float) -> np.ndarray | bool:
+    """Whether values lie in (low, high]; an interval without a lower bound includes minus infinity."""
+    return values <= high if low == -np.inf else (values > low) & (values <= high)

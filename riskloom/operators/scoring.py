@@ -1,16 +1,20 @@
 """The probability of each record under fitted models. It needs no shuffle and works on streams as well."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.frames import spread
-from riskloom.functions.numeric import sigmoid
+from riskloom.functions.numeric import long_sum, sigmoid
 from riskloom.functions.sql import literal, quoted
-from riskloom.model import BOOSTING, LOGISTIC, RiskModel
+from riskloom.model import FOREST, LEAF, LOGISTIC, RiskModel, Tree
 from riskloom.operators.features import with_features
-from riskloom.operators.leaf_tables import batch_column, fits_in_tables, tabulate
+
+# Beyond this many nodes, planning and compiling trees as SQL costs more than a trip through Arrow.
+MAX_SQL_NODES = 2_000
 
 # Inputs are held within this bound, so that an overflow can't meet a zero weight or another overflow.
 _INPUT_LIMIT = 1e290
@@ -24,7 +28,7 @@ def with_probability(records: DataFrame, model: RiskModel) -> DataFrame:
 def with_probabilities(records: DataFrame, models: Mapping[str, RiskModel]) -> DataFrame:
     """Add one probability column per model, all in one pass.
 
-    Linear models and shallow boosted trees become SQL. Deeper trees are walked a batch at a time.
+    Linear models and boosted trees become SQL. Forests and very large models are walked a batch at a time.
     """
     features = dict.fromkeys(feature for model in models.values() for feature in model.features)
     columns = {feature: f"_input_{no}" for no, feature in enumerate(features)}
@@ -38,8 +42,8 @@ def with_probabilities(records: DataFrame, models: Mapping[str, RiskModel]) -> D
             probability = f"_model_{no}"
             frame = frame.withColumn(probability, batch_column(model.predict, inputs))
         else:
-            frame, sums = tabulate(frame, model, inputs, _reached_value, prefix=f"_model_{no}")
-            probability = sigmoid(" + ".join([literal(model.intercept), *sums.values()]))
+            reached = (_reached_value(tree, inputs) for tree in model.trees)
+            probability = sigmoid(long_sum([literal(model.intercept), *reached]))
         results.append(f"{probability} AS {quoted(name)}")
     return frame.selectExpr(*(quoted(column) for column in records.columns if column not in models), *results)
 
@@ -49,9 +53,20 @@ def spread_for(records: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
     return spread(records) if any(map(_is_walked, models)) else records
 
 
+def batch_column(compute: Callable[[np.ndarray], np.ndarray], inputs: Sequence[str], wide: bool = False) -> Column:
+    """Apply a function of the input matrix to Arrow batches. If `wide`, it gives a line of values per row."""
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        result = compute(np.stack([column.to_numpy() for column in columns]))
+        if not wide:
+            return pa.array(result)
+        return pa.ListArray.from_arrays(np.arange(len(result) + 1) * result.shape[1], result.ravel())
+
+    return F.arrow_udf(apply, "array<double>" if wide else "double")(*(inputs or [F.lit(0.0)]))
+
+
 def _is_walked(model: RiskModel) -> bool:
-    # A forest's mean can land exactly on a tier boundary, so its leaves are always added in tree order.
-    return model.family != LOGISTIC and not (model.family == BOOSTING and fits_in_tables(model))
+    return model.family == FOREST or sum(len(tree.slot) for tree in model.trees) > MAX_SQL_NODES
 
 
 def _linear_log_odds(model: RiskModel, inputs: Sequence[str]) -> str:
@@ -63,7 +78,8 @@ def _linear_log_odds(model: RiskModel, inputs: Sequence[str]) -> str:
     return " + ".join([literal(model.intercept), *terms])
 
 
-def _reached_value(value: float, inside: Mapping[int, np.ndarray], _box) -> Iterator[tuple[str, np.ndarray]]:
-    for passes in inside.values():
-        value = value * passes
-    yield "log_odds", value
+def _reached_value(tree: Tree, inputs: Sequence[str], node: int = 0) -> str:
+    if tree.slot[node] == LEAF:
+        return literal(tree.value[node])
+    left, right = (_reached_value(tree, inputs, child) for child in (tree.left[node], tree.right[node]))
+    return f"IF({inputs[tree.slot[node]]} <= {literal(tree.threshold[node])}, {left}, {right})"

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 
 from riskloom.frames import aggregate, with_columns
-from riskloom.functions.cells import absent_headers, absent_headers_mask, cell_under
-from riskloom.functions.sql import literal
+from riskloom.functions.cells import absent_headers, absent_headers_mask, cell_under, place_of
 from riskloom.functions.values import decimal_number, label_of
-from riskloom.schema import FIELDS, FILE_HEADERS, NUMERIC_FIELDS, TARGET, TRAINING_COLUMNS
+from riskloom.schema import FIELDS, NUMERIC_FIELDS, TARGET, TRAINING_COLUMNS
 from riskloom.sources.csv_files import csv_rows, with_detected_text
 
 _KEYS = ("file_id", "encoding")
@@ -45,7 +44,7 @@ def column_kinds(rows: DataFrame) -> DataFrame:
         "is_data",
         "broken",
         "cells",
-        f"array_position(header, {literal(FILE_HEADERS[TARGET])}) AS target_no",
+        f"{place_of(TARGET)} + 1 AS target_no",
         "posexplode(header) AS (place, column_name)",
     ).selectExpr("*", "place + 1 AS column_no", "IF(is_data, get(cells, place), NULL) AS cell")
     column = ["file_id", "column_no", "column_name", "target_no"]

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.frames import with_columns
+from riskloom.functions.cells import PLACES
 from riskloom.functions.sql import literal
-from riskloom.functions.values import cell_text
+from riskloom.functions.values import cell_text, trimmed
 from riskloom.workspace import session_settings
 
 BLOCK_LINES = 1_000
@@ -27,6 +27,9 @@ _BLOCK = rf"(?:{_LINE}(?:\r?\n)*+){{1,{BLOCK_LINES}}}+"
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _SOUND_LINE = rf"\A{_CELL}(?:,{_CELL})*+\z"
 
+# Visible ASCII without quotes, and spaces only inside cells: such a line needs no unquoting or trimming.
+_PLAIN_LINE = r"\A(?:[!#-~]++|(?<=[^,]) (?=[^,]))*+\z"
+
 
 def utf8_text(content: str) -> str:
     """SQL for bytes as text; null unless they are valid UTF-8."""
@@ -46,25 +49,31 @@ def with_detected_text(files: DataFrame) -> DataFrame:
 
 
 def csv_rows(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The lines of each file's ``text``, as `keys`, ``header``, ``row_no``, ``cells`` and ``broken``.
+    """The lines of each file's ``text``: `keys`, ``header``, ``places``, ``row_no``, ``cells`` and ``broken``.
 
     Every file gives a row 0 for its header, even if it has none. Cells are unquoted, trimmed and null
     if missing. A row is broken if it is absent, badly quoted or longer than the header.
     """
     body = f"IF(startswith(text, {_BYTE_ORDER_MARK}), substring(text, 2), text)"
     bodies = files.selectExpr(*keys, f"{body} AS body", f"regexp_extract(body, r'{_LINE}', 0) AS first_line")
-    blocks = with_columns(bodies, {"header": _split_cells("first_line")}).selectExpr(
-        *keys, "header", f"posexplode_outer(regexp_extract_all(body, r'{_BLOCK}', 0)) AS (block_no, block)"
+    per_file = (*keys, "header", "places", "width")
+    blocks = (
+        bodies.selectExpr("*", f"{_split_cells('first_line')} AS header")
+        .selectExpr("*", f"{PLACES} AS places", "array_size(header) AS width")
+        .selectExpr(*per_file, f"posexplode_outer(regexp_extract_all(body, r'{_BLOCK}', 0)) AS (block_no, block)")
     )
     lines = blocks.repartition(*keys, "block_no").selectExpr(
-        *keys, "header", "block_no", f"posexplode_outer(regexp_extract_all(block, r'{_LINE}', 0)) AS (line_no, line)"
+        *per_file, "block_no", f"posexplode_outer(regexp_extract_all(block, r'{_LINE}', 0)) AS (line_no, line)"
     )
+    tidied = f"transform({_split_cells('line')}, cell -> {trimmed('cell')})"
+    cells = f"IF(line RLIKE r'{_PLAIN_LINE}', split(line, ',', -1), {tidied})"
     return lines.selectExpr(
         *keys,
         "header",
+        "places",
         f"coalesce(bigint(block_no) * {BLOCK_LINES} + line_no, 0) AS row_no",
-        f"transform({_split_cells('line')}, cell -> {cell_text('cell')}) AS cells",
-        "coalesce(array_size(cells) > array_size(header), true) AS broken",
+        f"transform({cells}, cell -> {cell_text('cell')}) AS cells",
+        "coalesce(array_size(cells) > width, true) AS broken",
     )
 
 

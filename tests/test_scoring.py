@@ -9,7 +9,6 @@ import pytest
 from riskloom.errors import InputError, ModelError
 from riskloom.jobs.scoring import score_table
 from riskloom.model import BOOSTING
-from riskloom.operators import leaf_tables
 from riskloom.operators.cleaning import clean_columns
 from riskloom.operators.explanation import shapley_contributions
 from riskloom.operators.scoring import with_probabilities, with_probability
@@ -130,11 +129,11 @@ def test_extreme_values_give_probabilities(spark, data_with, models):
     assert (high.logistic_model, low.logistic_model, high.logistic_blank) == (1.0, 0.0, 0.5)
 
 
-def test_lookup_tables_and_walked_trees_agree(spark, awkward_dir, models, monkeypatch):
+def test_trees_as_sql_and_walked_trees_agree(spark, awkward_dir, models, monkeypatch):
     records = read_table(spark, awkward_dir, "intake_records")
-    tabulated = with_probability(records, models["best_model"])
-    monkeypatch.setattr(leaf_tables, "MAX_TABLES", 0)
-    assert_same_rows(with_probability(records, models["best_model"]), tabulated, tolerance=1e-14)
+    as_sql = with_probability(records, models["best_model"])
+    monkeypatch.setattr("riskloom.operators.scoring.MAX_SQL_NODES", 0)
+    assert_same_rows(with_probability(records, models["best_model"]), as_sql, tolerance=1e-14)
 
 
 @pytest.mark.parametrize("name", ["best_model", "deep_boosting", "logistic_coarse"])
