@@ -6,42 +6,33 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from riskloom.errors import InputError, ModelError
 from riskloom.jobs.scoring import score_table
 from riskloom.jobs.training import TrainingConfig, train_best, train_int8
 from riskloom.jobs.uploads import score_uploads
 from riskloom.operators.selection import FEATURE_K
-from riskloom.plans import evaluation, features, files, forms, quality, quantization, sampling, scoring, streams, training
+from riskloom.plans.catalog import named_queries
 from riskloom.schema import FIELDS
 from riskloom.sources.model_store import BEST_MODEL, load_model
 from riskloom.sources.sinks import write_table
 from riskloom.sources.tables import read_stream
-from riskloom.streaming.monitoring import count_faults, track_metrics
-from riskloom.streaming.scoring import count_daily_tiers, score_arriving_posts, score_arriving_uploads, track_patient_risk
+from riskloom.streaming import monitoring, scoring
 
 log = logging.getLogger(__name__)
 
 # Each stream with the table whose schema its input has.
 SCORING_STREAMS = {
-    "posts": ("form_posts", score_arriving_posts),
-    "uploads": ("uploads", score_arriving_uploads),
-    "patients": ("intake_records", track_patient_risk),
-    "daily-tiers": ("intake_records", count_daily_tiers),
+    "posts": ("form_posts", scoring.score_arriving_posts),
+    "uploads": ("uploads", scoring.score_arriving_uploads),
+    "patients": ("intake_records", scoring.track_patient_risk),
+    "daily-tiers": ("intake_records", scoring.count_daily_tiers),
+}
+MONITORING_STREAMS = {
+    "faults": ("screenings", monitoring.count_faults),
+    "metrics": ("past_scores", monitoring.track_metrics),
 }
-MONITORING_STREAMS = {"faults": ("screenings", count_faults), "metrics": ("past_scores", track_metrics)}
-
-
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every query of `riskloom.plans` by its name."""
-    modules = (evaluation, features, files, forms, quality, quantization, sampling, scoring, streams, training)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

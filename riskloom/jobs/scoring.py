@@ -79,7 +79,7 @@ def score_table(
     return run
 
 
-def judge_posts(checked_posts: DataFrame, model: RiskModel) -> tuple[DataFrame, DataFrame]:
+def sort_out_posts(checked_posts: DataFrame, model: RiskModel) -> tuple[DataFrame, DataFrame]:
     """From the output of `with_failed_field`: the valid posts' scores, and the refused posts as they came."""
     valid = as_records(checked_posts.where("failed_field IS NULL"))
     scores = with_probability(valid, model).selectExpr("post_id", "clinic_id", *risk_columns())
@@ -89,5 +89,5 @@ def judge_posts(checked_posts: DataFrame, model: RiskModel) -> tuple[DataFrame,
 def score_posts(posts: DataFrame, model: RiskModel, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Take each post once; write the valid ones' ``scores`` and put the others in ``quarantine``."""
     with cached(with_failed_field(posts.distinct())) as checked:
-        scores, refused = judge_posts(checked, model)
+        scores, refused = sort_out_posts(checked, model)
         return write_table(scores, output_dir, "scores"), write_table(refused, output_dir, "quarantine")

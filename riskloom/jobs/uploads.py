@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.frames import broadcast_if_small, cached
 from riskloom.functions.risk import TIER_FLOORS, risk_columns, risk_tier
@@ -13,13 +14,14 @@ from riskloom.operators.scoring import with_probability
 from riskloom.operators.uploads import ACCEPTED, admission, newest_per_clinic, upload_rows
 from riskloom.schema import FIELDS
 from riskloom.sources.sinks import csv_reader, csv_writer, write_table
-from riskloom.workspace import checkpoint, exists
+from riskloom.workspace import checkpoint, exists, parallelism
 
 PREVIEW_ROWS = 30
 
 # Results are filed by runs of consecutive upload ids: one folder per upload would mean countless tiny files.
 UPLOADS_PER_SHELF = 10_000
 
+_ROWS_PER_FILE = 1_000_000
 _SHELF = f"upload_id div {UPLOADS_PER_SHELF}"
 _RESULT_SCHEMA = (
     "upload_id bigint, sample_id bigint, risk_label string, positive_probability double, "
@@ -32,7 +34,7 @@ _DOWNLOAD_SCHEMA = (
 
 
 @contextmanager
-def judged_uploads(
+def checked_uploads(
     uploads: DataFrame, model: RiskModel, workbooks: bool = False
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Every upload's outcome, with its rows per tier, and the scores of the accepted ones.
@@ -57,7 +59,7 @@ def score_uploads(uploads: DataFrame, model: RiskModel, output_dir: str, workboo
     Returns all stored results.
     """
     spark = uploads.sparkSession
-    with judged_uploads(uploads, model, workbooks) as (outcomes, scores):
+    with checked_uploads(uploads, model, workbooks) as (outcomes, scores):
         refused = outcomes.where(f"NOT {ACCEPTED}").select("upload_id", "status", "missing_columns", "row_count")
         write_table(refused, output_dir, "refused_uploads")
         shelved = scores.selectExpr("*", f"{_SHELF} AS shelf")
@@ -104,7 +106,8 @@ def update_downloads(uploads: DataFrame, model: RiskModel, output_dir: str) -> D
     rows = upload_rows(uploads.join(winners, "upload_id", "left_semi")).where("row_no > 0")
     scores = with_probability(rows, model).join(winners, "upload_id")
     result = scores.selectExpr(*version, "row_no AS sample_id", *risk_columns(note=False))
-    _replace_partitions(result.hint("rebalance", "clinic_id").write.format("parquet"), "clinic_id", path)
+    by_clinic = result.repartition(parallelism(spark), "clinic_id", F.expr(f"sample_id div {_ROWS_PER_FILE}"))
+    _replace_partitions(by_clinic.write.format("parquet"), "clinic_id", path)
     return spark.read.schema(_DOWNLOAD_SCHEMA).parquet(path)
 
 

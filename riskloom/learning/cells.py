@@ -8,7 +8,8 @@ longer but not the many passes that follow.
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, batched, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,22 @@ from riskloom.operators.profiles import FIELD_KEY, ValueProfile
 BINS = 32
 
 _BLOCK_CELLS = 8_192
+_CHUNK_CELLS = 12_000
 _TASK_BLOCKS = 128
 
 # Per held-out fold and selected feature, in feature order: the unscaled values at which a tree may split.
 Cuts = Mapping[int, Mapping[Feature, np.ndarray]]
 
 
+class Chunk(NamedTuple):
+    """Some blocks of one fit, and their cells' bins, labels and numbers of rows."""
+
+    blocks: Sequence[dict]
+    bins: np.ndarray
+    labels: np.ndarray
+    rows: np.ndarray
+
+
 def find_cuts(profile: ValueProfile, features: Mapping[int, Sequence[Feature]]) -> Cuts:
     """Cuts at quantiles in which both classes weigh the same, so the rare class's range is cut finely."""
     negatives = "try_divide(rows_before - positives_before, rows_total - positives_total)"
@@ -91,15 +102,20 @@ def cell_blocks(rows: DataFrame, cuts: Cuts, row_counts: Mapping[int, int]) -> B
                 "bins": np.stack([columns[slot][start:stop] for slot in slots]).astype(np.uint8),
             }
 
-    return Blocks(placed, pack, partitions)
+    return Blocks(placed, pack, partitions, stored=True)
+
+
+def by_fold(blocks: Iterator[dict]) -> Iterator[tuple[int, list[Chunk]]]:
+    """Inside a task: each held-out fold with its blocks, joined into chunks that fit the processor's cache."""
 
+    def join(several: Sequence[dict]) -> Chunk:
+        bins, labels, rows = (np.hstack([block[name] for block in several]) for name in ("bins", "label", "rows"))
+        return Chunk(several, bins, labels, rows.astype(np.float64))
 
-def by_fold(blocks: Iterator[dict]) -> Iterator[tuple[int, list[dict], np.ndarray, np.ndarray, np.ndarray]]:
-    """Inside a task: each held-out fold with its blocks and their joined bins, labels and row counts."""
     for held_out, group in groupby(blocks, key=lambda block: block["held_out"]):
         group = list(group)
-        bins, labels, rows = (np.hstack([block[name] for block in group]) for name in ("bins", "label", "rows"))
-        yield held_out, group, bins, labels, rows.astype(np.float64)
+        at_once = math.ceil(_CHUNK_CELLS * len(group) / sum(len(block["rows"]) for block in group))
+        yield held_out, [join(several) for several in batched(group, at_once)]
 
 
 def _binned(rows: DataFrame, cuts: Cuts, slots: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Training rows as unscaled numbers, which every fold then fills and scales in its own way."""
+"""Training rows as unscaled numbers, which every fit then fills and scales in its own way."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,24 +12,28 @@ from riskloom.learning.passes import Blocks
 from riskloom.model import Feature
 from riskloom.operators.features import raw_value
 
+_BATCHES_AT_ONCE = 8
+
 
 def matrix_blocks(rows: DataFrame, features: Iterable[Feature]) -> Blocks:
-    """Blocks that map ``label``, ``fold`` and each feature's source to a column; NaN is missing."""
+    """Blocks of one ``fold`` each, with a column for ``label`` and for each feature's source; NaN is missing."""
     sources = list(dict.fromkeys(feature.source for feature in features))
     columns = rows.selectExpr(
+        "fold" if "fold" in rows.columns else "0 AS fold",
         "tinyint(label)",
-        "smallint(fold)" if "fold" in rows.columns else "smallint(0)",
         *(f"{raw_value(quoted(field), category)} AS value_{no}" for no, (field, category) in enumerate(sources)),
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            arrays = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            yield dict(zip(["label", "fold", *sources], arrays, strict=True))
+        for several in batched(batches, _BATCHES_AT_ONCE):
+            folds, *arrays = (column.to_numpy() for column in pa.Table.from_batches(several).columns)
+            for fold in np.unique(folds):
+                own = np.flatnonzero(folds == fold)
+                yield {"fold": fold} | dict(zip(["label", *sources], (array[own] for array in arrays), strict=True))
 
     return Blocks(columns, pack, columns.rdd.getNumPartitions())
 
 
-def scaled_inputs(block: dict, features: Sequence[Feature], chosen: np.ndarray) -> np.ndarray:
-    """The model inputs of a block's chosen rows, one line per feature."""
-    return np.stack([feature.scale(block[feature.source][chosen]) for feature in features])
+def scaled_inputs(block: dict, features: Sequence[Feature]) -> np.ndarray:
+    """The model inputs of a block's rows, one line per feature."""
+    return np.array([feature.scale(block[feature.source]) for feature in features]).reshape(-1, len(block["label"]))

@@ -7,28 +7,35 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.workspace import checkpoint
+
 # No task, and no collect, takes the partial sums of one key from more tasks than this.
 FAN_IN = 32
 
 Sums = Iterable[tuple[int, np.ndarray]]
 
-_SUMS_SCHEMA = "key int, payload binary"
+_SCHEMA = "key int, payload binary"
 
 
 class Blocks:
-    """A DataFrame with one pickled block of rows in each of its rows.
+    """A cached DataFrame with one pickled block of rows in each of its rows.
 
-    A pass thus hands tasks a few large values instead of converting millions of rows again. The
-    cache keeps its lineage, so the blocks of a lost executor are rebuilt from the stored rows.
+    A pass thus hands tasks a few large values instead of converting millions of rows again. The blocks
+    of a lost executor are packed anew from the rows or, if they are `stored`, read from a checkpoint.
     """
 
-    def __init__(self, rows: DataFrame, pack: Callable[[Iterator[pa.RecordBatch]], Iterable], partitions: int):
-        packed = rows.mapInArrow(lambda batches: _encode(enumerate(pack(batches))), _SUMS_SCHEMA)
-        self._frame = packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    def __init__(
+        self,
+        rows: DataFrame,
+        pack: Callable[[Iterator[pa.RecordBatch]], Iterable],
+        partitions: int,
+        stored: bool = False,
+    ):
+        packed = rows.mapInArrow(lambda batches: _encode(enumerate(pack(batches))), _SCHEMA)
+        self._frame = (checkpoint(packed) if stored else packed).persist()
         self._partitions = partitions
 
     def sum(self, measure: Callable[[Iterator], Sums]) -> dict[int, np.ndarray]:
@@ -44,20 +51,19 @@ class Blocks:
             return _encode((key, decide(key, total)) for key, total in _add(_decode(batches)).items())
 
         grouped = self._partial_sums(measure).repartition(self._partitions, "key")
-        return dict(_decode(grouped.mapInArrow(finish, _SUMS_SCHEMA).toArrow().to_batches()))
+        return dict(_decode(grouped.mapInArrow(finish, _SCHEMA).toArrow().to_batches()))
 
     def close(self) -> None:
         """Free the cache."""
         self._frame.unpersist()
 
     def _partial_sums(self, measure: Callable[[Iterator], Sums]) -> DataFrame:
-        sums, copies = self._frame.mapInArrow(partial(_measure, measure), _SUMS_SCHEMA), self._partitions
-        source = "spark_partition_id()"
+        sums, copies = self._frame.mapInArrow(partial(_measure, measure), _SCHEMA), self._partitions
         while copies > FAN_IN:
             copies = -(-copies // FAN_IN)
-            gathered = sums.selectExpr("*", f"int({source} div {FAN_IN}) AS target")
+            gathered = sums.selectExpr("*", f"int(spark_partition_id() div {FAN_IN}) AS target")
             gathered = gathered.repartitionById(copies, F.col("target"))
-            sums = gathered.mapInArrow(lambda batches: _encode(_add(_decode(batches)).items()), _SUMS_SCHEMA)
+            sums = gathered.mapInArrow(lambda batches: _encode(_add(_decode(batches)).items()), _SCHEMA)
         return sums
 
 

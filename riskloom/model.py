@@ -6,6 +6,7 @@ depends on the settings it was trained with, not on the number of training rows.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -56,17 +57,25 @@ class Tree:
 
     def route(self, inputs: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
         """The leaf that each row, or each of the given `rows`, reaches; `inputs` has one line per slot."""
-        is_leaf, own = self.slot == LEAF, np.arange(len(self.slot))
-        children = np.where(is_leaf, own, [self.left, self.right]).T.ravel()
-        line_starts = np.maximum(self.slot, 0).astype(np.intp) * inputs.shape[1]
+        children, depth = self._links
+        line_starts = np.maximum(self.slot, 0) * np.intp(inputs.shape[1])
         rows = np.arange(inputs.shape[1]) if rows is None else rows
-        nodes, level = np.zeros_like(rows), own[:1]
-        while (level := level[~is_leaf[level]]).size:
+        nodes = np.zeros_like(rows)
+        for _ in range(depth):
             goes_right = inputs.take(line_starts.take(nodes) + rows) > self.threshold.take(nodes)
             nodes = children.take(2 * nodes + goes_right)
-            level = np.concatenate([self.left[level], self.right[level]])
         return nodes
 
+    @cached_property
+    def _links(self) -> tuple[np.ndarray, int]:
+        """Both children of each node in turn, a leaf being its own, and the depth of the tree."""
+        is_leaf, own = self.slot == LEAF, np.arange(len(self.slot))
+        children = np.where(is_leaf, own, [self.left, self.right]).T
+        level, depth = own[:1], 0
+        while (level := level[~is_leaf[level]]).size:
+            level, depth = children[level].ravel(), depth + 1
+        return children.ravel(), depth
+
     def leaves(self) -> Iterator[tuple[float, dict[int, tuple[float, float]]]]:
         """Each leaf's value and, per slot on its path, the interval (low, high] that leads to it."""
         pending = [(0, {})]

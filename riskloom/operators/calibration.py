@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.frames import aggregate, broadcast_if_small, with_columns
 from riskloom.functions.numeric import sigmoid
-from riskloom.functions.sql import literal
+from riskloom.functions.sql import literal, quoted
 from riskloom.learning.newton import log_loss_terms, minimize
 from riskloom.operators.ordering import range_edges, with_bins
 from riskloom.workspace import checkpoint
@@ -52,7 +52,7 @@ def apply_sigmoids(scored: DataFrame, sigmoids: DataFrame) -> DataFrame:
     """Add ``calibrated_probability``; a scorer without a fit has slope and shift 0."""
     fitted = scored.join(broadcast_if_small(checkpoint(sigmoids)), "scorer", "left")
     calibrated = sigmoid(f"coalesce(slope * {_log_odds()} + shift, 0D)")
-    return fitted.selectExpr(*scored.columns, f"{calibrated} AS calibrated_probability")
+    return fitted.selectExpr(*map(quoted, scored.columns), f"{calibrated} AS calibrated_probability")
 
 
 def isotonic_map(scored: DataFrame) -> DataFrame:

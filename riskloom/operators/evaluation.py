@@ -1,4 +1,4 @@
-"""Judging scored rows, which have a 0/1 ``label`` and a ``probability``, within any grouping."""
+"""Evaluating scored rows, which have a 0/1 ``label`` and a ``probability``, within any grouping."""
 
 from collections.abc import Sequence
 

@@ -1,6 +1,7 @@
 """Applying fitted preprocessing to records. All of it is projection: no row is shuffled."""
 
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -43,10 +44,15 @@ def with_features(records: DataFrame, features: Mapping[str, Feature]) -> DataFr
 
 
 def with_feature_vector(records: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """Add ``features``, the array of all given features."""
+    """Add ``features``, the array of all given features. Its code doesn't grow with the number of categories."""
     cleaned, copies = _with_clean_copies(records, features)
-    values = ", ".join(feature_value(feature, copies[feature.field]) for feature in features)
-    return cleaned.selectExpr(*map(quoted, records.columns), f"CAST(array({values}) AS array<double>) AS features")
+    parts = ["CAST(array() AS array<double>)"]
+    for (field, one_hot), run in groupby(features, key=lambda feature: (feature.field, _is_one_hot(feature))):
+        if one_hot:
+            parts.append(_one_hot_array(list(run), copies[field]))
+        else:
+            parts += [f"array({feature_value(feature, copies[field])})" for feature in run]
+    return cleaned.selectExpr(*map(quoted, records.columns), f"concat({', '.join(parts)}) AS features")
 
 
 def fill_missing(records: DataFrame, profile: ValueProfile) -> DataFrame:
@@ -113,6 +119,18 @@ def estimated_quantiles(cleaned: DataFrame, fields: Sequence[str], percentiles:
     return aggregate_rows(cleaned, [], per_field).selectExpr("field_name", per_percentile)
 
 
+def _is_one_hot(feature: Feature) -> bool:
+    return feature.category is not None and (feature.center, feature.spread) == (0, 1)
+
+
+def _one_hot_array(features: Sequence[Feature], text: str) -> str:
+    """A window of a constant array with a single 1, placed by the text's position among the categories."""
+    size, fills = len(features), number_array(feature.fill for feature in features)
+    position = f"int(array_position(array({literals(feature.category for feature in features)}), {text}))"
+    band = number_array([0] * size + [1] + [0] * size)
+    return f"coalesce(slice({band}, IF({position} = 0, 1, {size + 2} - {position}), {size}), {fills})"
+
+
 def _with_clean_copies(records: DataFrame, features: Sequence[Feature]) -> tuple[DataFrame, dict[str, str]]:
     fields = list(dict.fromkeys(feature.field for feature in features))
     require_columns(records, fields)

@@ -6,7 +6,7 @@ A post may be delivered more than once; its deliveries are exact copies.
 from pyspark.sql import DataFrame
 
 from riskloom.frames import require_columns, with_columns
-from riskloom.functions.sql import count_true, literal, literals, lookup, names_where, unfold
+from riskloom.functions.sql import count_true, literal, literals, lookup, names_where, quoted, unfold
 from riskloom.functions.values import decimal_number, trimmed
 from riskloom.operators.cleaning import clean_columns
 from riskloom.schema import FIELDS, FLAG_FIELDS, FORM_CHOICES, FORM_DEFAULTS, MEASUREMENTS, NUMERIC_FIELDS
@@ -26,7 +26,7 @@ def with_failed_field(posts: DataFrame) -> DataFrame:
     faults = with_columns(_with_given_values(posts), {f"_fault_{field}": _fault(field) for field in FIELDS})
     first = " ".join(f"WHEN _fault_{field} IS NOT NULL THEN {literal(field)}" for field in FIELDS)
     reason = f"coalesce({', '.join(f'_fault_{field}' for field in FIELDS)})"
-    return faults.selectExpr(*posts.columns, f"CASE {first} END AS failed_field", f"{reason} AS reason")
+    return faults.selectExpr(*map(quoted, posts.columns), f"CASE {first} END AS failed_field", f"{reason} AS reason")
 
 
 def as_records(valid_posts: DataFrame) -> DataFrame:

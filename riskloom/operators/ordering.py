@@ -18,7 +18,9 @@ from riskloom.workspace import checkpoint, parallelism
 
 RANGES_PER_TASK = 4
 MAX_RANGES = 50_000
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def with_bins(frame: DataFrame, bins: Mapping[str, tuple[str, Sequence[float]]]) -> DataFrame:
@@ -58,8 +60,10 @@ def number_rows(frame: DataFrame, groups: Sequence[str], order: Sequence[str], n
     """Number each group's rows 1, 2, ... by sort keys of any type, such as ``["score DESC", "name"]``."""
     ranged = frame.repartitionByRange(*groups, *map(_sort_key, order))
     # Spark samples the range bounds anew on every run, so the assignment is stored before it is used twice.
-    ranged = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _range", "1 AS _row"))
-    numbered = _totals_by_range(ranged, groups, ", ".join(order), ["_row"])
+    ranged = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _range"))
+    if not groups:
+        return _number_across_ranges(ranged, ", ".join(order), name)
+    numbered = _totals_by_range(ranged.selectExpr("*", "1 AS _row"), groups, ", ".join(order), ["_row"])
     return with_columns(numbered, {name: "_row_before + 1"}).drop("_row", "_row_before", "_row_total")
 
 
@@ -68,22 +72,22 @@ def number_by_key(frame: DataFrame, key: str, name: str) -> DataFrame:
 
     Cheaper than `number_rows`: only the key column is read ahead, and the rows are shuffled once.
     """
-    edges = range_edges(frame, key)
-    ranged = with_bins(frame, {"_range": (key, edges)})
-    sizes = dict(ranged.groupBy("_range").count().collect())
-    offsets = number_array(accumulate((sizes.get(no, 0) for no in range(len(edges))), initial=0), "bigint")
-    number = f"get({offsets}, _range) + row_number() OVER (PARTITION BY _range ORDER BY {key})"
-    return with_columns(ranged, {name: number}).drop("_range")
+    return _number_across_ranges(with_bins(frame, {"_range": (key, range_edges(frame, key))}), key, name)
 
 
 def sum_before(amount: str, groups: Sequence[str], order: str) -> str:
     """A plain window sum over earlier rows, for groups of bounded size."""
-    return f"coalesce(sum({amount}) OVER ({_partition_by(groups)} ORDER BY {order} {EARLIER_ROWS}), 0)"
+    return f"coalesce(sum({amount}) OVER ({_partition_by(groups)} ORDER BY {order} {_EARLIER_ROWS}), 0)"
 
 
-def _totals_by_range(
-    ranged: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str]
-) -> DataFrame:
+def _number_across_ranges(ranged: DataFrame, order: str, name: str) -> DataFrame:
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    offsets = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=0)
+    within = f"row_number() OVER (PARTITION BY _range ORDER BY {order})"
+    return with_columns(ranged, {name: f"get({number_array(offsets, 'bigint')}, _range) + {within}"}).drop("_range")
+
+
+def _totals_by_range(ranged: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
     # A struct matches null group values, and lets the join and the window share one shuffle.
     piece = f"struct({', '.join([*groups, '_range'])}) AS _piece"
     offsets = aggregate(ranged, [*groups, "_range"], {amount: f"sum({amount})" for amount in amounts})
@@ -94,7 +98,7 @@ def _totals_by_range(
 
 
 def _window_totals(groups: Sequence[str], order: str, amounts: Sequence[str]) -> list[str]:
-    whole = f"{_partition_by(groups)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    whole = f"{_partition_by(groups)} ORDER BY {order} {_ALL_ROWS}"
     return [
         *(f"{sum_before(amount, groups, order)} AS {amount}_before" for amount in amounts),
         *(f"sum({amount}) OVER ({whole}) AS {amount}_total" for amount in amounts),

@@ -26,7 +26,7 @@ _HOT_GROUPS = 10_000
 
 def with_folds(labelled: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold``, 0 to folds - 1; within each label the folds differ by one row at most."""
-    return with_columns(labelled, {"fold": _cuts_passed(labelled, _fold_cuts("0", folds), seed)})
+    return _with_part(labelled, _fold_cuts("0", folds), seed, "fold")
 
 
 def with_split(
@@ -48,8 +48,7 @@ def with_split(
     columns = {"split_name": lookup("_part", {0: "test", 1: "validation"}, "'train'")}
     if folds:
         columns["fold"] = "IF(_part >= 2, _part - 2, NULL)"
-    parted = with_columns(labelled, {"_part": _cuts_passed(labelled, cuts, seed)})
-    return with_columns(parted, columns).drop("_part")
+    return with_columns(_with_part(labelled, cuts, seed, "_part"), columns).drop("_part")
 
 
 def with_balanced_weights(labelled: DataFrame) -> DataFrame:
@@ -90,15 +89,15 @@ def _fold_cuts(start: str, folds: int) -> list[str]:
     return [f"{start} + ((rows_total - {start}) * {no}) div {folds}" for no in range(1, folds)]
 
 
-def _cuts_passed(labelled: DataFrame, cuts: Sequence[str], seed: int) -> str:
-    """SQL for how many cuts lie at or before a row in its label's shuffled order.
+def _with_part(labelled: DataFrame, cuts: Sequence[str], seed: int, name: str) -> DataFrame:
+    """Add how many cuts lie at or before a row in its label's shuffled order.
 
     Each cut is a rank from 0, given as SQL over ``rows_total``, the size of the label.
     """
-    draw = f"xxhash64({literal(seed)}, record_id)"
-    bucket = f"shiftright({draw}, {64 - _HISTOGRAM_BITS})"
-    drawn = labelled.selectExpr("label", "record_id", f"{draw} AS draw", f"{bucket} AS bucket")
-    histogram = aggregate(drawn, ["label", "bucket"], {"rows": "count(*)"})
+    # On one bigint the hash is one-to-one, so different ids never tie.
+    drawn = labelled.selectExpr("*", f"xxhash64({literal(seed)}, record_id) AS _draw")
+    bucketed = drawn.selectExpr("label", "_draw", f"shiftright(_draw, {64 - _HISTOGRAM_BITS}) AS bucket")
+    histogram = aggregate(bucketed, ["label", "bucket"], {"rows": "count(*)"})
     cut_buckets = (
         running_totals(histogram, ["label"], "bucket", ["rows"], edges=[])
         .selectExpr("*", f"posexplode(array({', '.join(cuts)})) AS (cut_no, cut)")
@@ -106,14 +105,11 @@ def _cuts_passed(labelled: DataFrame, cuts: Sequence[str], seed: int) -> str:
         .selectExpr("label", "bucket", "cut_no", "cut - rows_before + 1 AS wanted")
     )
     first_rows = (
-        drawn.join(F.broadcast(cut_buckets), ["label", "bucket"])
-        .selectExpr("*", "row_number() OVER (PARTITION BY label, cut_no ORDER BY draw, record_id) AS place")
+        bucketed.join(F.broadcast(cut_buckets), ["label", "bucket"])
+        .selectExpr("*", "row_number() OVER (PARTITION BY label, cut_no ORDER BY _draw) AS place")
         .where("place = wanted")
+        .select("label", "_draw")
         .collect()
     )
-    passed = [
-        f"label = {row.label} AND ({draw} > {row.draw} "
-        f"OR {draw} = {row.draw} AND record_id >= {literal(row.record_id)})"
-        for row in sorted(first_rows)
-    ]
-    return count_true(passed) if passed else "0"
+    passed = [f"label = {label} AND _draw >= {draw}" for label, draw in sorted(first_rows)]
+    return with_columns(drawn, {name: count_true(passed) if passed else "0"}).drop("_draw")

@@ -68,7 +68,7 @@ def column_kinds(rows: DataFrame) -> DataFrame:
 
 
 def _verdicts(rows: DataFrame, counts: dict[str, str]) -> DataFrame:
-    """Judge files from rows that carry their number of ``copies``, summing `counts` over the data rows."""
+    """Check files from rows that carry their number of ``copies``, summing `counts` over the data rows."""
     counts = {"row_count": "copies"} | counts
     measures = {
         "readable": "NOT bool_or(broken)",

@@ -1,4 +1,4 @@
-"""Queries that judge models by their logged hold-out scores, and tune thresholds and calibration on them."""
+"""Queries that evaluate models by their logged hold-out scores, and tune thresholds and calibration on them."""
 
 from pyspark.sql import DataFrame, SparkSession
 

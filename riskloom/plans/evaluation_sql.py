@@ -1,8 +1,8 @@
 """What the queries of `evaluation` return, in DuckDB SQL."""
 
-from riskloom.plans.inputs_sql import ACCURACY, LABEL_RATES, SCREENINGS, USABLE_SCORES, judged, ratio
+from riskloom.plans.inputs_sql import ACCURACY, LABEL_RATES, SCREENINGS, USABLE_SCORES, evaluated, ratio
 
-_HOLD_OUTS = judged(USABLE_SCORES, "scorer, split_name")
+_HOLD_OUTS = evaluated(USABLE_SCORES, "scorer, split_name")
 _WITH_RECORDS = f"(FROM {USABLE_SCORES} LEFT JOIN (SELECT * EXCLUDE (label) FROM {SCREENINGS}) USING (record_id))"
 
 CLASSIFICATION_METRICS = f"SELECT scorer, split_name, tn, fp, fn, tp, {ACCURACY}, {LABEL_RATES} FROM {_HOLD_OUTS}"
@@ -11,7 +11,7 @@ ROC_AUC_EXACT = f"SELECT scorer, split_name, positives, negatives, roc_auc FROM
 
 CLINIC_MODEL_METRICS = f"""
 SELECT scorer, clinic_id, positives + negatives AS row_count, positives, {LABEL_RATES}, roc_auc
-FROM {judged(_WITH_RECORDS, "scorer, clinic_id")}
+FROM {evaluated(_WITH_RECORDS, "scorer, clinic_id")}
 """
 
 BOUNDARY_ERROR_REVIEW = f"""

@@ -85,7 +85,7 @@ def scored(records: str, key: str = "record_id", models: str = "model_name = 'be
     )"""
 
 
-def judged(rows: str, groups: str, ranked_by: str = "p") -> str:
+def evaluated(rows: str, groups: str, ranked_by: str = "p") -> str:
     """Per group of rows with a ``label`` and a probability ``p``: confusion counts and the rank-sum ``roc_auc``."""
     return f"""(
         SELECT {groups}, {CONFUSION}, tp + fn AS positives, tn + fp AS negatives,

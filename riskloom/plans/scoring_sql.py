@@ -8,7 +8,7 @@ from riskloom.plans.inputs_sql import (
     LABELLED,
     RISK_WITH_NOTE,
     SHOWN_PROBABILITY,
-    judged,
+    evaluated,
     scored,
     tier,
 )
@@ -43,7 +43,7 @@ _KNOWN_OUTCOMES = scored(f"(FROM {INTAKE} WHERE label IS NOT NULL)", models="tru
 EXTERNAL_VALIDATION = f"""
 SELECT model_name, tn, fp, fn, tp, {ACCURACY}, {LABEL_RATES}, roc_auc FROM (
     SELECT model_name, coalesce(COLUMNS(['tn', 'fp', 'fn', 'tp']), 0), roc_auc
-    FROM saved_models LEFT JOIN {judged(_KNOWN_OUTCOMES, "model_name", "round(p, 9)")} USING (model_name)
+    FROM saved_models LEFT JOIN {evaluated(_KNOWN_OUTCOMES, "model_name", "round(p, 9)")} USING (model_name)
 )
 """
 

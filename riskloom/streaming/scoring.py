@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from riskloom.frames import aggregate, cached
 from riskloom.functions.risk import risk_columns, risk_tier
 from riskloom.functions.values import VISIT_TIME
-from riskloom.jobs.scoring import judge_posts
-from riskloom.jobs.uploads import judged_uploads
+from riskloom.jobs.scoring import sort_out_posts
+from riskloom.jobs.uploads import checked_uploads
 from riskloom.model import RiskModel
 from riskloom.operators.forms import with_failed_field
 from riskloom.operators.scoring import with_probability
@@ -59,7 +59,7 @@ def score_arriving_posts(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(with_failed_field(batch.where("is_new").drop("is_new"))) as checked:
-            valid, refused = judge_posts(checked, model)
+            valid, refused = sort_out_posts(checked, model)
             scores.write(valid, batch_id)
             quarantine.write(refused, batch_id)
 
@@ -73,7 +73,7 @@ def score_arriving_uploads(
     log, results = upload_tables(output_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with judged_uploads(batch, model, workbooks) as (outcomes, scores):
+        with checked_uploads(batch, model, workbooks) as (outcomes, scores):
             results.write(scores, batch_id)
             log.write(outcomes, batch_id)
 

@@ -33,7 +33,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Given tables with enough labelled rows to judge a model's quality."""
+    """Given tables with enough labelled rows to measure a model's quality."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -171,7 +171,7 @@ _ARTIFACT_TEXTS = [
     artifact(weights_int8=[]),
 ]
 
-_PROBABILITIES = (0.0, -0.0, 1.0, 0.5, 0.7, 0.69996, 0.03125, 0.4, 0.6, 0.49999999999, 5e-324, math.nan, -1.0, 1.1, None)
+_PROBABILITIES = (0.0, -0.0, 1.0, 0.5, 0.7, 0.69996, 0.03125, 0.4, 0.6, 0.4999999999, 5e-324, math.nan, -1.0, 1.1, None)
 
 AWKWARD_ROWS = {
     "screenings": _AWKWARD_RECORDS,

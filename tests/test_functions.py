@@ -53,7 +53,8 @@ def test_digamma_matches_the_harmonic_numbers(spark):
 
 
 def test_any_value_survives_as_a_literal(spark):
-    constants = ["it's", 'a\\n"', "${env:HOME}", "--", "/*", "\n", "\x00", "女", "", -0.1, 5e-324, math.inf, -(2**63), None]
+    texts = ["it's", 'a\\n"', "${env:HOME}", "--", "/*", "\n", "\x00", "女", ""]
+    constants = [*texts, -0.1, 5e-324, math.inf, -(2**63), None]
     assert list(spark.range(1).selectExpr(*map(sql.literal, constants)).first()) == constants
 
 

@@ -4,7 +4,7 @@ import importlib.util
 
 import pytest
 
-from riskloom.cli import named_queries
+from riskloom.plans.catalog import named_queries
 from tests.compare import assert_same_rows, run_sql
 
 

@@ -33,7 +33,8 @@ def test_downloads_are_the_same_however_uploads_are_applied(spark, data_with, tm
     def sent(number: int, clinic: int | None, day: int, *rows: str) -> dict:
         return upload(number, lines(*rows), clinic_id=clinic, received_at=NOON + timedelta(day))
 
-    first = [sent(1, 1, 0, *[ILL_LINE] * 3), sent(2, 2, 5, ILL_LINE), sent(3, None, 0, ILL_LINE), sent(4, 3, 0, ILL_LINE)]
+    first = [sent(1, 1, 0, *[ILL_LINE] * 3), sent(2, 2, 5, ILL_LINE)]
+    first += [sent(3, None, 0, ILL_LINE), sent(4, 3, 0, ILL_LINE)]
     second = [sent(5, 1, 1, HEALTHY_LINE), sent(6, 2, 4, HEALTHY_LINE), sent(7, None, 0, HEALTHY_LINE), sent(8, 3, 9)]
     expected = run_sql(data_with(uploads=first + second), LATEST_UPLOAD_DOWNLOAD)
     assert sorted(expected["upload_id"].to_pylist()) == [2, 4, 5, 7]
