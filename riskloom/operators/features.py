@@ -6,7 +6,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 
 from riskloom.frames import aggregate, aggregate_rows, require_columns, with_columns
-from riskloom.functions.sql import count_true, literal, literals, quoted, unfold
+from riskloom.functions.sql import count_true, literal, literals, number_array, quoted, unfold
 from riskloom.functions.values import month_start
 from riskloom.model import Feature
 from riskloom.operators.cleaning import clean_columns, clean_value
