@@ -18,21 +18,15 @@ from pyspark.sql import functions as F
 
 from riskloom.frames import aggregate
 from riskloom.functions.sql import literals, lookup, number_array, quoted
+from riskloom.learning.cuts import Cuts
 from riskloom.learning.passes import Blocks
-from riskloom.model import Feature
 from riskloom.operators.features import raw_value
 from riskloom.operators.ordering import with_bins
-from riskloom.operators.profiles import FIELD_KEY, ValueProfile
-
-BINS = 32
 
 _BLOCK_CELLS = 8_192
 _CHUNK_CELLS = 12_000
 _TASK_BLOCKS = 128
 
-# Per held-out fold and selected feature, in feature order: the unscaled values at which a tree may split.
-Cuts = Mapping[int, Mapping[Feature, np.ndarray]]
-
 
 class Chunk(NamedTuple):
     """Some blocks of one fit, and their cells' bins, labels and numbers of rows."""
@@ -43,25 +37,6 @@ class Chunk(NamedTuple):
     rows: np.ndarray
 
 
-def find_cuts(profile: ValueProfile, features: Mapping[int, Sequence[Feature]]) -> Cuts:
-    """Cuts at quantiles in which both classes weigh the same, so the rare class's range is cut finely."""
-    negatives = "try_divide(rows_before - positives_before, rows_total - positives_total)"
-    place = f"(try_divide(positives_before, positives_total) + {negatives}) / 2"
-    bin_no = f"IF(values_total <= {BINS}, values_before, least(floor({BINS} * {place}), {BINS - 1}))"
-    binned = profile.ranked_numbers().selectExpr("*", f"{bin_no} AS bin_no")
-    bins = aggregate(binned, [*FIELD_KEY, "bin_no"], {"low": "min(number)", "high": "max(number)"})
-    extents = defaultdict(list)
-    for row in sorted(bins.collect()):
-        extents[row.held_out, profile.fields[row.field_no]].append(row)
-
-    def between_bins(held_out: int, feature: Feature) -> np.ndarray:
-        if feature.category is not None:
-            return np.array([0.5])
-        return np.array([below.high / 2 + above.low / 2 for below, above in pairwise(extents[held_out, feature.field])])
-
-    return {fold: {feature: between_bins(fold, feature) for feature in chosen} for fold, chosen in features.items()}
-
-
 def cell_blocks(rows: DataFrame, cuts: Cuts, row_counts: Mapping[int, int]) -> Blocks:
     """Blocks of ``held_out``, ``block_no``, ``label``, ``rows`` and ``bins`` (one line per feature).
 

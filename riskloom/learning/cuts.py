@@ -1,0 +1,59 @@
+"""The values at which trees may split each feature."""
+
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+import pandas as pd
+
+from riskloom.frames import aggregate
+from riskloom.model import Feature
+from riskloom.operators.profiles import FIELD_KEY, ValueProfile
+
+BINS = 32
+
+_QUANTILE_BINS = 24
+_SLICES = 1_024
+
+# Per held-out fold and selected feature, in feature order: the unscaled values between its bins.
+Cuts = Mapping[int, Mapping[Feature, np.ndarray]]
+
+
+def find_cuts(profile: ValueProfile, features: Mapping[int, Sequence[Feature]]) -> Cuts:
+    """Up to `BINS` bins per feature, put together from thin slices of the value counts.
+
+    Most cuts lie at quantiles in which both classes weigh the same, so the rare class's range is cut
+    finely. The rest go where the share of positives changes most, which sets apart small odd groups
+    such as values in another unit.
+    """
+    negatives = "try_divide(rows_before - positives_before, rows_total - positives_total)"
+    placed = profile.ranked_numbers().selectExpr(
+        "*",
+        f"(try_divide(positives_before, positives_total) + {negatives}) / 2 AS quantile",
+        f"IF(values_total <= {_SLICES}, values_before, floor({_SLICES} * quantile)) AS slice_no",
+    )
+    extent = {"low": "min(number)", "high": "max(number)", "quantile": "min(quantile)"}
+    slices = aggregate(placed, [*FIELD_KEY, "slice_no"], extent | {"rows": "sum(rows)", "positives": "sum(positives)"})
+    by_field = slices.toArrow().to_pandas().sort_values("slice_no").groupby(list(FIELD_KEY))
+
+    def cuts_of(held_out: int, feature: Feature) -> np.ndarray:
+        if feature.category is not None:
+            return np.array([0.5])
+        return _choose(by_field.get_group((held_out, profile.fields.index(feature.field))))
+
+    return {fold: {feature: cuts_of(fold, feature) for feature in chosen} for fold, chosen in features.items()}
+
+
+def _choose(slices: pd.DataFrame) -> np.ndarray:
+    rows, positives = (np.r_[0.0, slices[name].cumsum()] for name in ("rows", "positives"))
+
+    def fit(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        return (positives[stop] - positives[start]) ** 2 / (rows[stop] - rows[start])
+
+    borders = np.flatnonzero(np.diff(np.floor(_QUANTILE_BINS * slices["quantile"]), prepend=-1, append=-1))
+    while len(borders) <= min(BINS, len(slices)):
+        free = np.setdiff1d(np.arange(len(slices)), borders)
+        above = np.searchsorted(borders, free)
+        start, stop = borders[above - 1], borders[above]
+        borders = np.union1d(borders, free[np.argmax(fit(start, free) + fit(free, stop) - fit(start, stop))])
+    inner = borders[1:-1]
+    return slices["high"].to_numpy()[inner - 1] / 2 + slices["low"].to_numpy()[inner] / 2
