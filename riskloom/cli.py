@@ -12,7 +12,8 @@ from riskloom.errors import InputError, ModelError
 from riskloom.jobs.scoring import score_table
 from riskloom.jobs.training import TrainingConfig, train_best, train_int8
 from riskloom.jobs.uploads import score_uploads
-from riskloom.operators.selection import FEATURE_K
+from riskloom.operators.neighbors import neighbor_information
+from riskloom.operators.selection import FEATURE_K, binned_information
 from riskloom.plans.catalog import named_queries
 from riskloom.schema import FIELDS
 from riskloom.sources.model_store import BEST_MODEL, load_model
@@ -22,6 +23,8 @@ from riskloom.streaming import monitoring, scoring
 
 log = logging.getLogger(__name__)
 
+SCORERS = {"binned": binned_information, "neighbors": neighbor_information}
+
 # Each stream with the table whose schema its input has.
 SCORING_STREAMS = {
     "posts": ("form_posts", scoring.score_arriving_posts),
@@ -68,6 +71,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, run in (("train", _train), ("quantize", _quantize)):
         trainer = command(name, run, records, ("--model-dir", "where to save"), ("--report-dir", "where to report"))
         trainer.add_argument("--feature-k", type=int, default=FEATURE_K, help="how many features to keep at most")
+        trainer.add_argument("--selection", choices=SCORERS, default="binned", help="how features are scored")
+        trainer.add_argument("--strict", action="store_true", help="stop if a row has no valid label")
         trainer.add_argument("--extra-field", action="append", default=[], help="a further column to learn from")
 
     scorer = command("score", _score, records, store, output)
@@ -93,7 +98,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _config(options: argparse.Namespace) -> TrainingConfig:
-    return TrainingConfig(fields=(*FIELDS, *options.extra_field), feature_k=options.feature_k)
+    return TrainingConfig(
+        fields=(*FIELDS, *options.extra_field),
+        strict=options.strict,
+        feature_k=options.feature_k,
+        scorer=SCORERS[options.selection],
+    )
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> dict:

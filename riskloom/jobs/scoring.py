@@ -11,7 +11,7 @@ from riskloom.functions.risk import predicted_label, risk_columns
 from riskloom.functions.sql import quoted
 from riskloom.model import RiskModel
 from riskloom.operators.display import in_chinese
-from riskloom.operators.forms import as_records, with_failed_field
+from riskloom.operators.forms import as_records, each_post_once, with_failed_field
 from riskloom.operators.ordering import number_by_key
 from riskloom.operators.scoring import with_probability
 from riskloom.schema import FIELDS, TARGET
@@ -88,6 +88,6 @@ def sort_out_posts(checked_posts: DataFrame, model: RiskModel) -> tuple[DataFram
 
 def score_posts(posts: DataFrame, model: RiskModel, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Take each post once; write the valid ones' ``scores`` and put the others in ``quarantine``."""
-    with cached(with_failed_field(posts.distinct())) as checked:
+    with cached(with_failed_field(each_post_once(posts))) as checked:
         scores, refused = sort_out_posts(checked, model)
         return write_table(scores, output_dir, "scores"), write_table(refused, output_dir, "quarantine")

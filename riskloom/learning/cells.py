@@ -8,6 +8,7 @@ longer but not the many passes that follow.
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import accumulate, batched, groupby, pairwise
 from typing import NamedTuple
 
@@ -19,13 +20,13 @@ from pyspark.sql import functions as F
 from riskloom.frames import aggregate
 from riskloom.functions.sql import literals, lookup, number_array, quoted
 from riskloom.learning.cuts import Cuts
-from riskloom.learning.passes import Blocks
+from riskloom.learning.passes import FAN_IN, Blocks
 from riskloom.operators.features import raw_value
 from riskloom.operators.ordering import with_bins
 
 _BLOCK_CELLS = 8_192
 _CHUNK_CELLS = 12_000
-_TASK_BLOCKS = 128
+_FEWEST_TASK_BLOCKS, _MOST_TASK_BLOCKS = 32, 128
 
 
 class Chunk(NamedTuple):
@@ -50,8 +51,7 @@ def cell_blocks(rows: DataFrame, cuts: Cuts, row_counts: Mapping[int, int]) -> B
         most_cells = min(row_counts[fold], 2 * math.prod(len(edges) + 1 for edges in chosen.values()))
         block_counts[fold] = math.ceil(most_cells / _BLOCK_CELLS)
     *starts, blocks = accumulate(block_counts.values(), initial=0)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = min(blocks, cores * math.ceil(blocks / _TASK_BLOCKS / cores))
+    partitions = _task_count(blocks, rows.sparkSession.sparkContext.defaultParallelism)
 
     block_no = f"pmod(xxhash64({', '.join(slots)}), {lookup('held_out', block_counts)})"
     position = f"{lookup('held_out', dict(zip(cuts, starts, strict=True)))} + block_no"
@@ -60,24 +60,7 @@ def cell_blocks(rows: DataFrame, cuts: Cuts, row_counts: Mapping[int, int]) -> B
         .repartitionById(partitions, F.expr(f"int((({position}) * {partitions}) div {blocks})"))
         .sortWithinPartitions(F.expr(position), "label", *slots)
     )
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        if not (batches := list(batches)):
-            return
-        table = pa.Table.from_batches(batches)
-        columns = {name: table[name].to_numpy() for name in table.column_names}
-        changes = np.flatnonzero(np.diff(columns["held_out"]) | np.diff(columns["block_no"])) + 1
-        for start, stop in pairwise([0, *changes, len(table)]):
-            counts = columns["rows"][start:stop]
-            yield {
-                "held_out": int(columns["held_out"][start]),
-                "block_no": int(columns["block_no"][start]),
-                "label": columns["label"][start:stop].astype(np.uint8),
-                "rows": counts.astype(np.min_scalar_type(counts.max())),
-                "bins": np.stack([columns[slot][start:stop] for slot in slots]).astype(np.uint8),
-            }
-
-    return Blocks(placed, pack, partitions, stored=True)
+    return Blocks(placed, partial(_pack, slots), partitions, stored=True)
 
 
 def by_fold(blocks: Iterator[dict]) -> Iterator[tuple[int, list[Chunk]]]:
@@ -93,6 +76,29 @@ def by_fold(blocks: Iterator[dict]) -> Iterator[tuple[int, list[Chunk]]]:
         yield held_out, [join(several) for several in batched(group, at_once)]
 
 
+def _task_count(blocks: int, cores: int) -> int:
+    """Whole waves of tasks that fit in memory; but not thousands of tiny ones, whose sums outweigh their cells."""
+    waves = math.ceil(blocks / _MOST_TASK_BLOCKS / cores)
+    return min(blocks, waves * cores, max(FAN_IN, blocks // _FEWEST_TASK_BLOCKS))
+
+
+def _pack(slots: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    if not (batches := list(batches)):
+        return
+    table = pa.Table.from_batches(batches)
+    columns = {name: table[name].to_numpy() for name in table.column_names}
+    changes = np.flatnonzero(np.diff(columns["held_out"]) | np.diff(columns["block_no"])) + 1
+    for start, stop in pairwise([0, *changes, len(table)]):
+        counts = columns["rows"][start:stop]
+        yield {
+            "held_out": int(columns["held_out"][start]),
+            "block_no": int(columns["block_no"][start]),
+            "label": columns["label"][start:stop].astype(np.uint8),
+            "rows": counts.astype(np.min_scalar_type(counts.max())),
+            "bins": np.stack([columns[slot][start:stop] for slot in slots]).astype(np.uint8),
+        }
+
+
 def _binned(rows: DataFrame, cuts: Cuts, slots: Sequence[str]) -> DataFrame:
     """Each row once per fit that it trains, with its bins under that fit's own features, fills and cuts.
 

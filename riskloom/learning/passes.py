@@ -1,9 +1,11 @@
 """Training rows cached as numpy blocks, and the pass that sums statistics over all of them."""
 
 import gc
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.workspace import checkpoint
 
-# No task, and no collect, takes the partial sums of one key from more tasks than this.
+# Sums from more tasks than this are added up in stages before they are collected.
 FAN_IN = 32
 
 Sums = Iterable[tuple[int, np.ndarray]]
@@ -40,32 +42,28 @@ class Blocks:
 
     def sum(self, measure: Callable[[Iterator], Sums]) -> dict[int, np.ndarray]:
         """Add up, by key, the arrays that `measure` yields for each partition's blocks."""
-        return _add(_decode(self._partial_sums(measure).toArrow().to_batches()))
+        sums, tasks = self._frame.mapInArrow(partial(_measure, measure), _SCHEMA), self._partitions
+        while tasks > FAN_IN:
+            tasks = math.ceil(tasks / FAN_IN)
+            gathered = sums.selectExpr("*", f"int(spark_partition_id() div {FAN_IN}) AS target")
+            sums = gathered.repartitionById(tasks, F.col("target")).mapInArrow(_add_up, _SCHEMA)
+        return _add(_decode(sums.toArrow().to_batches()))
 
-    def sum_and_decide(
-        self, measure: Callable[[Iterator], Sums], decide: Callable[[int, np.ndarray], np.ndarray]
-    ) -> dict[int, np.ndarray]:
-        """Like `sum` for sums too large to collect: each stays in a task, and only its decision returns."""
+    def sum_and_decide(self, measure: Callable[[Iterator], Sums], decide: Callable[[int, np.ndarray], tuple]) -> dict:
+        """Like `sum` for many large sums: each is added up in a task, and only what is decided from it returns."""
 
         def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _encode((key, decide(key, total)) for key, total in _add(_decode(batches)).items())
+            by_key = groupby(_decode(batches), key=lambda item: item[0])
+            return _encode((key, decide(key, _add(parts)[key])) for key, parts in by_key)
 
-        grouped = self._partial_sums(measure).repartition(self._partitions, "key")
+        sums = self._frame.mapInArrow(partial(_measure, measure), _SCHEMA)
+        grouped = sums.repartitionById(self._partitions, F.col("key")).sortWithinPartitions("key")
         return dict(_decode(grouped.mapInArrow(finish, _SCHEMA).toArrow().to_batches()))
 
     def close(self) -> None:
         """Free the cache."""
         self._frame.unpersist()
 
-    def _partial_sums(self, measure: Callable[[Iterator], Sums]) -> DataFrame:
-        sums, copies = self._frame.mapInArrow(partial(_measure, measure), _SCHEMA), self._partitions
-        while copies > FAN_IN:
-            copies = -(-copies // FAN_IN)
-            gathered = sums.selectExpr("*", f"int(spark_partition_id() div {FAN_IN}) AS target")
-            gathered = gathered.repartitionById(copies, F.col("target"))
-            sums = gathered.mapInArrow(lambda batches: _encode(_add(_decode(batches)).items()), _SCHEMA)
-        return sums
-
 
 def added(sums: Sums) -> Sums:
     """Combine a task's sums by key before they leave it."""
@@ -80,6 +78,10 @@ def _measure(measure: Callable[[Iterator], Sums], batches: Iterator[pa.RecordBat
     return _encode(measure(block for _, block in _decode(batches)))
 
 
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _encode(added(_decode(batches)))
+
+
 def _add(sums: Sums) -> dict[int, np.ndarray]:
     totals = {}
     for key, array in sums:

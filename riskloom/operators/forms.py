@@ -1,17 +1,25 @@
 """Records typed into the entry form: their field rules, defaults and display words.
 
-A post may be delivered more than once; its deliveries are exact copies.
+A post may be delivered more than once; its deliveries differ in nothing but perhaps their arrival.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from riskloom.frames import require_columns, with_columns
+from riskloom.frames import aggregate, require_columns, with_columns
 from riskloom.functions.sql import count_true, literal, literals, lookup, names_where, quoted, unfold
 from riskloom.functions.values import decimal_number, trimmed
 from riskloom.operators.cleaning import clean_columns
 from riskloom.schema import FIELDS, FLAG_FIELDS, FORM_CHOICES, FORM_DEFAULTS, MEASUREMENTS, NUMERIC_FIELDS
 
 
+def each_post_once(posts: DataFrame, measures: Mapping[str, str] | None = None) -> DataFrame:
+    """Merge each post's deliveries, keeping the first ``received_at`` and adding any further aggregates."""
+    content = [column for column in posts.columns if column != "received_at"]
+    return aggregate(posts, content, {"received_at": "min(received_at)", **(measures or {})})
+
+
 def rule_failures(posts: DataFrame) -> DataFrame:
     """One row per post and field that breaks its rule, with the reason and the trimmed value."""
     verdicts = unfold(

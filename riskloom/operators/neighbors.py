@@ -1,4 +1,7 @@
-"""Mutual information of numeric fields and the label from nearest neighbours (Ross 2014), without bins.
+"""Mutual information of features and the label from nearest neighbours (Ross 2014), without bins.
+
+For each row, m counts the rows closer than its third neighbour of the same label, and the estimate
+follows from the mean of digamma(m).
 
 The estimator breaks ties with tiny random noise. Its average over that noise depends only on how
 often each value occurs with each label, so the work is done on distinct values and needs no noise.
@@ -6,15 +9,16 @@ often each value occurs with each label, so the work is done on distinct values
 
 from pyspark.sql import DataFrame
 
-from riskloom.frames import aggregate, small_table
+from riskloom.frames import aggregate
 from riskloom.functions.numeric import digamma
 from riskloom.functions.sql import literal, unfold
-from riskloom.operators.ordering import range_edges, running_totals
-from riskloom.operators.profiles import NO_FOLD, ValueProfile
+from riskloom.operators.ordering import running_totals
+from riskloom.operators.profiles import FIELD_KEY, ValueProfile
 from riskloom.workspace import checkpoint
 
 NEIGHBORS = 3
 
+_FEATURE = (*FIELD_KEY, "category")
 _RUN_LENGTH = 50_000
 
 # Distances that differ by less than this share of the values are equal but for rounding.
@@ -22,28 +26,29 @@ _ROUNDING = 1e-15
 
 
 def neighbor_information(profile: ValueProfile) -> DataFrame:
-    """Per field of the profile, ``row_count`` and the ``score`` in nats; null where it is undefined."""
-    negatives, positives = profile.class_sizes()
-    rows = negatives + positives
-    values = checkpoint(profile.filled_numbers().where(f"held_out = {NO_FOLD}").drop("held_out"))
-    edges = range_edges(values, "number")
+    """Each feature's ``score`` in nats, as a `selection.FeatureScorer`; null if a label has too few rows."""
+    totals = [f"{profile.stat(name, 'bigint')} AS {name}" for name in ("all_rows", "all_positives")]
+    zeros_and_ones = unfold(
+        [
+            {"number": "0D", "rows": "all_rows - rows", "positives": "all_positives - positives"},
+            {"number": "1D", "rows": "rows", "positives": "positives"},
+        ]
+    )
+    one_hot = profile.encoded_categories().selectExpr("*", *totals).selectExpr(*_FEATURE, zeros_and_ones)
+    values = checkpoint(one_hot.unionByName(profile.filled_numbers(), allowMissingColumns=True))
     by_label = unfold([{"label": "0", "own": "rows - positives"}, {"label": "1", "own": "positives"}])
-    cells = values.selectExpr("field_no", "number", "rows", by_label).where("own > 0")
+    cells = values.selectExpr(*_FEATURE, "number", "rows", by_label).where("own > 0")
 
     # Where a row's neighbours all share its value, the mean of digamma(m) is known in closed form.
     tied = f"{digamma(literal(NEIGHBORS))} - {digamma('own')} + {digamma('rows')}"
-    crowded = cells.where(f"own > {NEIGHBORS}").selectExpr("field_no", f"own * ({tied}) AS term")
-    lonely = _lonely_terms(_rows_within_reach(_with_reach(cells, edges), values, edges))
-    terms = aggregate(crowded.unionByName(lonely), ["field_no"], {"terms": "sum(term)"})
-
-    score = "double(NULL)"
-    if min(negatives, positives) > NEIGHBORS:
-        labels = " + ".join(f"{size} * {digamma(literal(size))}" for size in (negatives, positives))
-        estimate = f"{digamma(literal(rows))} + {digamma(literal(NEIGHBORS))} - ({labels} + terms) / {rows}"
-        score = f"IF({estimate} < 0, 0D, {estimate})"
-    fields = small_table(values.sparkSession, enumerate(profile.fields), "field_no int, field_name string")
-    return fields.join(terms, "field_no", "left").selectExpr(
-        "field_name", f"bigint({rows}) AS row_count", f"{score} AS score"
+    crowded = cells.where(f"own > {NEIGHBORS}").selectExpr(*_FEATURE, f"own * ({tied}) AS term")
+    lonely = _lonely_terms(_rows_within_reach(_with_reach(cells, profile.edges), values, profile.edges))
+    terms = aggregate(crowded.unionByName(lonely), _FEATURE, {"terms": "sum(term)"})
+
+    labels = " + ".join(f"{size} * {digamma(size)}" for size in ("all_negatives", "all_positives"))
+    estimate = f"{digamma('all_rows')} + {digamma(literal(NEIGHBORS))} - ({labels} + terms) / all_rows"
+    return terms.selectExpr("*", *totals, "all_rows - all_positives AS all_negatives").selectExpr(
+        *_FEATURE, f"IF(least(all_negatives, all_positives) > {NEIGHBORS}, greatest({estimate}, 0D), NULL) AS score"
     )
 
 
@@ -52,9 +57,9 @@ def _with_reach(cells: DataFrame, edges: list[float]) -> DataFrame:
 
     A label's values are cut into runs that overlap at their ends, so each run finds neighbours alone.
     """
-    ranked = running_totals(cells.selectExpr("*", "1 AS cell"), ["field_no", "label"], "number", ["cell"], edges)
+    ranked = running_totals(cells.selectExpr("*", "1 AS cell"), [*_FEATURE, "label"], "number", ["cell"], edges)
     runs = f"sequence((cell_before - {NEIGHBORS}) div {_RUN_LENGTH}, (cell_before + {NEIGHBORS}) div {_RUN_LENGTH})"
-    window = "OVER (PARTITION BY field_no, label, run ORDER BY number)"
+    window = f"OVER (PARTITION BY {', '.join(_FEATURE)}, label, run ORDER BY number)"
     distances = [
         f"array_repeat(abs({side}(number, {step}) {window} - number), "
         f"int(least({side}(own, {step}, 0) {window}, {NEIGHBORS})))"
@@ -66,7 +71,7 @@ def _with_reach(cells: DataFrame, edges: list[float]) -> DataFrame:
         .selectExpr("*", f"concat({', '.join(distances)}) AS distances")
         .where(f"run = cell_before div {_RUN_LENGTH} AND own <= {NEIGHBORS}")
         .selectExpr(
-            "field_no",
+            *_FEATURE,
             "label",
             "own",
             "number AS origin",
@@ -87,7 +92,7 @@ def _rows_within_reach(cells: DataFrame, values: DataFrame, edges: list[float])
         for rim in (-1, 1)
     )
     line = cells.selectExpr("*", probes, "0L AS rows", "0L AS positives").unionByName(values, True)
-    counted = running_totals(checkpoint(line), ["field_no"], "number", ["rows", "positives"], edges)
+    counted = running_totals(checkpoint(line), _FEATURE, "number", ["rows", "positives"], edges)
     alike = "IF(label = 1, positives_before, rows_before - positives_before)"
     measures = {
         "inside": "sum(IF(rim < 0, side * rows_before, 0))",
@@ -95,7 +100,7 @@ def _rows_within_reach(cells: DataFrame, values: DataFrame, edges: list[float])
         "on_rim": "sum(rim * side * rows_before)",
         "on_rim_alike": f"sum(rim * side * {alike})",
     }
-    return aggregate(counted.where("reach IS NOT NULL"), ["field_no", "label", "own", "origin"], measures)
+    return aggregate(counted.where("reach IS NOT NULL"), [*_FEATURE, "label", "own", "origin"], measures)
 
 
 def _lonely_terms(counted: DataFrame) -> DataFrame:
@@ -106,10 +111,10 @@ def _lonely_terms(counted: DataFrame) -> DataFrame:
     """
     spread = "others * (on_rim + 1D) * reached * (1 - reached) / (on_rim_alike + 2)"
     return counted.selectExpr(
-        "field_no",
+        *_FEATURE,
         "own",
         "on_rim - on_rim_alike AS others",
         f"({NEIGHBORS + 1} - inside_alike) / (on_rim_alike + 1) AS reached",
         f"{NEIGHBORS} + inside - inside_alike + others * reached AS closer",
         f"{spread} AS variance",
-    ).selectExpr("field_no", f"own * ({digamma('closer')} - variance / 2 / pow(closer - 0.5D, 2)) AS term")
+    ).selectExpr(*_FEATURE, f"own * ({digamma('closer')} - variance / 2 / pow(closer - 0.5D, 2)) AS term")

@@ -48,7 +48,7 @@ class ValueProfile:
         numbers = self.counts.where(self._is_numeric).selectExpr(
             "*", "IF(number IS NULL, 0, rows) AS present", "rows * number AS mass"
         )
-        ranked = running_totals(numbers, FIELD_KEY, "number", ["present", "mass"], self._edges)
+        ranked = running_totals(numbers, FIELD_KEY, "number", ["present", "mass"], self.edges)
 
         def value_at(rank: str) -> str:
             return f"max(IF(present_before <= {rank}, number, NULL))"
@@ -107,7 +107,7 @@ class ValueProfile:
     def ranked_numbers(self) -> DataFrame:
         """`filled_numbers` with running totals of ``rows``, ``positives`` and distinct ``values``."""
         numbers = self.filled_numbers().selectExpr("*", "1 AS values")
-        return running_totals(numbers, FIELD_KEY, "number", ["rows", "positives", "values"], self._edges)
+        return running_totals(numbers, FIELD_KEY, "number", ["rows", "positives", "values"], self.edges)
 
     def encoded_categories(self) -> DataFrame:
         """Counts of each ``category`` that yields a feature, once missing values have taken the mode."""
@@ -160,7 +160,8 @@ class ValueProfile:
         return (*self.numeric_features().values(), *one_hot)
 
     @cached_property
-    def _edges(self) -> list[float]:
+    def edges(self) -> list[float]:
+        """Where to cut the numbers into ranges for running totals; nowhere if there are few of them."""
         return range_edges(self.counts, "number") if self.counts.count() > _ONE_TASK_VALUES else []
 
     def _yields_feature(self) -> str:

@@ -68,11 +68,12 @@ def twin_leakage(split: DataFrame, fields: Sequence[str]) -> DataFrame:
     values = f"struct({', '.join(map(quoted, fields))})"
     rows = split.selectExpr("record_id", "label", "split_name", f"{values} AS twin_key")
     sizes = {"size": "count(*)", "in_train": "count_if(split_name = 'train')"}
-    groups = checkpoint(aggregate(rows, ["twin_key"], sizes).where("size > 1"))
-    hot = groups.orderBy(F.desc("size"), "twin_key").limit(_HOT_GROUPS)
+    # The groups' salt is stored; as a constant it would be folded away and not be a key of the shuffle.
+    groups = checkpoint(aggregate(rows, ["twin_key"], sizes).where("size > 1").selectExpr("*", "0L AS salt"))
+    hot = groups.drop("salt").orderBy(F.desc("size"), "twin_key").limit(_HOT_GROUPS)
     rows = rows.join(F.broadcast(hot.toDF("twin_key", "hot_size", "hot_in_train")), "twin_key", "left")
     rows = rows.selectExpr("*", "IF(hot_size IS NULL, 0, record_id) AS salt")
-    rows = rows.join(groups.selectExpr("*", "0 * size AS salt"), ["twin_key", "salt"], "left")
+    rows = rows.join(groups, ["twin_key", "salt"], "left")
     counted = rows.selectExpr(
         "record_id",
         "label",

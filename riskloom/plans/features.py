@@ -23,8 +23,7 @@ LINE_ITEM_COLUMNS = ("l_quantity", "l_returnflag", "l_extendedprice", "l_linesta
 
 def numeric_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric field, the exact median that fills its gaps and the mean and deviation that scale it."""
-    fields = small_table(spark, enumerate(NUMERIC_FIELDS), "field_no int, field_name string")
-    stats = fields.join(_profile(spark, data_dir, NUMERIC_FIELDS).numeric_stats(), "field_no", "left")
+    stats = _per_numeric_field(_profile(spark, data_dir, NUMERIC_FIELDS).numeric_stats())
     return stats.select("field_name", "present_rows", "median", "mean", "std", "spread").fillna(0, "present_rows")
 
 
@@ -88,7 +87,20 @@ def mutual_information_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric field's mutual information with the label, estimated from nearest neighbours."""
-    return neighbor_information(_profile(spark, data_dir, NUMERIC_FIELDS))
+    profile = _profile(spark, data_dir, NUMERIC_FIELDS)
+    row_count = f"bigint({sum(profile.class_sizes())}) AS row_count"
+    return _per_numeric_field(neighbor_information(profile)).selectExpr("field_name", row_count, "score")
+
+
+def neighbor_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature ranked by its nearest-neighbour estimate, to show whether binning changes the selection."""
+    return ranked_features(_profile(spark, data_dir), scorer=neighbor_information)
+
+
+def _per_numeric_field(results: DataFrame) -> DataFrame:
+    """Name the fields, and give a row also to those without a result."""
+    fields = small_table(results.sparkSession, enumerate(NUMERIC_FIELDS), "field_no int, field_name string")
+    return fields.join(results, "field_no", "left")
 
 
 def _profile(spark: SparkSession, data_dir: str, fields: Sequence[str] = FIELDS) -> ValueProfile:

@@ -8,7 +8,7 @@ from riskloom.functions.values import VISIT_TIME
 from riskloom.jobs.scoring import sort_out_posts
 from riskloom.jobs.uploads import checked_uploads
 from riskloom.model import RiskModel
-from riskloom.operators.forms import with_failed_field
+from riskloom.operators.forms import each_post_once, with_failed_field
 from riskloom.operators.scoring import with_probability
 from riskloom.schema import TABLE_SCHEMAS
 from riskloom.streaming.runner import BATCH_TIME, IS_FIRST_ARRIVAL, RunningStream, start
@@ -55,7 +55,7 @@ def score_arriving_posts(
 ) -> RunningStream:
     """Score each valid post once and quarantine each invalid one once, however late it is delivered again."""
     scores, quarantine = post_tables(output_dir)
-    deliveries = aggregate(posts.selectExpr("*", BATCH_TIME), posts.columns, {"is_new": IS_FIRST_ARRIVAL})
+    deliveries = each_post_once(posts.selectExpr("*", BATCH_TIME), {"is_new": IS_FIRST_ARRIVAL})
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(with_failed_field(batch.where("is_new").drop("is_new"))) as checked:

@@ -5,9 +5,13 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.functions import vector_to_array
 
 from riskloom.errors import ModelError
 from riskloom.frames import small_table
+from riskloom.ml import FeaturePreparer
 from riskloom.operators import neighbors, profiles
 from riskloom.operators.cleaning import clean_columns
 from riskloom.operators.features import with_feature_vector
@@ -15,8 +19,9 @@ from riskloom.operators.profiles import ValueProfile
 from riskloom.plans import features as queries
 from riskloom.plans import features_sql
 from riskloom.plans.inputs import labelled_screenings
-from riskloom.schema import NUMERIC_FIELDS
+from riskloom.schema import FIELDS, NUMERIC_FIELDS
 from riskloom.sources.preprocessing import load_features
+from riskloom.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
 from tests.samples import record
@@ -59,7 +64,7 @@ def test_saved_preprocessing_gives_the_same_vectors(spark, awkward_dir, tmp_path
     with pytest.raises(ModelError, match="No preprocessing"):
         load_features(spark, str(tmp_path))
     vectors = queries.feature_matrix(spark, awkward_dir, str(tmp_path))
-    records = spark.read.parquet(f"{awkward_dir}/intake_records.parquet")
+    records = read_table(spark, awkward_dir, "intake_records")
     reloaded = with_feature_vector(records, load_features(spark, str(tmp_path))).select("record_id", "features")
     assert_same_rows(reloaded, vectors, tolerance=0)
 
@@ -102,7 +107,7 @@ def test_neighbor_information_is_the_average_over_noise(spark, monkeypatch):
         "flag": (smooth > 1).astype(float),
     }
     profile = ValueProfile(spark.createDataFrame(pd.DataFrame(columns | {"label": labels})), list(columns))
-    scores = {row.field_name: row.score for row in neighbors.neighbor_information(profile).collect()}
+    scores = {profile.fields[row.field_no]: row.score for row in neighbors.neighbor_information(profile).collect()}
     assert scores["smooth"] == pytest.approx(brute_force.neighbor_information(smooth, labels, random), abs=1e-6)
     for name, values in columns.items():
         draws = [brute_force.neighbor_information(values, labels, random) for _ in range(40)]
@@ -119,6 +124,26 @@ def test_neighbor_information_on_the_given_records(spark, awkward_dir):
         assert score == pytest.approx(max(np.mean(draws), 0), abs=0.012), field
 
 
+def test_the_neighbor_ranking_scores_one_hot_features_too(spark, small_dir):
+    rows, random = labelled_screenings(spark, small_dir).toPandas(), np.random.default_rng(5)
+    ranking = queries.neighbor_feature_ranking(spark, small_dir).toPandas().sort_values("score_rank")
+    binned = run_sql(small_dir, features_sql.MUTUAL_INFORMATION_RANKING)
+    assert sorted(ranking.feature_name) == sorted(binned["feature_name"].to_pylist())
+    assert ranking.selection_score.is_monotonic_decreasing and ranking.selected.tolist()[7:9] == [True, False]
+    no_info = (rows.smoking_history == "No Info").astype(float)
+    draws = [brute_force.neighbor_information(no_info, rows.label, random) for _ in range(12)]
+    score = ranking.set_index("feature_name").selection_score["cat__smoking_history_No Info"]
+    assert score == pytest.approx(max(np.mean(draws), 0), abs=0.006)
+
+
+def test_the_pipeline_stage_saves_loads_and_gives_the_selected_vectors(spark, awkward_dir, tmp_path):
+    pipeline = Pipeline(stages=[FeaturePreparer(inputCols=list(FIELDS), featureK=10), LinearSVC(maxIter=2)])
+    pipeline.fit(labelled_screenings(spark, awkward_dir)).save(f"{tmp_path}/model")
+    scored = PipelineModel.load(f"{tmp_path}/model").transform(read_table(spark, awkward_dir, "intake_records"))
+    expected = run_sql(awkward_dir, features_sql.SELECTED_FEATURE_MATRIX).drop_columns("feature_names")
+    assert_same_rows(scored.select("record_id", vector_to_array("features").alias("features")), expected)
+
+
 @pytest.mark.parametrize(("positives", "undefined"), [(3, set(NUMERIC_FIELDS)), (4, {"bmi"})])
 def test_neighbor_information_needs_four_rows_per_label_and_a_value(spark, data_with, positives, undefined):
     folder = data_with(screenings=[record(no, bmi=None, age=no, diabetes=str(int(no < positives))) for no in range(9)])

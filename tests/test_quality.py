@@ -34,6 +34,12 @@ def test_training_stops_without_rows_of_both_labels(spark, data_with, tmp_path,
         admit_for_training(read_table(spark, folder, "screenings"), str(tmp_path))
 
 
+def test_strict_training_names_the_unknown_targets(spark, data_with, tmp_path):
+    folder = data_with(screenings=[record(no, diabetes=target) for no, target in enumerate(["1", "0", "yes", " 2"])])
+    with pytest.raises(InputError, match=r"\['2', 'yes'\]"):
+        admit_for_training(read_table(spark, folder, "screenings"), str(tmp_path), strict=True)
+
+
 def test_cleaning_replaces_its_own_output_and_quarantines_raw_targets(spark, small_dir, data_with, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     queries.clean_training_table(spark, small_dir, str(tmp_path))

@@ -53,6 +53,13 @@ def test_filtering_on_a_score_computes_it_once(spark, small_dir, explain):
     assert explain(misclassified(scored)).count("EXP(") == 1
 
 
+def test_the_rows_of_a_hot_twin_group_are_scattered(spark, small_dir, explain):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = explain(QUERIES["split_twin_leakage"](spark, small_dir))
+    shuffles = re.findall(r"hashpartitioning.*", plan)
+    assert shuffles and all("salt" in shuffle for shuffle in shuffles)
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert checkpoint(spark.range(3)).count() == 3
     stored = [spark.sparkContext.getCheckpointDir(), *scratch_table(spark.range(3)).inputFiles()]
