@@ -1,5 +1,7 @@
 """What counts as trimmed, missing, a number or a label."""
 
+from collections.abc import Collection
+
 from riskloom.functions.sql import literal, literals
 from riskloom.schema import LABELS, MISSING_TOKENS
 
@@ -10,6 +12,7 @@ WHITE_SPACE = "\t\n\v\f\r " + "".join(
 
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
+# When a record was taken; one without a visit time counts from its arrival.
 VISIT_TIME = "coalesce(screened_at, received_at)"
 
 
@@ -18,9 +21,10 @@ def trimmed(text: str) -> str:
     return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
-def present_text(text: str) -> str:
-    """Trimmed text, or null if nothing is left."""
-    return f"nullif({trimmed(text)}, '')"
+def present_text(text: str, usual: Collection[str] = ()) -> str:
+    """Trimmed text, or null if nothing is left. Naming the `usual` values spares them the costly trimming."""
+    present = f"nullif({trimmed(text)}, '')"
+    return f"IF({text} IN ({literals(usual)}), {text}, {present})" if usual else present
 
 
 def cell_text(trimmed_cell: str) -> str:

@@ -33,6 +33,7 @@ class Feature:
 
     @property
     def name(self) -> str:
+        """Such as ``num__age`` or ``cat__gender_Male``."""
         return f"num__{self.field}" if self.category is None else f"cat__{self.field}_{self.category}"
 
     @property

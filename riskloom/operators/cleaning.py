@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 from riskloom.frames import require_columns, with_columns
 from riskloom.functions.sql import quoted
 from riskloom.functions.values import finite, label_of, present_text
-from riskloom.schema import FIELDS, TARGET
+from riskloom.schema import FIELDS, FORM_CHOICES, TARGET
 
 
 def is_numeric(frame: DataFrame, column: str) -> bool:
@@ -23,7 +23,7 @@ def clean_value(frame: DataFrame, column: str) -> str:
         return finite(name)
     if isinstance(data_type, NumericType):
         return name
-    return present_text(name if isinstance(data_type, StringType) else f"string({name})")
+    return present_text(name if isinstance(data_type, StringType) else f"string({name})", FORM_CHOICES.get(column, ()))
 
 
 def label_value(records: DataFrame) -> str:

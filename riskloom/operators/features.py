@@ -25,10 +25,10 @@ def feature_value(feature: Feature | None, field_value: str) -> str:
     """SQL for a feature over its field's clean value; null where training gave the field no feature."""
     if feature is None:
         return "double(NULL)"
-    filled = f"coalesce({raw_value(field_value, feature.category)}, {literal(feature.fill)})"
-    if (feature.center, feature.spread) == (0.0, 1.0):
-        return filled
-    return f"({filled} - {literal(feature.center)}) / {literal(feature.spread)}"
+    value = raw_value(field_value, feature.category)
+    if (feature.center, feature.spread) != (0, 1):
+        value = f"({value} - {literal(feature.center)}) / {literal(feature.spread)}"
+    return f"coalesce({value}, {literal((feature.fill - feature.center) / feature.spread)})"
 
 
 def feature_names(features: Sequence[Feature]) -> str:

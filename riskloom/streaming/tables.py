@@ -12,6 +12,7 @@ from riskloom.frames import aggregate, small_table
 from riskloom.workspace import exists, list_names
 
 _FOLDER_PREFIX = "batch_id="
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class AppendedTable:
@@ -22,7 +23,7 @@ class AppendedTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch."""
-        rows.write.mode("overwrite").parquet(self._folder(batch_id))
+        rows.write.mode("overwrite").option(_MARK_COMPLETE, True).parquet(self._folder(batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all complete batches."""

@@ -1,5 +1,6 @@
 """Comparing results, and running the SQL that states them."""
 
+import json
 import math
 from pathlib import Path
 
@@ -17,6 +18,12 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def document(folder: Path) -> dict:
+    """The one JSON document in an output folder."""
+    (part,) = folder.glob("part-*")
+    return json.loads(part.read_text())
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list, tolerance: float = 1e-9):
     """The same rows in any order, numbers to within `tolerance`; a table must also have the same column names."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))

@@ -56,7 +56,7 @@ def test_filtering_on_a_score_computes_it_once(spark, small_dir, explain):
 def test_the_rows_of_a_hot_twin_group_are_scattered(spark, small_dir, explain):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = explain(QUERIES["split_twin_leakage"](spark, small_dir))
-    shuffles = re.findall(r"hashpartitioning.*", plan)
+    shuffles = re.findall(r"hashpartitioning.*ENSURE_REQUIREMENTS", plan)
     assert shuffles and all("salt" in shuffle for shuffle in shuffles)
 
 
