@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.errors import InputError
 from riskloom.functions.sql import quoted
+from riskloom.workspace import parallelism
 
 BROADCAST_ROWS = 1_000_000
 
@@ -58,6 +59,11 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores)
 
 
+def in_long_tasks(frame: DataFrame) -> DataFrame:
+    """Scan in one wave of tasks, for a sketch or histogram whose size per task doesn't shrink with the task."""
+    return frame.coalesce(parallelism(frame.sparkSession))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Hint a broadcast for a stored, narrow frame if it is short enough; else leave it to be shuffled."""
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored

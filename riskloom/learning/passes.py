@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.workspace import checkpoint
 
@@ -19,7 +20,7 @@ FAN_IN = 32
 
 Sums = Iterable[tuple[int, np.ndarray]]
 
-_SCHEMA = "key int, payload binary"
+_SCHEMA = StructType().add("key", "integer").add("payload", "binary")
 
 
 class Blocks:

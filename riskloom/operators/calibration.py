@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from riskloom.frames import aggregate, broadcast_if_small, with_columns
+from riskloom.frames import aggregate, broadcast_if_small, in_long_tasks, with_columns
 from riskloom.functions.numeric import sigmoid
 from riskloom.functions.sql import literal, quoted
 from riskloom.learning.newton import log_loss_terms, minimize
@@ -44,7 +44,7 @@ def fit_sigmoids(scored: DataFrame) -> DataFrame:
         "scorer", "label", f"{_log_odds()} AS log_odds", f"floor(log_odds * {_SLICES_PER_LOG_ODD}) AS slice_no"
     )
     moments = {"rows": "count(*)", "center": "avg(log_odds)", "deviation": "stddev_pop(log_odds)"}
-    slices = aggregate(sliced, ["scorer", "label", "slice_no"], moments)
+    slices = aggregate(in_long_tasks(sliced), ["scorer", "label", "slice_no"], moments)
     return slices.groupBy("scorer").applyInPandas(_fit_sigmoid, "scorer string, slope double, shift double")
 
 

@@ -5,7 +5,7 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from riskloom.frames import aggregate, aggregate_rows, require_columns, with_columns
+from riskloom.frames import aggregate, aggregate_rows, in_long_tasks, require_columns, with_columns
 from riskloom.functions.sql import count_true, literal, literals, number_array, quoted, unfold
 from riskloom.functions.values import month_start
 from riskloom.model import Feature
@@ -116,7 +116,7 @@ def estimated_quantiles(cleaned: DataFrame, fields: Sequence[str], percentiles:
         {"percentile": literal(percentile), "present_rows": "present_rows", "estimate": f"get(estimates, {no})"}
         for no, percentile in enumerate(percentiles)
     )
-    return aggregate_rows(cleaned, [], per_field).selectExpr("field_name", per_percentile)
+    return aggregate_rows(in_long_tasks(cleaned), [], per_field).selectExpr("field_name", per_percentile)
 
 
 def _is_one_hot(feature: Feature) -> bool:

@@ -16,7 +16,7 @@ from riskloom.schema import FIELDS, FLAG_FIELDS, FORM_CHOICES, FORM_DEFAULTS, ME
 
 def each_post_once(posts: DataFrame, measures: Mapping[str, str] | None = None) -> DataFrame:
     """Merge each post's deliveries, keeping the first ``received_at`` and adding any further aggregates."""
-    content = [column for column in posts.columns if column != "received_at"]
+    content = ("post_id", "clinic_id", "posted_at", *FIELDS)
     return aggregate(posts, content, {"received_at": "min(received_at)", **(measures or {})})
 
 

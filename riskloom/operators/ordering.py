@@ -12,12 +12,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.frames import aggregate, with_columns
+from riskloom.frames import aggregate, in_long_tasks, with_columns
 from riskloom.functions.sql import number_array
 from riskloom.workspace import checkpoint, parallelism
 
 RANGES_PER_TASK = 4
-MAX_RANGES = 50_000
+MAX_RANGES = 20_000
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -39,8 +39,8 @@ def with_bins(frame: DataFrame, bins: Mapping[str, tuple[str, Sequence[float]]])
 def range_edges(frame: DataFrame, column: str) -> list[float]:
     """Values that cut a numeric column into ranges of similar size. They steer work, never results."""
     ranges = min(RANGES_PER_TASK * parallelism(frame.sparkSession), MAX_RANGES)
-    quantiles = frame.approxQuantile(column, [step / ranges for step in range(1, ranges)], 0.25 / ranges)
-    return sorted(set(quantiles))
+    shares = [step / ranges for step in range(1, ranges)]
+    return sorted(set(in_long_tasks(frame).approxQuantile(column, shares, 0.25 / ranges)))
 
 
 def running_totals(

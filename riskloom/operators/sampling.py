@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.frames import aggregate, with_columns
+from riskloom.frames import aggregate, in_long_tasks, with_columns
 from riskloom.functions.sql import count_true, literal, lookup, quoted
 from riskloom.operators.ordering import running_totals
 from riskloom.workspace import checkpoint
@@ -98,13 +98,14 @@ def _with_part(labelled: DataFrame, cuts: Sequence[str], seed: int, name: str) -
     # On one bigint the hash is one-to-one, so different ids never tie.
     drawn = labelled.selectExpr("*", f"xxhash64({literal(seed)}, record_id) AS _draw")
     bucketed = drawn.selectExpr("label", "_draw", f"shiftright(_draw, {64 - _HISTOGRAM_BITS}) AS bucket")
-    histogram = aggregate(bucketed, ["label", "bucket"], {"rows": "count(*)"})
+    histogram = aggregate(in_long_tasks(bucketed), ["label", "bucket"], {"rows": "count(*)"})
     cut_buckets = (
         running_totals(histogram, ["label"], "bucket", ["rows"], edges=[])
         .selectExpr("*", f"posexplode(array({', '.join(cuts)})) AS (cut_no, cut)")
         .where("cut >= rows_before AND cut < rows_before + rows")
         .selectExpr("label", "bucket", "cut_no", "cut - rows_before + 1 AS wanted")
     )
+    # There is one such bucket per label and cut, and only their rows are ranked.
     first_rows = (
         bucketed.join(F.broadcast(cut_buckets), ["label", "bucket"])
         .selectExpr("*", "row_number() OVER (PARTITION BY label, cut_no ORDER BY _draw) AS place")

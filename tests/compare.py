@@ -31,7 +31,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert actual.column_names == expected.column_names
         expected = _tuples(expected)
     got, wanted = sorted(_tuples(actual), key=_order), sorted(map(tuple, expected), key=_order)
-    assert len(got) == len(wanted)
+    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
     differing = [pair for pair in zip(got, wanted, strict=True) if not _same(*pair, tolerance)]
     assert not differing, f"{len(differing)} rows differ, first {differing[0]}"
 
