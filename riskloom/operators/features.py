@@ -5,7 +5,7 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from riskloom.frames import aggregate, aggregate_rows, in_long_tasks, require_columns, with_columns
+from riskloom.frames import aggregate_rows, in_long_tasks, require_columns, small_table, with_columns
 from riskloom.functions.sql import count_true, literal, literals, number_array, quoted, unfold
 from riskloom.functions.values import month_start
 from riskloom.model import Feature
@@ -95,10 +95,21 @@ def monthly_shift(records: DataFrame, profile: ValueProfile) -> DataFrame:
 
 def feature_ranges(records: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """The minimum, maximum and sum of squares of each feature over the records."""
-    values = with_feature_vector(records, features).selectExpr("posexplode(features) AS (feature_no, value)")
-    measures = {"min_value": "min(value)", "max_value": "max(value)", "square_sum": "sum(value * value)"}
-    ranges = aggregate(values, ["feature_no"], measures)
-    return ranges.selectExpr(f"get({feature_names(features)}, feature_no) AS feature_name", "*")
+    if not features:
+        schema = "feature_name string, feature_no int, min_value double, max_value double, square_sum double"
+        return small_table(records.sparkSession, [], schema)
+    columns = {f"_feature_{no}": feature for no, feature in enumerate(features)}
+    per_feature = unfold(
+        {
+            "feature_name": literal(feature.name),
+            "feature_no": literal(no),
+            "min_value": f"min({column})",
+            "max_value": f"max({column})",
+            "square_sum": f"sum({column} * {column})",
+        }
+        for no, (column, feature) in enumerate(columns.items())
+    )
+    return aggregate_rows(with_features(records, columns), [], per_feature)
 
 
 def estimated_quantiles(cleaned: DataFrame, fields: Sequence[str], percentiles: Sequence[int]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.frames import aggregate, in_long_tasks, with_columns
-from riskloom.functions.sql import number_array
+from riskloom.functions.sql import number_array, quoted
 from riskloom.workspace import checkpoint, parallelism
 
 RANGES_PER_TASK = 4
@@ -88,13 +88,20 @@ def _number_across_ranges(ranged: DataFrame, order: str, name: str) -> DataFrame
 
 
 def _totals_by_range(ranged: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
-    # A struct matches null group values, and lets the join and the window share one shuffle.
-    piece = f"struct({', '.join([*groups, '_range'])}) AS _piece"
-    offsets = aggregate(ranged, [*groups, "_range"], {amount: f"sum({amount})" for amount in amounts})
-    offsets = offsets.selectExpr(piece, *_window_totals(groups, "_range", amounts))
-    joined = ranged.selectExpr("*", piece).join(offsets, "_piece", "left")
-    before = {f"{name}_before": f"{name}_before + {sum_before(name, ['_piece'], order)}" for name in amounts}
-    return with_columns(joined, before).drop("_piece", "_range")
+    # Each range is led by one more row, which holds the sums of the ranges before it and of the whole group.
+    piece = ["_range", *groups]
+    sums = aggregate(ranged, piece, {amount: f"sum({amount})" for amount in amounts})
+    leaders = sums.selectExpr(*piece, *_window_totals(groups, "_range", amounts), "false AS _is_row")
+    leaders = leaders.withColumnsRenamed({f"{amount}_before": amount for amount in amounts})
+    led = ranged.selectExpr("*", "true AS _is_row").unionByName(leaders, allowMissingColumns=True)
+    earlier = f"OVER ({_partition_by(piece)} ORDER BY _is_row, {order} {_EARLIER_ROWS})"
+    totals = led.selectExpr(
+        *map(quoted, ranged.columns),
+        "_is_row",
+        *(f"sum({amount}) {earlier} AS {amount}_before" for amount in amounts),
+        *(f"max({amount}_total) {earlier} AS {amount}_total" for amount in amounts),
+    )
+    return totals.where("_is_row").drop("_is_row", "_range")
 
 
 def _window_totals(groups: Sequence[str], order: str, amounts: Sequence[str]) -> list[str]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.frames import aggregate, in_long_tasks, with_columns
 from riskloom.functions.sql import count_true, literal, lookup, quoted
+from riskloom.operators.cleaning import is_numeric
 from riskloom.operators.ordering import running_totals
 from riskloom.workspace import checkpoint
 
@@ -65,15 +66,15 @@ def twin_leakage(split: DataFrame, fields: Sequence[str]) -> DataFrame:
     The largest groups are broadcast and their rows scattered, so however frequent one set of values
     is, no key of the shuffled join has more than a ten-thousandth of the rows.
     """
-    values = f"struct({', '.join(map(quoted, fields))})"
-    rows = split.selectExpr("record_id", "label", "split_name", f"{values} AS twin_key")
+    # Clean values are never NaN or empty, so those can stand for null, which a join would not match.
+    stand_ins = {field: "double('nan')" if is_numeric(split, field) else "''" for field in fields}
+    rows = with_columns(split, {field: f"coalesce({quoted(field)}, {value})" for field, value in stand_ins.items()})
     sizes = {"size": "count(*)", "in_train": "count_if(split_name = 'train')"}
     # The groups' salt is stored; as a constant it would be folded away and not be a key of the shuffle.
-    groups = checkpoint(aggregate(rows, ["twin_key"], sizes).where("size > 1").selectExpr("*", "0L AS salt"))
-    hot = groups.drop("salt").orderBy(F.desc("size"), "twin_key").limit(_HOT_GROUPS)
-    rows = rows.join(F.broadcast(hot.toDF("twin_key", "hot_size", "hot_in_train")), "twin_key", "left")
-    rows = rows.selectExpr("*", "IF(hot_size IS NULL, 0, record_id) AS salt")
-    rows = rows.join(groups, ["twin_key", "salt"], "left")
+    groups = checkpoint(aggregate(rows, fields, sizes).where("size > 1").selectExpr("*", "0L AS salt"))
+    hot = groups.drop("salt").orderBy(F.desc("size"), *fields).limit(_HOT_GROUPS)
+    rows = rows.join(F.broadcast(hot.toDF(*fields, "hot_size", "hot_in_train")), list(fields), "left")
+    rows = rows.selectExpr("*", "IF(hot_size IS NULL, 0, record_id) AS salt").join(groups, [*fields, "salt"], "left")
     counted = rows.selectExpr(
         "record_id",
         "label",
