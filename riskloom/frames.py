@@ -11,10 +11,12 @@ from pyspark.sql.types import StructType
 
 from riskloom.errors import InputError
 from riskloom.functions.sql import quoted
-from riskloom.workspace import parallelism
+from riskloom.workspace import parallelism, session_settings
 
 BROADCAST_ROWS = 1_000_000
 
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def with_columns(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add or replace columns given as SQL, in a single projection."""
@@ -44,7 +46,8 @@ def keep_where(frame: DataFrame, condition: str) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame while a block writes several results from it. Lost partitions are recomputed."""
-    frame.persist()
+    with session_settings(frame.sparkSession, _MERGE_SMALL_PARTITIONS):
+        frame.persist()
     try:
         yield frame
     finally:

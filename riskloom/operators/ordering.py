@@ -8,6 +8,7 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from riskloom.workspace import checkpoint, parallelism
 RANGES_PER_TASK = 4
 MAX_RANGES = 20_000
 
+_FEWEST_RANGE_ROWS = 10_000
+_MERGED_SKETCHES = 100
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -38,9 +41,19 @@ def with_bins(frame: DataFrame, bins: Mapping[str, tuple[str, Sequence[float]]])
 
 def range_edges(frame: DataFrame, column: str) -> list[float]:
     """Values that cut a numeric column into ranges of similar size. They steer work, never results."""
-    ranges = min(RANGES_PER_TASK * parallelism(frame.sparkSession), MAX_RANGES)
-    shares = [step / ranges for step in range(1, ranges)]
-    return sorted(set(in_long_tasks(frame).approxQuantile(column, shares, 0.25 / ranges)))
+    spark = frame.sparkSession
+    most = min(RANGES_PER_TASK * parallelism(spark), MAX_RANGES)
+    sketch = f"percentile_approx(value, {number_array((np.arange(most) + 0.5) / most)}, {4 * most})"
+    values = in_long_tasks(frame.selectExpr(f"double({column}) AS value"))
+    values = values.selectExpr("value", f"spark_partition_id() div {_MERGED_SKETCHES} AS part")
+    parts = aggregate(values, ["part"], {"rows": "count(value)", "quantiles": sketch}).where("rows > 0").collect()
+    if not parts:
+        return []
+    quantiles, weights = np.ravel([part.quantiles for part in parts]), np.repeat([part.rows for part in parts], most)
+    rows = sum(part.rows for part in parts)
+    useful = max(RANGES_PER_TASK * spark.sparkContext.defaultParallelism, rows // _FEWEST_RANGE_ROWS)
+    shares = np.linspace(0, 1, min(most, useful) + 1)[1:-1]
+    return np.unique(np.quantile(quantiles, shares, weights=weights, method="inverted_cdf")).tolist()
 
 
 def running_totals(

@@ -9,7 +9,7 @@ from riskloom.functions.values import VISIT_TIME, month_start
 from riskloom.operators.cleaning import clean_records
 from riskloom.operators.evaluation import usable_scores
 from riskloom.schema import FIELDS, TRAINING_COLUMNS
-from riskloom.streaming.runner import BATCH_TIME, IS_FIRST_ARRIVAL, RunningStream, start
+from riskloom.streaming.runner import BATCH_TIME, IS_FIRST_ARRIVAL, LARGE_STATE, SMALL_STATE, RunningStream, start
 from riskloom.streaming.tables import KeyedTable
 
 _COUNTERS = {
@@ -60,7 +60,7 @@ def count_faults(records: DataFrame, output_dir: str, every: str | None = None)
         repeated = "row_count - coalesce(known_combinations, 0) - new_combinations AS repeated_rows"
         table.write(months.selectExpr("month_start", *_COUNTERS, repeated), batch_id)
 
-    return RunningStream(start(updates, write, output_dir, every, large_state=True), table)
+    return RunningStream(start(updates, write, output_dir, every, LARGE_STATE), table)
 
 
 def track_metrics(past_scores: DataFrame, output_dir: str, every: str | None = None) -> RunningStream:
@@ -69,4 +69,4 @@ def track_metrics(past_scores: DataFrame, output_dir: str, every: str | None = N
     dated = usable_scores(past_scores).selectExpr("*", f"{month_start('scored_at')} AS month_start")
     counts = aggregate(dated, table.keys, confusion_counts())
     metrics = counts.selectExpr("*", *rate_columns("precision", "recall", "f1"))
-    return RunningStream(start(metrics, table.write, output_dir, every), table)
+    return RunningStream(start(metrics, table.write, output_dir, every, SMALL_STATE), table)

@@ -1,6 +1,6 @@
 """Starting a stream, and telling first arrivals from repeats."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,17 @@ BATCH_TIME = "current_timestamp() AS batch_time"
 # Unlike dropDuplicates it merges copies before the shuffle, so a flood of them burdens no single task.
 IS_FIRST_ARRIVAL = "min(batch_time) = max(batch_time)"
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = {
-    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+# State that grows with the data lives on disk, and each batch stores only its changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A few thousand counters need few partitions, each of which writes files in every batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 class RunningStream(NamedTuple):
     """A started stream and the table that holds its results."""
@@ -40,20 +45,18 @@ def start(
     write_batch: Callable[[DataFrame, int], None],
     output_dir: str,
     every: str | None = None,
-    large_state: bool = False,
+    state_settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a stream that resumes from ``checkpoint`` in `output_dir`.
 
     It takes a batch `every` so often (such as ``"1 minute"``), or else works off what has arrived and
-    ends. With `large_state`, state is kept in RocksDB unless the session names a store of its own.
+    ends. The `state_settings` hold for this stream alone.
     """
-    spark = stream.sparkSession
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    on_disk = large_state and spark.conf.get(_STATE_PROVIDER, None) is None
-    with session_settings(spark, _STATE_ON_DISK if on_disk else {}):
+    with session_settings(stream.sparkSession, state_settings or {}):
         return writer.start()

@@ -11,7 +11,7 @@ from riskloom.model import RiskModel
 from riskloom.operators.forms import each_post_once, with_failed_field
 from riskloom.operators.scoring import with_probability
 from riskloom.schema import TABLE_SCHEMAS
-from riskloom.streaming.runner import BATCH_TIME, IS_FIRST_ARRIVAL, RunningStream, start
+from riskloom.streaming.runner import BATCH_TIME, IS_FIRST_ARRIVAL, LARGE_STATE, SMALL_STATE, RunningStream, start
 from riskloom.streaming.tables import AppendedTable, KeyedTable
 
 _RISK = "risk_label string, positive_probability double"
@@ -63,7 +63,7 @@ def score_arriving_posts(
             scores.write(valid, batch_id)
             quarantine.write(refused, batch_id)
 
-    return RunningStream(start(deliveries, write, output_dir, every, large_state=True), scores)
+    return RunningStream(start(deliveries, write, output_dir, every, LARGE_STATE), scores)
 
 
 def score_arriving_uploads(
@@ -91,7 +91,7 @@ def track_patient_risk(
         "patient_id", "latest.record_id", "record_count", *risk_columns("latest.probability", note=False)
     )
     table = patient_table(output_dir)
-    return RunningStream(start(patients, table.write, output_dir, every, large_state=True), table)
+    return RunningStream(start(patients, table.write, output_dir, every, LARGE_STATE), table)
 
 
 def count_daily_tiers(records: DataFrame, model: RiskModel, output_dir: str, every: str | None = None) -> RunningStream:
@@ -101,4 +101,4 @@ def count_daily_tiers(records: DataFrame, model: RiskModel, output_dir: str, eve
         f"date({VISIT_TIME}) AS visit_day", f"{risk_tier('probability')} AS risk_label", "probability"
     )
     counts = aggregate(tiers, table.keys, {"row_count": "count(*)", "mean_probability": "avg(probability)"})
-    return RunningStream(start(counts, table.write, output_dir, every), table)
+    return RunningStream(start(counts, table.write, output_dir, every, SMALL_STATE), table)
