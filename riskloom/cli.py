@@ -9,14 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from riskloom.errors import InputError, ModelError
-from riskloom.jobs.scoring import score_table
+from riskloom.jobs.scoring import chosen_model, score_table
 from riskloom.jobs.training import TrainingConfig, train_best, train_int8
 from riskloom.jobs.uploads import score_uploads
+from riskloom.model import RiskModel
 from riskloom.operators.neighbors import neighbor_information
 from riskloom.operators.selection import FEATURE_K, binned_information
 from riskloom.plans.catalog import named_queries
 from riskloom.schema import FIELDS
-from riskloom.sources.model_store import BEST_MODEL, load_model
 from riskloom.sources.sinks import write_table
 from riskloom.sources.tables import read_stream
 from riskloom.streaming import monitoring, scoring
@@ -73,25 +73,26 @@ def _parser() -> argparse.ArgumentParser:
         trainer.add_argument("--feature-k", type=int, default=FEATURE_K, help="how many features to keep at most")
         trainer.add_argument("--selection", choices=SCORERS, default="binned", help="how features are scored")
         trainer.add_argument("--strict", action="store_true", help="stop if a row has no valid label")
+        trainer.add_argument("--missing-category", help="learn missing text as this category instead of filling it")
         trainer.add_argument("--extra-field", action="append", default=[], help="a further column to learn from")
 
     scorer = command("score", _score, records, store, output)
-    scorer.add_argument("--model", help="the saved model; by default the best one, or the artifact's own")
-    scorer.add_argument("--artifact", help="an int8 artifact as JSON, or a table of artifacts")
-    scorer.add_argument("--artifact-name", help="the artifact to take from a table of them")
     scorer.add_argument("--keep-columns", action="store_true", help="keep the input columns beside the result")
     scorer.add_argument("--chinese", action="store_true", help="write headers, tiers and notes in Chinese")
 
     uploader = command("score-uploads", _score_uploads, ("--input", "a Parquet table of uploads"), store, output)
-    uploader.add_argument("--model", default=BEST_MODEL, help="the saved model")
     uploader.add_argument("--workbooks", action="store_true", help="read .xlsx and .xlsm uploads as well")
 
     streamer = command("stream", _stream, ("--input", "the folder in which Parquet files arrive"), output)
     streamer.add_argument("name", choices=[*SCORING_STREAMS, *MONITORING_STREAMS])
     streamer.add_argument("--store", help="the model store, for a stream that scores")
-    streamer.add_argument("--model", default=BEST_MODEL, help="the saved model")
     streamer.add_argument("--every", help='keep running and take a batch this often, such as "1 minute"')
 
+    for applier in (scorer, uploader, streamer):
+        applier.add_argument("--model", help="the saved model; by default the best one, or the artifact's own")
+        applier.add_argument("--artifact", help="an int8 artifact as JSON, or a table of artifacts")
+        applier.add_argument("--artifact-name", help="the artifact to take from a table of them")
+
     query = command("query", _query, ("--data-dir", "the folder that holds the tables"), output)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     return parser
@@ -101,11 +102,16 @@ def _config(options: argparse.Namespace) -> TrainingConfig:
     return TrainingConfig(
         fields=(*FIELDS, *options.extra_field),
         strict=options.strict,
+        missing_category=options.missing_category,
         feature_k=options.feature_k,
         scorer=SCORERS[options.selection],
     )
 
 
+def _model(spark: SparkSession, options: argparse.Namespace) -> RiskModel:
+    return chosen_model(spark, options.store, options.model, options.artifact, options.artifact_name)
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Tune three model families, and save and report the best model."""
     return train_best(spark, options.input, options.model_dir, options.report_dir, _config(options)).metrics
@@ -134,7 +140,7 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _score_uploads(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Check uploaded files and score the rows of the accepted ones."""
-    model = load_model(spark, options.store, options.model)
+    model = _model(spark, options)
     score_uploads(spark.read.parquet(options.input), model, options.output, options.workbooks)
     return {"output": options.output}
 
@@ -144,7 +150,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> dict:
     if options.name in MONITORING_STREAMS:
         (table, begin), models = MONITORING_STREAMS[options.name], []
     elif options.store:
-        (table, begin), models = SCORING_STREAMS[options.name], [load_model(spark, options.store, options.model)]
+        (table, begin), models = SCORING_STREAMS[options.name], [_model(spark, options)]
     else:
         raise ModelError(f"The stream {options.name} needs a --store")
     running = begin(read_stream(spark, options.input, table), *models, options.output, options.every)

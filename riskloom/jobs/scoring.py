@@ -45,6 +45,19 @@ def score_records(records: DataFrame, model: RiskModel, keep_columns: bool = Fal
     return numbered.select("sample_id", "record_id", "probability")
 
 
+def chosen_model(
+    spark: SparkSession,
+    store: str,
+    model_name: str | None = None,
+    artifact_path: str | None = None,
+    artifact_name: str | None = None,
+) -> RiskModel:
+    """A store's named or best model or, given an `artifact_path`, one with int8 weights (see `load_int8_model`)."""
+    if artifact_path:
+        return load_int8_model(spark, store, artifact_path, artifact_name, model_name)
+    return load_model(spark, store, model_name or BEST_MODEL)
+
+
 def score_table(
     spark: SparkSession,
     input_path: str,
@@ -59,17 +72,15 @@ def score_table(
 ) -> ScoringRun:
     """Score a table, a UTF-8 CSV file or a workbook with a saved model, and write ``scores`` as CSV.
 
-    Given an `artifact_path` (see `load_int8_model`), its int8 weights replace the model's own, and
-    the result also has the ``predicted_label``. Nothing is written unless input and model are sound.
+    With int8 weights the result also has the ``predicted_label``. Nothing is written unless the input and
+    the `chosen_model` are sound.
     """
-    if artifact_path:
-        model = load_int8_model(spark, store, artifact_path, artifact_name, model_name)
-        verdict = [f"{predicted_label('probability')} AS predicted_label", *risk_columns()]
-    else:
-        model, verdict = load_model(spark, store, model_name or BEST_MODEL), risk_columns()
+    model = chosen_model(spark, store, model_name, artifact_path, artifact_name)
     records = read_records(spark, input_path, fields=[feature.field for feature in model.features])
     scored = score_records(records, model, keep_columns)
-    result = scored.selectExpr(*(quoted(name) for name in scored.columns if name != "probability"), *verdict)
+    kept = [quoted(name) for name in scored.columns if name != "probability"]
+    label = [f"{predicted_label('probability')} AS predicted_label"] if artifact_path else []
+    result = scored.selectExpr(*kept, *label, *risk_columns())
 
     written = Observation()
     result = (in_chinese(result) if chinese else result).observe(written, F.expr("count(*) AS row_count"))

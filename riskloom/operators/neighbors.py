@@ -91,15 +91,18 @@ def _rows_within_reach(cells: DataFrame, values: DataFrame, edges: list[float])
         for side in (-1, 1)
         for rim in (-1, 1)
     )
-    line = cells.selectExpr("*", probes, "0L AS rows", "0L AS positives").unionByName(values, True)
-    counted = running_totals(checkpoint(line), _FEATURE, "number", ["rows", "positives"], edges)
+    weightless = cells.selectExpr("*", probes, "0L AS rows", "0L AS positives")
+    line = checkpoint(weightless.unionByName(values, allowMissingColumns=True))
+    counted = running_totals(line, _FEATURE, "number", ["rows", "positives"], edges)
     alike = "IF(label = 1, positives_before, rows_before - positives_before)"
-    measures = {
-        "inside": "sum(IF(rim < 0, side * rows_before, 0))",
-        "inside_alike": f"sum(IF(rim < 0, side * {alike}, 0))",
-        "on_rim": "sum(rim * side * rows_before)",
-        "on_rim_alike": f"sum(rim * side * {alike})",
+    readings = {
+        "inside": "IF(rim < 0, side * rows_before, 0)",
+        "inside_alike": f"IF(rim < 0, side * {alike}, 0)",
+        "on_rim": "rim * side * rows_before",
+        "on_rim_alike": f"rim * side * {alike}",
     }
+    # No probe fits between two values that differ in their last bit only, so there a count may come out reversed.
+    measures = {name: f"greatest(sum({reading}), 0)" for name, reading in readings.items()}
     return aggregate(counted.where("reach IS NOT NULL"), [*_FEATURE, "label", "own", "origin"], measures)
 
 

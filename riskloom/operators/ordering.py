@@ -40,7 +40,11 @@ def with_bins(frame: DataFrame, bins: Mapping[str, tuple[str, Sequence[float]]])
 
 
 def range_edges(frame: DataFrame, column: str) -> list[float]:
-    """Values that cut a numeric column into ranges of similar size. They steer work, never results."""
+    """Values that cut a numeric column into ranges of similar size. They steer work, never results.
+
+    So that no task merges thousands of sketches, each part of the scan gives its own quantiles,
+    and those are merged by weight.
+    """
     spark = frame.sparkSession
     most = min(RANGES_PER_TASK * parallelism(spark), MAX_RANGES)
     sketch = f"percentile_approx(value, {number_array((np.arange(most) + 0.5) / most)}, {4 * most})"

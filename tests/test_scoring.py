@@ -10,6 +10,7 @@ from riskloom.errors import InputError, ModelError
 from riskloom.jobs.scoring import score_table
 from riskloom.model import BOOSTING
 from riskloom.operators.cleaning import clean_columns
+from riskloom.operators.display import in_chinese
 from riskloom.operators.explanation import shapley_contributions
 from riskloom.operators.scoring import with_probabilities, with_probability
 from riskloom.plans import forms, scoring
@@ -54,6 +55,11 @@ def test_a_csv_file_is_scored_in_its_own_order_and_a_rerun_replaces_the_output(s
     assert shown == [("", "风险较低"), ("a\nb", "风险偏高"), ("c", "风险较低")]
 
 
+def test_misclassified_records_can_be_shown_in_chinese(spark, data_with):
+    errors = scoring.misclassified_records(spark, data_with(screenings=[record(1, diabetes="1"), record(2)]))
+    assert_same_rows(in_chinese(errors).select("年龄", "实际标签", "预测标签"), [(30.0, "阳性", "阴性")])
+
+
 def test_rows_keep_their_order_across_files_and_pieces_of_files(spark, tmp_path):
     for name, ages in (("a.csv", range(1, 101)), ("b.csv", range(101, 2_001))):
         (tmp_path / name).write_text("\n".join(["age,gender", *(f"{age},Male" for age in ages)]))
