@@ -5,11 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from riskloom.frames import aggregate, aggregate_rows, small_table
-from riskloom.functions.metrics import CONFUSION_CELLS, rate_columns
 from riskloom.functions.risk import predicted_label, risk_tier
 from riskloom.functions.sql import literal, unfold
 from riskloom.model import RiskModel
-from riskloom.operators.evaluation import all_metrics
+from riskloom.operators.evaluation import metrics_of_each
 from riskloom.operators.scoring import spread_for, with_probabilities
 from riskloom.workspace import checkpoint
 
@@ -28,10 +27,7 @@ def validate_models(labelled: DataFrame, models: Mapping[str, RiskModel]) -> Dat
     scored = _scored(labelled, models, columns).select("label", *columns.values())
     per_model = unfold({"model_name": literal(name), "probability": column} for name, column in columns.items())
     rows = checkpoint(scored).selectExpr("label", per_model).selectExpr("*", "rint(probability * 1e9D) AS rounded")
-    names = small_table(labelled.sparkSession, ([name] for name in models), "model_name string")
-    metrics = names.join(all_metrics(rows, ["model_name"], ranked_by="rounded"), "model_name", "left")
-    counts = metrics.select("model_name", *CONFUSION_CELLS, "roc_auc").fillna(0, list(CONFUSION_CELLS))
-    return counts.selectExpr("model_name", *CONFUSION_CELLS, *rate_columns(), "roc_auc")
+    return metrics_of_each(rows, "model_name", list(models), ranked_by="rounded")
 
 
 def tier_migration(records: DataFrame, models: Mapping[str, RiskModel], current: str) -> DataFrame:

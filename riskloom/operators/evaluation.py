@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.frames import aggregate, broadcast_if_small
+from riskloom.frames import aggregate, broadcast_if_small, small_table
 from riskloom.functions.metrics import CONFUSION_CELLS, confusion_counts, rate_columns
 from riskloom.functions.risk import is_probability
 from riskloom.functions.sql import literal
@@ -40,6 +40,13 @@ def all_metrics(scored: DataFrame, groups: Sequence[str], ranked_by: str = "prob
     return _with_auc(_count_wins(within_ranges, groups, "_range"))
 
 
+def metrics_of_each(scored: DataFrame, column: str, names: Sequence[str], ranked_by: str = "probability") -> DataFrame:
+    """Confusion counts, rates and ``roc_auc`` for each of the `names` in a column, also for one without rows."""
+    wanted = small_table(scored.sparkSession, ([name] for name in names), f"{column} string")
+    metrics = wanted.join(all_metrics(scored, [column], ranked_by), column, "left").fillna(0, list(CONFUSION_CELLS))
+    return metrics.selectExpr(column, *CONFUSION_CELLS, *rate_columns(), "roc_auc")
+
+
 def estimated_auc(scored: DataFrame, groups: Sequence[str], tolerance: float = AUC_TOLERANCE) -> DataFrame:
     """``positives``, ``negatives`` and a ``roc_auc`` within `tolerance`, from one scan into log-odds bins.
 
