@@ -7,13 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from riskloom.errors import InputError
 from riskloom.functions.sql import quoted
 from riskloom.workspace import parallelism, session_settings
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32 * 2**20
 
 _MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -67,9 +67,42 @@ def in_long_tasks(frame: DataFrame) -> DataFrame:
     return frame.coalesce(parallelism(frame.sparkSession))
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether a frame that is cheap to read takes at most `BROADCAST_BYTES`, its texts and lists included."""
+    widths = [f"{8 + 8 * len(stored.columns)}L"]
+    for field in stored.schema:
+        if not isinstance(field.dataType, NumericType | BooleanType):
+            widths.append(f"coalesce(octet_length(string({quoted(field.name)})), 0)")
+    return (stored.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Hint a broadcast for a stored, narrow frame if it is short enough; else leave it to be shuffled."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    """Hint a broadcast for a stored frame if it `is_small`; else leave it to be shuffled."""
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], scatter: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join rows to the one entry that a stored `table` has for their keys, however many rows share a key.
+
+    A small table is broadcast. Otherwise the rows are salted by their `scatter` columns, and each entry is
+    copied to just the salts that ask for it, so that no task gets more than its share of a frequent key.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    salt = unused_name(rows, "salt")
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*map(quoted, scatter)), parallelism(rows.sparkSession)))
+    entries = salted.select(*keys, salt).distinct().join(table, list(keys))
+    return salted.join(entries, [*keys, salt], how).drop(salt)
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the frame's own."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

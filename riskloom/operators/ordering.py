@@ -39,14 +39,14 @@ def with_bins(frame: DataFrame, bins: Mapping[str, tuple[str, Sequence[float]]])
     return with_columns(frame, {name: f"CAST({name} AS int)" if name in cut else "0" for name in bins})
 
 
-def range_edges(frame: DataFrame, column: str) -> list[float]:
+def range_edges(frame: DataFrame, column: str, ranges: int | None = None) -> list[float]:
     """Values that cut a numeric column into ranges of similar size. They steer work, never results.
 
-    So that no task merges thousands of sketches, each part of the scan gives its own quantiles,
-    and those are merged by weight.
+    Unless a number of `ranges` is asked for, it suits narrow rows. So that no task merges thousands of
+    sketches, each part of the scan gives its own quantiles, and those are merged by weight.
     """
     spark = frame.sparkSession
-    most = min(RANGES_PER_TASK * parallelism(spark), MAX_RANGES)
+    most = min(ranges or RANGES_PER_TASK * parallelism(spark), MAX_RANGES)
     sketch = f"percentile_approx(value, {number_array((np.arange(most) + 0.5) / most)}, {4 * most})"
     values = in_long_tasks(frame.selectExpr(f"double({column}) AS value"))
     values = values.selectExpr("value", f"spark_partition_id() div {_MERGED_SKETCHES} AS part")
@@ -55,7 +55,7 @@ def range_edges(frame: DataFrame, column: str) -> list[float]:
         return []
     quantiles, weights = np.ravel([part.quantiles for part in parts]), np.repeat([part.rows for part in parts], most)
     rows = sum(part.rows for part in parts)
-    useful = max(RANGES_PER_TASK * spark.sparkContext.defaultParallelism, rows // _FEWEST_RANGE_ROWS)
+    useful = ranges or max(RANGES_PER_TASK * spark.sparkContext.defaultParallelism, rows // _FEWEST_RANGE_ROWS)
     shares = np.linspace(0, 1, min(most, useful) + 1)[1:-1]
     return np.unique(np.quantile(quantiles, shares, weights=weights, method="inverted_cdf")).tolist()
 

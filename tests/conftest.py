@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from riskloom.workspace import session_settings
 from tests.samples import AWKWARD_ROWS, FIXED_TABLES, GROWING_TABLES
 
 
@@ -71,3 +72,11 @@ def data_with(small_dir, tmp_path_factory):
         return str(folder)
 
     return make
+
+
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Makes every size-checked join take the way that it takes for large tables."""
+    monkeypatch.setattr("riskloom.frames.BROADCAST_BYTES", -1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
