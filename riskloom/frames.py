@@ -14,6 +14,7 @@ from riskloom.functions.sql import quoted
 from riskloom.workspace import parallelism, session_settings
 
 BROADCAST_BYTES = 32 * 2**20
+LONG_TASK_BYTES = 2**30
 
 _MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -63,8 +64,12 @@ def spread(frame: DataFrame) -> DataFrame:
 
 
 def in_long_tasks(frame: DataFrame) -> DataFrame:
-    """Scan in one wave of tasks, for a sketch or histogram whose size per task doesn't shrink with the task."""
-    return frame.coalesce(parallelism(frame.sparkSession))
+    """Scan in few tasks, for a sketch or histogram whose size per task doesn't shrink with the task.
+
+    By Spark's estimate each reads `LONG_TASK_BYTES` at most, so a lost or slow one repeats little.
+    """
+    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return frame.coalesce(min(max(parallelism(frame.sparkSession), size // LONG_TASK_BYTES + 1), 2**31 - 1))
 
 
 def is_small(stored: DataFrame) -> bool:

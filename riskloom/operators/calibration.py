@@ -1,5 +1,6 @@
 """Whether probabilities mean what they say, and two ways to mend them. Each ``scorer`` is treated apart."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -10,7 +11,7 @@ from riskloom.frames import aggregate, broadcast_if_small, in_long_tasks, with_c
 from riskloom.functions.numeric import sigmoid
 from riskloom.functions.sql import literal, quoted
 from riskloom.learning.newton import log_loss_terms, minimize
-from riskloom.operators.ordering import range_edges, with_bins
+from riskloom.operators.ordering import RANGES_PER_TASK, range_edges, with_bins
 from riskloom.workspace import checkpoint
 
 BANDS = 10
@@ -18,6 +19,7 @@ CLIP = (0.000001, 0.999999)
 
 _SLICES_PER_LOG_ODD = 2048
 _MERGED_RANGES = 64
+_RANGE_POINTS = 500_000
 _POOL_SCHEMA = "scorer string, probability double, first_range int, last_range int, rows bigint, positives bigint"
 
 
@@ -59,9 +61,11 @@ def isotonic_map(scored: DataFrame) -> DataFrame:
     """Per scorer and distinct probability, the least-squares non-decreasing estimate of the label.
 
     Adjacent violators may be pooled in any order, so each range of probabilities is pooled on its
-    own, and only the few pools that remain are merged with those of neighbouring ranges.
+    own, and only the few pools that remain are merged with those of neighbouring ranges. There are
+    more ranges as there are more rows, so what a task holds doesn't grow.
     """
-    edges = range_edges(scored, "probability")
+    fewest = RANGES_PER_TASK * scored.sparkSession.sparkContext.defaultParallelism
+    edges = range_edges(scored, "probability", max(fewest, math.ceil(scored.count() / _RANGE_POINTS)))
     counts = aggregate(scored, ["scorer", "probability"], {"rows": "count(*)", "positives": "sum(label)"})
     points = with_bins(counts, {"range_no": ("probability", edges)})
     pools, ranges_per_task = with_columns(points, {"first_range": "range_no", "last_range": "range_no"}), 1
@@ -101,11 +105,14 @@ def _fit_sigmoid(slices: pd.DataFrame) -> pd.DataFrame:
 
 
 def _pool_violators(pools: pd.DataFrame) -> pd.DataFrame:
-    columns = ["probability", "first_range", "last_range", "rows", "positives"]
-    rising = []
-    for start, first, last, rows, positives in pools.sort_values("probability")[columns].itertuples(index=False):
-        while rising and rising[-1][4] * rows >= positives * rising[-1][3]:
-            start, first, _, earlier_rows, earlier_positives = rising.pop()
-            rows, positives = rows + earlier_rows, positives + earlier_positives
-        rising.append((start, first, last, rows, positives))
-    return pd.DataFrame(rising, columns=columns).assign(scorer=pools["scorer"].iloc[0])
+    """Pool every run of rates that don't rise, all runs at once, until all rates rise."""
+    pools = pools.sort_values("probability")
+    rows, positives = (np.r_[0, pools[name].cumsum()] for name in ("rows", "positives"))
+    borders = np.arange(len(pools) + 1)
+    while not (rises := np.diff(np.diff(positives[borders]) / np.diff(rows[borders])) > 0).all():
+        borders = borders[np.r_[True, rises, True]]
+    return pools.iloc[borders[:-1]][["scorer", "probability", "first_range"]].assign(
+        last_range=pools["last_range"].to_numpy()[borders[1:] - 1],
+        rows=np.diff(rows[borders]),
+        positives=np.diff(positives[borders]),
+    )

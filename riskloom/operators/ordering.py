@@ -47,7 +47,7 @@ def range_edges(frame: DataFrame, column: str, ranges: int | None = None) -> lis
     """
     spark = frame.sparkSession
     most = min(ranges or RANGES_PER_TASK * parallelism(spark), MAX_RANGES)
-    sketch = f"percentile_approx(value, {number_array((np.arange(most) + 0.5) / most)}, {4 * most})"
+    sketch = f"percentile_approx(value, {number_array((np.arange(most) + 1) / most)}, {4 * most})"
     values = in_long_tasks(frame.selectExpr(f"double({column}) AS value"))
     values = values.selectExpr("value", f"spark_partition_id() div {_MERGED_SKETCHES} AS part")
     parts = aggregate(values, ["part"], {"rows": "count(value)", "quantiles": sketch}).where("rows > 0").collect()
@@ -56,7 +56,8 @@ def range_edges(frame: DataFrame, column: str, ranges: int | None = None) -> lis
     quantiles, weights = np.ravel([part.quantiles for part in parts]), np.repeat([part.rows for part in parts], most)
     rows = sum(part.rows for part in parts)
     useful = ranges or max(RANGES_PER_TASK * spark.sparkContext.defaultParallelism, rows // _FEWEST_RANGE_ROWS)
-    shares = np.linspace(0, 1, min(most, useful) + 1)[1:-1]
+    # Half a step lower, or rounding would pick one quantile twice and double a range.
+    shares = np.linspace(0, 1, min(most, useful) + 1)[1:-1] - 0.5 / most
     return np.unique(np.quantile(quantiles, shares, weights=weights, method="inverted_cdf")).tolist()
 
 

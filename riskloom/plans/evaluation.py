@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.frames import lookup_join
 from riskloom.operators import calibration, error_analysis, evaluation, thresholds
 from riskloom.plans.inputs import confirmed_scores
 from riskloom.sources.sinks import write_metrics
@@ -34,7 +35,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def clinic_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's precision, recall, F1 and ROC AUC clinic by clinic."""
     clinics = read_table(spark, data_dir, "screenings").select("record_id", "clinic_id")
-    located = confirmed_scores(spark, data_dir).join(clinics, "record_id", "left")
+    located = lookup_join(confirmed_scores(spark, data_dir), clinics, ["record_id"], ["score_id"])
     groups = ["scorer", "clinic_id"]
     return evaluation.all_metrics(checkpoint(located.select(*groups, "label", "probability")), groups).selectExpr(
         *groups, "positives + negatives AS row_count", "positives", "precision", "recall", "f1", "roc_auc"

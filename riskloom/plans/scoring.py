@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.frames import lookup_join
 from riskloom.frames import aggregate
 from riskloom.functions.risk import class_name, is_probability, predicted_label, risk_columns, risk_tier
 from riskloom.functions.values import VISIT_TIME, month_start
@@ -43,7 +44,7 @@ def risk_tier_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """New records and patients per district, month and risk tier under the best model."""
     scored = with_probability(read_table(spark, data_dir, "intake_records"), load_model(spark, data_dir))
-    located = scored.join(read_table(spark, data_dir, "clinics"), "clinic_id", "left").selectExpr(
+    located = lookup_join(scored, read_table(spark, data_dir, "clinics"), ["clinic_id"], ["record_id"]).selectExpr(
         "district",
         f"{month_start(VISIT_TIME)} AS month_start",
         f"{risk_tier('probability')} AS risk_label",

@@ -11,13 +11,17 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``; only a single-machine session may leave it unset.
+
+    Such a session gets a new temporary folder, which is removed when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="riskloom-")
+        _remove_at_exit(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -42,8 +46,7 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
     frame.write.parquet(folder)
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
+    _remove_at_exit(spark, folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -88,6 +91,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = _locate(spark, own_folder)
+    file_system.deleteOnExit(path)
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -93,6 +93,20 @@ def test_isotonic_pools_merge_over_several_levels(spark, hard_scores, monkeypatc
     assert_same_rows(calibration.isotonic_map(spark.createDataFrame(scores)), _isotonic_rows(scores))
 
 
+def test_isotonic_groups_stay_bounded_as_rows_grow(spark, monkeypatch):
+    pool_violators = calibration._pool_violators
+
+    def bounded(pools: pd.DataFrame) -> pd.DataFrame:
+        if len(pools) > 1_000:
+            raise MemoryError(len(pools))
+        return pool_violators(pools)
+
+    monkeypatch.setattr(calibration, "_RANGE_POINTS", 500)
+    monkeypatch.setattr(calibration, "_pool_violators", bounded)
+    scores = spark.range(50_000).selectExpr("'a' AS scorer", "id / 5e4 AS probability", "int(id % 2 = 0) AS label")
+    assert_same_rows(calibration.isotonic_map(scores).groupBy("calibrated_probability").count(), [(0.5, 50_000)])
+
+
 def test_isotonic_calibration_on_the_given_scores(spark, awkward_dir, empty_dir):
     validation = confirmed_scores(spark, awkward_dir).where("split_name = 'validation'").toPandas()
     assert_same_rows(queries.isotonic_calibration(spark, awkward_dir), _isotonic_rows(validation))

@@ -5,12 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from riskloom.frames import in_long_tasks, is_small, lookup_join
 from riskloom.operators.error_analysis import misclassified
 from riskloom.operators.scoring import with_probability
 from riskloom.plans.catalog import named_queries
 from riskloom.plans.inputs import labelled_screenings
 from riskloom.sources.model_store import load_model
 from riskloom.workspace import checkpoint, scratch_table, session_settings, shared_folder
+from tests.compare import assert_same_rows
 
 QUERIES = named_queries()
 LONGEST_COMPILED_METHOD = 8_000
@@ -60,6 +62,26 @@ def test_the_rows_of_a_hot_twin_group_are_scattered(spark, small_dir, explain):
     assert shuffles and all("salt" in shuffle for shuffle in shuffles)
 
 
+def test_a_frequent_key_is_salted_if_its_table_is_too_large_to_broadcast(spark, nothing_is_small):
+    rows = spark.range(9_000).selectExpr("id AS salt", "IF(id % 3 = 0, id, -1) AS key")
+    table = spark.range(-1, 300).selectExpr("id AS key", "2 * id AS entry")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_join(rows, table, ["key"], ["salt"])
+        assert_same_rows(joined, rows.join(table, "key", "left"))
+        tasks = joined.selectExpr("entry", "spark_partition_id() AS task").toPandas().task
+    assert tasks.value_counts().max() < 4_000
+
+
+def test_a_broadcast_is_limited_by_bytes_and_not_by_rows(spark):
+    assert is_small(spark.range(100_000))
+    assert not is_small(spark.range(40).selectExpr("repeat(string(id % 10), 1000000)"))
+
+
+def test_long_tasks_are_bounded_in_bytes(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.frames.LONG_TASK_BYTES", 8_000)
+    assert in_long_tasks(spark.range(0, 200_000, 1, 500)).rdd.getNumPartitions() == 201
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert checkpoint(spark.range(3)).count() == 3
     stored = [spark.sparkContext.getCheckpointDir(), *scratch_table(spark.range(3)).inputFiles()]
