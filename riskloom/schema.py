@@ -28,10 +28,32 @@ LABELS = {"1": 1, "Positive": 1, "0": 0, "Negative": 0}
 # Names of class 0 and class 1.
 CLASS_NAMES = ("negative", "positive")
 
+BYTE_ORDER_MARK = "\ufeff"
+
 # Cell texts that mean "no value" in a file.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 
+class Target(NamedTuple):
+    """The column to predict, and any texts that mean 1 and 0 there besides the usual `LABELS`."""
+
+    column: str = TARGET
+    positive_label: str | None = None
+    negative_label: str | None = None
+
+    @property
+    def labels(self) -> dict[str, int]:
+        """Every known text with its class."""
+        own = {self.negative_label: 0, self.positive_label: 1}
+        return LABELS | {text: label for text, label in own.items() if text is not None}
+
+
+DIABETES = Target()
+
+# The columns that say whose visit a record is and when it was. Nothing is learned from them.
+VISIT_COLUMNS = ("record_id", "patient_id", "clinic_id", "screened_at", "received_at")
+
+
 class Scale(NamedTuple):
     """The values a numeric box of the entry form accepts."""
 
@@ -102,6 +124,7 @@ TABLE_SCHEMAS = {
         "model_name string, slot int, field_name string, category string, "
         "fill_value double, center double, spread double, weight double"
     ),
+    "model_columns": "model_name string, fields array<string>, target string",
     "model_trees": (
         "model_name string, tree_no int, node_no int, slot int, threshold double, "
         "left_node int, right_node int, leaf_value double"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.cells import PLACES
 from riskloom.functions.sql import literal
 from riskloom.functions.values import cell_text, trimmed
+from riskloom.schema import BYTE_ORDER_MARK
 from riskloom.workspace import session_settings
 
 BLOCK_LINES = 1_000
@@ -19,8 +20,6 @@ BLOCK_LINES = 1_000
 # Spark takes GB18030, and decodes bad bytes without failing, only under these settings.
 LENIENT_DECODING = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
 
-_BYTE_ORDER_MARK = literal(chr(0xFEFF))
-
 # Every repetition is possessive, so matching takes linear time and no stack, however long the text.
 _LINE = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++'
 _BLOCK = rf"(?:{_LINE}(?:\r?\n)*+){{1,{BLOCK_LINES}}}+"
@@ -54,18 +53,18 @@ def csv_rows(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     Every file gives a row 0 for its header, even if it has none. Cells are unquoted, trimmed and null
     if missing. A row is broken if it is absent, badly quoted or longer than the header.
     """
-    body = f"IF(startswith(text, {_BYTE_ORDER_MARK}), substring(text, 2), text)"
+    body = f"IF(startswith(text, {literal(BYTE_ORDER_MARK)}), substring(text, 2), text)"
     bodies = files.selectExpr(*keys, f"{body} AS body", f"regexp_extract(body, r'{_LINE}', 0) AS first_line")
     per_file = (*keys, "header", "places", "width")
     blocks = (
-        bodies.selectExpr("*", f"{_split_cells('first_line')} AS header")
+        bodies.selectExpr("*", f"{split_cells('first_line')} AS header")
         .selectExpr("*", f"{PLACES} AS places", "array_size(header) AS width")
         .selectExpr(*per_file, f"posexplode_outer(regexp_extract_all(body, r'{_BLOCK}', 0)) AS (block_no, block)")
     )
     lines = blocks.repartition(*keys, "block_no").selectExpr(
         *per_file, "block_no", f"posexplode_outer(regexp_extract_all(block, r'{_LINE}', 0)) AS (line_no, line)"
     )
-    tidied = f"transform({_split_cells('line')}, cell -> {trimmed('cell')})"
+    tidied = f"transform({split_cells('line')}, cell -> {trimmed('cell')})"
     cells = f"IF(line RLIKE r'{_PLAIN_LINE}', split(line, ',', -1), {tidied})"
     return lines.selectExpr(
         *keys,
@@ -77,7 +76,7 @@ def csv_rows(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _split_cells(line: str) -> str:
+def split_cells(line: str) -> str:
     """SQL for a line's unquoted cells; null if a quote is misplaced or unclosed."""
     unquoted = """IF(startswith(raw, '"'), replace(substring(raw, 2, length(raw) - 2), '""', '"'), raw)"""
     return f"""CASE
