@@ -1,15 +1,16 @@
 """Scoring uploaded files, and keeping their results where they can be fetched again."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.frames import broadcast_if_small, cached
 from riskloom.functions.risk import TIER_FLOORS, risk_columns, risk_tier
 from riskloom.functions.sql import literal
 from riskloom.model import RiskModel
+from riskloom.operators.display import result_files
 from riskloom.operators.scoring import with_probability
 from riskloom.operators.uploads import ACCEPTED, admission, newest_per_clinic, upload_rows
 from riskloom.schema import FIELDS
@@ -27,6 +28,7 @@ _RESULT_SCHEMA = (
     "upload_id bigint, sample_id bigint, risk_label string, positive_probability double, "
     "risk_note string, shelf bigint"
 )
+_FILE_SCHEMA = "upload_id bigint, row_count bigint, file_bytes binary, shelf bigint"
 _DOWNLOAD_SCHEMA = (
     "upload_id bigint, received_at timestamp_ntz, sample_id bigint, risk_label string, "
     "positive_probability double, clinic_id bigint"
@@ -53,29 +55,41 @@ def checked_uploads(
 
 
 def score_uploads(uploads: DataFrame, model: RiskModel, output_dir: str, workbooks: bool = False) -> DataFrame:
-    """Write the accepted uploads' scores as CSV to ``results``, and this run's ``refused_uploads`` with reasons.
+    """Write the accepted uploads' scores as CSV to ``results``, and the others' reasons to ``refused_uploads``.
 
-    Results that an earlier run stored for these uploads are replaced, and those of other uploads stay.
-    Returns all stored results.
+    Whatever an earlier run stored about these uploads is replaced, whether they were accepted or refused then
+    and now, and what it stored about others stays. Returns all stored results.
     """
-    spark = uploads.sparkSession
+    spark, refusals = uploads.sparkSession, f"{output_dir}/refused_uploads"
     with checked_uploads(uploads, model, workbooks) as (outcomes, scores):
         refused = outcomes.where(f"NOT {ACCEPTED}").select("upload_id", "status", "missing_columns", "row_count")
+        if exists(spark, refusals):
+            earlier = spark.read.schema(refused.schema).parquet(refusals).join(outcomes, "upload_id", "left_anti")
+            refused = checkpoint(refused.unionByName(earlier))
         write_table(refused, output_dir, "refused_uploads")
-        shelved = scores.selectExpr("*", f"{_SHELF} AS shelf")
-        if exists(spark, f"{output_dir}/results"):
-            shelves = outcomes.where(ACCEPTED).selectExpr(f"{_SHELF} AS shelf").distinct()
-            neighbours = _stored_results(spark, output_dir).join(broadcast_if_small(shelves), "shelf", "left_semi")
-            shelved = shelved.unionByName(checkpoint(neighbours.join(outcomes, "upload_id", "left_anti")))
-        ordered = shelved.hint("rebalance", "shelf").sortWithinPartitions("shelf", "upload_id", "sample_id")
-        _replace_partitions(csv_writer(ordered), "shelf", f"{output_dir}/results")
-    return _stored_results(spark, output_dir).drop("shelf")
+        return _shelve(scores, outcomes, f"{output_dir}/results", csv_reader(spark, _RESULT_SCHEMA), csv_writer)
 
 
 def upload_results(spark: SparkSession, output_dir: str, upload_id: int) -> DataFrame:
     """One upload's stored scores. Only its own shelf is read."""
-    wanted = f"shelf = {literal(upload_id)} div {UPLOADS_PER_SHELF} AND upload_id = {literal(upload_id)}"
-    return _stored_results(spark, output_dir).where(wanted).drop("shelf")
+    return _from_shelf(csv_reader(spark, _RESULT_SCHEMA).load(f"{output_dir}/results"), upload_id)
+
+
+def export_results(uploads: DataFrame, model: RiskModel, output_dir: str, workbooks: bool = False) -> DataFrame:
+    """Keep each accepted upload's scores in ``result_files`` as the ``file_bytes`` of one Chinese CSV file.
+
+    An upload's earlier file is replaced or, if the upload is refused now, withdrawn. Returns all stored files.
+    """
+    reader = uploads.sparkSession.read.format("parquet").schema(_FILE_SCHEMA)
+    with checked_uploads(uploads, model, workbooks) as (outcomes, scores):
+        files = result_files(scores).selectExpr("upload_id", "row_count", "binary(file_text) AS file_bytes")
+        return _shelve(files, outcomes, f"{output_dir}/result_files", reader, lambda rows: rows.write.format("parquet"))
+
+
+def result_file(spark: SparkSession, output_dir: str, upload_id: int) -> bytes | None:
+    """One upload's stored file, ready to download, if it has one. Only its own shelf is read."""
+    found = _from_shelf(spark.read.schema(_FILE_SCHEMA).parquet(f"{output_dir}/result_files"), upload_id).first()
+    return found and bytes(found.file_bytes)
 
 
 def preview_uploads(uploads: DataFrame, model: RiskModel, shown: int = PREVIEW_ROWS) -> DataFrame:
@@ -111,8 +125,32 @@ def update_downloads(uploads: DataFrame, model: RiskModel, output_dir: str) -> D
     return spark.read.schema(_DOWNLOAD_SCHEMA).parquet(path)
 
 
-def _stored_results(spark: SparkSession, output_dir: str) -> DataFrame:
-    return csv_reader(spark, _RESULT_SCHEMA).load(f"{output_dir}/results")
+def _shelve(
+    rows: DataFrame,
+    handled: DataFrame,
+    path: str,
+    reader: DataFrameReader,
+    writer: Callable[[DataFrame], DataFrameWriter],
+) -> DataFrame:
+    """Store `rows` in place of all rows of the `handled` uploads, rewriting only their shelves; give all rows back."""
+    shelved, emptied = rows.selectExpr("*", f"{_SHELF} AS shelf"), []
+    if exists(rows.sparkSession, path):
+        shelves = broadcast_if_small(handled.selectExpr(f"{_SHELF} AS shelf").distinct())
+        touched = reader.load(path).join(shelves, "shelf", "left_semi")
+        shelved = checkpoint(shelved.unionByName(touched.join(handled, "upload_id", "left_anti")))
+        emptied = checkpoint(touched.select("shelf").distinct().subtract(shelved.select("shelf").distinct()))
+        emptied = emptied.toLocalIterator()
+    ordered = shelved.hint("rebalance", "shelf").sortWithinPartitions("shelf", *rows.columns[:2])
+    _replace_partitions(writer(ordered), "shelf", path)
+    # Replacing partitions skips those that get no row.
+    for (shelf,) in emptied:
+        writer(rows.limit(0)).mode("overwrite").save(f"{path}/shelf={shelf}")
+    return reader.load(path).drop("shelf")
+
+
+def _from_shelf(stored: DataFrame, upload_id: int) -> DataFrame:
+    wanted = f"shelf = {literal(upload_id)} div {UPLOADS_PER_SHELF} AND upload_id = {literal(upload_id)}"
+    return stored.where(wanted).drop("shelf")
 
 
 def _replace_partitions(writer: DataFrameWriter, column: str, path: str) -> None:

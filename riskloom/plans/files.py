@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.frames import spread
 from riskloom.jobs.preparation import load_files
-from riskloom.jobs.uploads import preview_uploads, score_uploads, update_downloads
+from riskloom.jobs.uploads import export_results, preview_uploads, score_uploads, update_downloads
 from riskloom.operators.training_files import column_kinds, file_reports, training_rows
 from riskloom.operators.uploads import admission, upload_rows
 from riskloom.sources.model_store import load_model
@@ -43,6 +44,20 @@ def score_csv_uploads(spark: SparkSession, data_dir: str, output_dir: str | None
     return score_uploads(read_table(spark, data_dir, "uploads"), load_model(spark, data_dir), output_dir)
 
 
+def score_workbook_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the first worksheet of every uploaded workbook, with the checks and results of CSV uploads."""
+    output_dir = output_dir or new_folder(spark, "score_workbook_uploads")
+    uploads = spread(read_table(spark, data_dir, "workbook_uploads"))
+    return score_uploads(uploads, load_model(spark, data_dir), output_dir, workbooks=True)
+
+
+def export_result_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every accepted upload's scores as one Chinese CSV file that spreadsheet programs open ungarbled."""
+    output_dir = output_dir or new_folder(spark, "export_result_files")
+    stored = export_results(read_table(spark, data_dir, "uploads"), load_model(spark, data_dir), output_dir)
+    return stored.selectExpr("upload_id", "row_count", "string(file_bytes) AS file_text")
+
+
 def latest_upload_download(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep, for each clinic to download, the scores of its newest accepted upload."""
     output_dir = output_dir or new_folder(spark, "latest_upload_download")

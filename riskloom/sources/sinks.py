@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.frames import small_table
 from riskloom.functions.metrics import CONFUSION_MATRIX
+from riskloom.schema import BYTE_ORDER_MARK
 
 # RFC 4180 quoting, with padding, line breaks and microseconds kept.
 _CSV_OPTIONS = {
@@ -33,9 +34,14 @@ def write_table(frame: DataFrame, output_dir: str, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{output_dir}/{name}")
 
 
-def write_csv(frame: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Write UTF-8 CSV files with a header, and give them back as stored."""
-    csv_writer(frame).mode("overwrite").save(f"{output_dir}/{name}")
+def write_csv(frame: DataFrame, output_dir: str, name: str, byte_order_mark: bool = False) -> DataFrame:
+    """Write UTF-8 CSV files with a header, and give them back as stored.
+
+    A `byte_order_mark` at the start of each file tells spreadsheet programs the encoding.
+    """
+    first, *others = frame.columns
+    marked = frame.toDF(BYTE_ORDER_MARK + first, *others) if byte_order_mark else frame
+    csv_writer(marked).mode("overwrite").save(f"{output_dir}/{name}")
     return csv_reader(frame.sparkSession, frame.schema).load(f"{output_dir}/{name}")
 
 

@@ -65,12 +65,17 @@ def artifact(**members) -> str:
 
 
 def workbook(rows: list[list], decoy: list[list] = ()) -> bytes:
-    """A workbook with shared texts whose first sheet is stored second. None leaves a cell out."""
+    """A workbook with shared texts whose first sheet is stored second.
+
+    None leaves a cell out, and bytes are its XML. Styles 1 and 2 show dates, and style 3 a number with a unit.
+    """
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     texts = sorted({cell for row in (*rows, *decoy) for cell in row if isinstance(cell, str)})
 
     def cell(address: str, value) -> str:
+        if isinstance(value, bytes):
+            return value.decode()
         kind, stored = (' t="s"', texts.index(value)) if isinstance(value, str) else ("", value)
         return "" if value is None else f'<c r="{address}"{kind}><v>{stored}</v></c>'
 
@@ -79,11 +84,18 @@ def workbook(rows: list[list], decoy: list[list] = ()) -> bytes:
         return f'<worksheet xmlns="{main}"><sheetData><row>{"</row><row>".join(lines)}</row></sheetData></worksheet>'
 
     parts = {
+        "_rels/.rels": "<Relationships>"
+        f'<Relationship Id="a" Type="{links}/officeDocument" Target="xl/workbook.xml"/></Relationships>',
+        "xl/styles.xml": f'<styleSheet xmlns="{main}"><numFmts><numFmt numFmtId="164" formatCode="DD.MM"/>'
+        '<numFmt numFmtId="165" formatCode="[Red]0.0&quot; days&quot;"/></numFmts><cellXfs>'
+        + "".join(f'<xf numFmtId="{no}"/>' for no in (0, 14, 164, 165))
+        + "</cellXfs></styleSheet>",
         "xl/workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{links}"><sheets>'
         '<sheet name="A" sheetId="7" r:id="b"/><sheet name="B" sheetId="1" r:id="a"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": "<Relationships>"
         f'<Relationship Id="a" Type="{links}/worksheet" Target="worksheets/sheet1.xml"/>'
         f'<Relationship Id="b" Type="{links}/worksheet" Target="/xl/worksheets/sheet2.xml"/>'
+        f'<Relationship Id="d" Type="{links}/styles" Target="styles.xml"/>'
         f'<Relationship Id="c" Type="{links}/sharedStrings" Target="sharedStrings.xml"/></Relationships>',
         "xl/sharedStrings.xml": f'<sst xmlns="{main}">'
         + "".join(f"<si><r><t>{escape(text[:2])}</t></r><r><t>{escape(text[2:])}</t></r></si>" for text in texts)

@@ -2,11 +2,16 @@
 
 from datetime import timedelta
 
-from riskloom.jobs.uploads import UPLOADS_PER_SHELF, score_uploads, upload_results
+import pytest
+
+from riskloom.frames import small_table
+from riskloom.jobs.uploads import UPLOADS_PER_SHELF, result_file, score_uploads, upload_results
+from riskloom.operators.display import result_files
 from riskloom.plans import files as queries
 from riskloom.plans.files_sql import LATEST_UPLOAD_DOWNLOAD, SCORE_CSV_UPLOADS
 from riskloom.sources.model_store import load_model
 from riskloom.sources.tables import read_table
+from riskloom.sources.workbooks import workbook_rows
 from tests.compare import assert_same_rows, run_sql
 from tests.samples import HEADER, HEALTHY_LINE, ILL_LINE, NOON, upload, workbook
 
@@ -47,23 +52,87 @@ def test_downloads_are_the_same_however_uploads_are_applied(spark, data_with, tm
 def test_workbooks_get_the_checks_and_results_of_csv_files(spark, data_with, tmp_path):
     header = HEADER.split(",")
     rows = [["Male", 71, 1, 1, " former ", 36.2, 8.8, 260], [], ["Female", None, 0, None, "NA", "22.5"]]
-    sound = workbook([[], header, *rows], decoy=[["other"], [1]])
+    sound = workbook([header, *rows, []], decoy=[["other"], [1]])
     # Made-up damage: a cut-off archive, and one whose packed bytes are overwritten.
     contents = [
         sound,
         workbook([header[1:], rows[0][1:]]),
         workbook([header]),
         workbook([header, ["Male", "old"]]),
-        workbook([]),
+        workbook([[], header, *rows]),
+        lines(ILL_LINE),
         sound[:200],
         sound[:100] + bytes(200) + sound[300:],
         None,
     ]
-    as_csv = lines(ILL_LINE, "Female,,0,,NA,22.5")
+    as_csv = lines(ILL_LINE, ",", "Female,,0,,NA,22.5")
     sheets = [upload(no, content, file_name="a.XLSM" if no else "a.xlsx") for no, content in enumerate(contents)]
     folder = data_with(uploads=[*sheets, upload(20, as_csv)])
 
     stored = score_uploads(read_table(spark, folder, "uploads"), load_model(spark, folder), str(tmp_path), True)
     assert_same_rows(stored, run_sql(data_with(uploads=[upload(0, as_csv), upload(20, as_csv)]), SCORE_CSV_UPLOADS))
     refused = spark.read.parquet(f"{tmp_path}/refused_uploads").select("upload_id", "status")
-    assert_same_rows(refused, list(enumerate(["missing_columns", "empty", "bad_number", *["unreadable"] * 4], start=1)))
+    reasons = ["missing_columns", "empty", "bad_number", "missing_columns", *["unreadable"] * 4]
+    assert_same_rows(refused, list(enumerate(reasons, start=1)))
+
+
+def test_cells_read_as_their_stored_values_and_none_is_cut_off(spark):
+    cells = {
+        b'<c t="b"><v>1</v></c>': "1",
+        b'<c t="e"><v>#DIV/0!</v></c>': None,
+        b"<c><f>1+1</f><v>3</v></c>": "3",
+        b"<c><f>1+1</f></c>": None,
+        b'<c s="1"><v>45000</v></c>': "<date 45000>",
+        b'<c s="2"><v>2</v></c>': "<date 2>",
+        b'<c s="3"><v>2.25</v></c>': "2.25",
+        b'<c t="inlineStr"><is><r><t> Ma</t></r><r><t>le_x000D_</t></r><rPh><t>hint</t></rPh></is></c>': "Male",
+    }
+    sheet = [["only"], list(cells), *[[]] * 1_200, [None, b'<c r="C9" t="e"><v>#N/A</v></c>'], [b'<c s="1"/>', ""]]
+    files = small_table(spark, [(1, workbook(sheet))], "upload_id int, file_bytes binary")
+    rows = workbook_rows(files, ["upload_id"]).orderBy("row_no").collect()
+    assert [(row.row_no, row.broken) for row in rows] == [(no, False) for no in range(1_203)]
+    assert (rows[1].cells, rows[-1].cells) == (list(cells.values()), [None] * 3)
+
+
+def test_the_given_workbooks_are_scored_or_refused(spark, medium_dir, tmp_path):
+    scores = queries.score_workbook_uploads(spark, medium_dir, str(tmp_path)).toPandas()
+    refused = spark.read.parquet(f"{tmp_path}/refused_uploads").toPandas()
+    sent = read_table(spark, medium_dir, "workbook_uploads").select("upload_id").toPandas()
+    assert sorted([*scores.upload_id.unique(), *refused.upload_id]) == sorted(sent.upload_id)
+    assert len(refused) < len(sent) / 2
+    assert all(sorted(own) == list(range(1, len(own) + 1)) for _, own in scores.groupby("upload_id").sample_id)
+
+
+@pytest.mark.parametrize("neighbours", [[], [upload(2, lines(ILL_LINE))]], ids=["alone", "with a neighbour"])
+def test_a_changed_outcome_replaces_the_earlier_one_and_other_refusals_stay(spark, data_with, tmp_path, neighbours):
+    mended = UPLOADS_PER_SHELF
+    first = [upload(1, lines(ILL_LINE)), upload(3, lines()), upload(mended, None), *neighbours]
+    for uploads in (first, [upload(1, lines("Male,old")), upload(mended, lines(HEALTHY_LINE))]):
+        stored = queries.score_csv_uploads(spark, data_with(uploads=uploads), str(tmp_path))
+    assert_same_rows(stored.select("upload_id", "risk_label"), [(mended, "low"), *[(2, "high")] * len(neighbours)])
+    refused = spark.read.parquet(f"{tmp_path}/refused_uploads").select("upload_id", "status")
+    assert_same_rows(refused, [(1, "bad_number"), (3, "empty")])
+
+
+def test_a_result_file_is_chinese_csv_with_plain_decimals(spark):
+    rows = [(1, 10, "high", 1.0), (1, 9, "watch", 0.5), (1, 1, "low", 0.0), (1, 2, "low", 0.0007), (1, 3, "low", 0.25)]
+    scores = small_table(spark, rows, "upload_id long, sample_id long, risk_label string, positive_probability double")
+    low = "模型提示当前风险较低，但仍不能替代医学检查。"
+    expected = (
+        "\ufeff样本编号,风险标签,阳性概率,结果说明\n"
+        f"1,风险较低,0.0,{low}\n2,风险较低,0.0007,{low}\n3,风险较低,0.25,{low}\n"
+        "9,需关注,0.5,模型结果接近判断边界，表示需要关注，不等同于已经确诊。\n"
+        "10,风险偏高,1.0,模型提示风险偏高，建议结合血糖检测和医生意见进一步确认。\n"
+    )
+    assert_same_rows(result_files(scores), [(1, 5, expected)])
+
+
+def test_result_files_are_fetched_by_upload_and_replaced_by_a_rerun(spark, data_with, tmp_path):
+    first = [upload(no, lines(ILL_LINE)) for no in (1, 2, 3, UPLOADS_PER_SHELF)]
+    for uploads in ([], first, [upload(3, lines(HEALTHY_LINE, ILL_LINE)), upload(UPLOADS_PER_SHELF, lines())]):
+        stored = queries.export_result_files(spark, data_with(uploads=uploads), str(tmp_path))
+    assert_same_rows(stored.select("upload_id", "row_count"), [(1, 1), (2, 1), (3, 2)])
+    content = result_file(spark, str(tmp_path), 1)
+    assert content.startswith(b"\xef\xbb\xbf\xe6")
+    assert content.decode() == stored.where("upload_id = 2").first().file_text
+    assert result_file(spark, str(tmp_path), UPLOADS_PER_SHELF) is None
