@@ -9,14 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from riskloom.errors import InputError, ModelError
-from riskloom.jobs.scoring import chosen_model, score_table
+from riskloom.jobs.scoring import chosen_model, score_posts, score_table
 from riskloom.jobs.training import TrainingConfig, train_best, train_int8
-from riskloom.jobs.uploads import score_uploads
+from riskloom.jobs.uploads import export_results, score_uploads
 from riskloom.model import RiskModel
 from riskloom.operators.neighbors import neighbor_information
 from riskloom.operators.selection import FEATURE_K, binned_information
 from riskloom.plans.catalog import named_queries
-from riskloom.schema import FIELDS
+from riskloom.schema import FIELDS, TARGET, VISIT_COLUMNS, Target
 from riskloom.sources.sinks import write_table
 from riskloom.sources.tables import read_stream
 from riskloom.streaming import monitoring, scoring
@@ -75,6 +75,13 @@ def _parser() -> argparse.ArgumentParser:
         trainer.add_argument("--strict", action="store_true", help="stop if a row has no valid label")
         trainer.add_argument("--missing-category", help="learn missing text as this category instead of filling it")
         trainer.add_argument("--extra-field", action="append", default=[], help="a further column to learn from")
+        trainer.add_argument("--all-columns", action="store_true", help="learn from every column but ids and times")
+        trainer.add_argument("--exclude", action="append", default=[], help="a column that --all-columns leaves out")
+        trainer.add_argument("--target", default=TARGET, help="the column to predict")
+        trainer.add_argument("--positive-label", help="a target text that means 1, besides 1 and Positive")
+        trainer.add_argument("--negative-label", help="a target text that means 0, besides 0 and Negative")
+        trainer.add_argument("--quantiles", type=int, help="let trees split at only this many quantiles per field")
+        trainer.add_argument("--chinese", action="store_true", help="write the reports in Chinese")
 
     scorer = command("score", _score, records, store, output)
     scorer.add_argument("--keep-columns", action="store_true", help="keep the input columns beside the result")
@@ -82,13 +89,17 @@ def _parser() -> argparse.ArgumentParser:
 
     uploader = command("score-uploads", _score_uploads, ("--input", "a Parquet table of uploads"), store, output)
     uploader.add_argument("--workbooks", action="store_true", help="read .xlsx and .xlsm uploads as well")
+    uploader.add_argument("--chinese", action="store_true", help="store one Chinese CSV file per upload instead")
+
+    poster = command("score-posts", _score_posts, ("--input", "a Parquet table of form posts"), store, output)
+    poster.add_argument("--chinese", action="store_true", help="write headers, tiers and notes in Chinese")
 
     streamer = command("stream", _stream, ("--input", "the folder in which Parquet files arrive"), output)
     streamer.add_argument("name", choices=[*SCORING_STREAMS, *MONITORING_STREAMS])
     streamer.add_argument("--store", help="the model store, for a stream that scores")
     streamer.add_argument("--every", help='keep running and take a batch this often, such as "1 minute"')
 
-    for applier in (scorer, uploader, streamer):
+    for applier in (scorer, uploader, poster, streamer):
         applier.add_argument("--model", help="the saved model; by default the best one, or the artifact's own")
         applier.add_argument("--artifact", help="an int8 artifact as JSON, or a table of artifacts")
         applier.add_argument("--artifact-name", help="the artifact to take from a table of them")
@@ -100,11 +111,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def _config(options: argparse.Namespace) -> TrainingConfig:
     return TrainingConfig(
-        fields=(*FIELDS, *options.extra_field),
+        fields=None if options.all_columns else (*FIELDS, *options.extra_field),
+        target=Target(options.target, options.positive_label, options.negative_label),
+        excluded=(*VISIT_COLUMNS, *options.exclude),
         strict=options.strict,
         missing_category=options.missing_category,
         feature_k=options.feature_k,
         scorer=SCORERS[options.selection],
+        quantiles=options.quantiles,
+        chinese=options.chinese,
     )
 
 
@@ -140,8 +155,14 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _score_uploads(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Check uploaded files and score the rows of the accepted ones."""
-    model = _model(spark, options)
-    score_uploads(spark.read.parquet(options.input), model, options.output, options.workbooks)
+    model, job = _model(spark, options), export_results if options.chinese else score_uploads
+    job(spark.read.parquet(options.input), model, options.output, options.workbooks)
+    return {"output": options.output}
+
+
+def _score_posts(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Score the valid posts of the entry form and quarantine the others."""
+    score_posts(spark.read.parquet(options.input), _model(spark, options), options.output, options.chinese)
     return {"output": options.output}
 
 

@@ -1,6 +1,6 @@
 """What counts as trimmed, missing, a number or a label."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from riskloom.functions.sql import literal, literals
 from riskloom.schema import LABELS, MISSING_TOKENS
@@ -42,9 +42,9 @@ def decimal_number(trimmed_text: str) -> str:
     return f"IF({trimmed_text} RLIKE r'{_DECIMAL}', {finite(f'try_cast({trimmed_text} AS double)')}, NULL)"
 
 
-def label_of(target: str) -> str:
+def label_of(target: str, known: Mapping[str, int] = LABELS) -> str:
     """1 or 0 for a known target text; else null. Only text that isn't known as it stands is trimmed."""
-    labels = f"map({literals(item for pair in LABELS.items() for item in pair)})"
+    labels = f"map({literals(item for pair in known.items() for item in pair)})"
     return f"coalesce(try_element_at({labels}, {target}), try_element_at({labels}, {trimmed(target)}))"
 
 

@@ -14,7 +14,7 @@ from riskloom.operators.display import in_chinese
 from riskloom.operators.forms import as_records, each_post_once, with_failed_field
 from riskloom.operators.ordering import number_by_key
 from riskloom.operators.scoring import with_probability
-from riskloom.schema import FIELDS, TARGET
+from riskloom.schema import TEXT_FIELDS
 from riskloom.sources.artifacts import load_int8_model
 from riskloom.sources.model_store import BEST_MODEL, load_model
 from riskloom.sources.records import read_records
@@ -36,8 +36,8 @@ class ScoringRun(NamedTuple):
 
 def score_records(records: DataFrame, model: RiskModel, keep_columns: bool = False) -> DataFrame:
     """Every record's unrounded ``probability`` beside a ``sample_id`` in input order, or beside its own columns."""
-    require_columns(records, ["record_id", *FIELDS])
-    scored = with_probability(records.drop(TARGET), model)
+    require_columns(records, ["record_id", *model.fields])
+    scored = with_probability(records.drop(model.target), model)
     if keep_columns:
         legacy = next((name for name in _LEGACY_COLUMNS if name in scored.columns), None)
         return scored.withColumnRenamed(legacy, "original_label") if legacy else scored
@@ -73,10 +73,13 @@ def score_table(
     """Score a table, a UTF-8 CSV file or a workbook with a saved model, and write ``scores`` as CSV.
 
     With int8 weights the result also has the ``predicted_label``. Nothing is written unless the input and
-    the `chosen_model` are sound.
+    the `chosen_model` are sound. If `chinese`, the files are in that language and start with a byte order mark.
     """
     model = chosen_model(spark, store, model_name, artifact_path, artifact_name)
-    records = read_records(spark, input_path, fields=[feature.field for feature in model.features])
+    categories = [feature.field for feature in model.features if feature.category is not None]
+    numbers = [feature.field for feature in model.features if feature.category is None]
+    texts = [field for field in (*TEXT_FIELDS, *categories) if field not in numbers]
+    records = read_records(spark, input_path, fields=[*model.fields, *categories, *numbers], text_fields=texts)
     scored = score_records(records, model, keep_columns)
     kept = [quoted(name) for name in scored.columns if name != "probability"]
     label = [f"{predicted_label('probability')} AS predicted_label"] if artifact_path else []
@@ -84,7 +87,7 @@ def score_table(
 
     written = Observation()
     result = (in_chinese(result) if chinese else result).observe(written, F.expr("count(*) AS row_count"))
-    scores = write_csv(result, output_dir, "scores")
+    scores = write_csv(result, output_dir, "scores", byte_order_mark=chinese)
     run = ScoringRun(f"{output_dir}/scores", written.get.get("row_count", 0), scores)
     log.info("Wrote %d scores to %s", run.row_count, run.output_path)
     return run
@@ -97,8 +100,11 @@ def sort_out_posts(checked_posts: DataFrame, model: RiskModel) -> tuple[DataFram
     return scores, checked_posts.where("failed_field IS NOT NULL")
 
 
-def score_posts(posts: DataFrame, model: RiskModel, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Take each post once; write the valid ones' ``scores`` and put the others in ``quarantine``."""
+def score_posts(
+    posts: DataFrame, model: RiskModel, output_dir: str, chinese: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Take each post once; write the valid ones' ``scores``, perhaps in `chinese`, and ``quarantine`` the others."""
     with cached(with_failed_field(each_post_once(posts))) as checked:
         scores, refused = sort_out_posts(checked, model)
+        scores = in_chinese(scores) if chinese else scores
         return write_table(scores, output_dir, "scores"), write_table(refused, output_dir, "quarantine")

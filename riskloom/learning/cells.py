@@ -1,135 +1,90 @@
-"""Training rows as tree learners see them: binned, with equal rows merged into one counted cell.
-
-Trees only ask which side of a threshold a value lies on, so merging loses nothing. The number of
-cells is bounded by the product of the bin counts: past that, more rows make the one scan here
-longer but not the many passes that follow.
-"""
+"""Training rows as tree learners see them: per fit, the distinct inputs and labels with their number of rows."""
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
-from itertools import accumulate, batched, groupby, pairwise
+from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.frames import aggregate
-from riskloom.functions.sql import literals, lookup, number_array, quoted
-from riskloom.learning.cuts import Cuts
-from riskloom.learning.passes import FAN_IN, Blocks
-from riskloom.operators.features import raw_value
+from riskloom.frames import aggregate, with_columns
+from riskloom.functions.sql import lookup, number_array, quoted
+from riskloom.model import Feature
+from riskloom.operators.features import with_feature_vector
 from riskloom.operators.ordering import with_bins
+from riskloom.operators.profiles import NO_FOLD, ValueProfile
+from riskloom.workspace import checkpoint
 
-_BLOCK_CELLS = 8_192
-_CHUNK_CELLS = 12_000
-_FEWEST_TASK_BLOCKS, _MOST_TASK_BLOCKS = 32, 128
-
-
-class Chunk(NamedTuple):
-    """Some blocks of one fit, and their cells' bins, labels and numbers of rows."""
-
-    blocks: Sequence[dict]
-    bins: np.ndarray
-    labels: np.ndarray
-    rows: np.ndarray
+BLOCK_CELLS = 65_536
 
 
-def cell_blocks(rows: DataFrame, cuts: Cuts, row_counts: Mapping[int, int]) -> Blocks:
-    """Blocks of ``held_out``, ``block_no``, ``label``, ``rows`` and ``bins`` (one line per feature).
-
-    A block's cells and their order depend on its own fit's rows alone, so seeded draws repeat on any cluster.
-    """
-    slots = [f"bin_{slot}" for slot in range(max(map(len, cuts.values())))]
-    cells = aggregate(_binned(rows, cuts, slots), ["held_out", "label", *slots], {"rows": "count(*)"})
-
-    block_counts = {}
-    for fold, chosen in cuts.items():
-        most_cells = min(row_counts[fold], 2 * math.prod(len(edges) + 1 for edges in chosen.values()))
-        block_counts[fold] = math.ceil(most_cells / _BLOCK_CELLS)
-    *starts, blocks = accumulate(block_counts.values(), initial=0)
-    partitions = _task_count(blocks, rows.sparkSession.sparkContext.defaultParallelism)
-
-    block_no = f"pmod(xxhash64({', '.join(slots)}), {lookup('held_out', block_counts)})"
-    position = f"{lookup('held_out', dict(zip(cuts, starts, strict=True)))} + block_no"
-    placed = (
-        cells.selectExpr("*", f"{block_no} AS block_no")
-        .repartitionById(partitions, F.expr(f"int((({position}) * {partitions}) div {blocks})"))
-        .sortWithinPartitions(F.expr(position), "label", *slots)
-    )
-    return Blocks(placed, partial(_pack, slots), partitions, stored=True)
+class Cells(NamedTuple):
+    """A checkpoint of ``held_out``, ``block_no``, ``label``, ``inputs`` and ``rows``, with one partition per block."""
 
+    frame: DataFrame
+    blocks: Mapping[int, int]
+    rounded: bool
 
-def by_fold(blocks: Iterator[dict]) -> Iterator[tuple[int, list[Chunk]]]:
-    """Inside a task: each held-out fold with its blocks, joined into chunks that fit the processor's cache."""
 
-    def join(several: Sequence[dict]) -> Chunk:
-        bins, labels, rows = (np.hstack([block[name] for block in several]) for name in ("bins", "label", "rows"))
-        return Chunk(several, bins, labels, rows.astype(np.float64))
+class Block(NamedTuple):
+    """Inside a task: some cells of one fit, and their inputs with one line per feature."""
 
-    for held_out, group in groupby(blocks, key=lambda block: block["held_out"]):
-        group = list(group)
-        at_once = math.ceil(_CHUNK_CELLS * len(group) / sum(len(block["rows"]) for block in group))
-        yield held_out, [join(several) for several in batched(group, at_once)]
+    table: pa.Table
+    held_out: int
+    inputs: np.ndarray
 
+    def column(self, name: str) -> np.ndarray:
+        """One value per cell."""
+        return self.table[name].to_numpy()
 
-def _task_count(blocks: int, cores: int) -> int:
-    """Whole waves of tasks that fit in memory; but not thousands of tiny ones, whose sums outweigh their cells."""
-    waves = math.ceil(blocks / _MOST_TASK_BLOCKS / cores)
-    return min(blocks, waves * cores, max(FAN_IN, blocks // _FEWEST_TASK_BLOCKS))
 
+def merge_into_cells(rows: DataFrame, features: Mapping[int, Sequence[Feature]], rounded: bool = False) -> Cells:
+    """The cells of each fit, named by the fold it holds out. Equal rows are merged before they are copied to the fits.
 
-def _pack(slots: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    if not (batches := list(batches)):
-        return
-    table = pa.Table.from_batches(batches)
-    columns = {name: table[name].to_numpy() for name in table.column_names}
-    changes = np.flatnonzero(np.diff(columns["held_out"]) | np.diff(columns["block_no"])) + 1
-    for start, stop in pairwise([0, *changes, len(table)]):
-        counts = columns["rows"][start:stop]
-        yield {
-            "held_out": int(columns["held_out"][start]),
-            "block_no": int(columns["block_no"][start]),
-            "label": columns["label"][start:stop].astype(np.uint8),
-            "rows": counts.astype(np.min_scalar_type(counts.max())),
-            "bins": np.stack([columns[slot][start:stop] for slot in slots]).astype(np.uint8),
-        }
-
-
-def _binned(rows: DataFrame, cuts: Cuts, slots: Sequence[str]) -> DataFrame:
-    """Each row once per fit that it trains, with its bins under that fit's own features, fills and cuts.
-
-    A value is searched for only once, among the cuts of all fits; a constant table then gives each fit's bin.
+    A block's cells and their order depend on its own fit's rows alone, so seeded draws repeat on any cluster.
     """
-    all_edges = defaultdict(set)
-    for chosen in cuts.values():
-        for feature, edges in chosen.items():
-            all_edges[feature.source].update(edges.tolist())
-    sources = list(all_edges)
-    values = (f"{raw_value(quoted(field), category)} AS value_{no}" for no, (field, category) in enumerate(sources))
-    fine = with_bins(
-        rows.selectExpr("label", "fold" if "fold" in rows.columns else "0 AS fold", *values),
-        {f"fine_{no}": (f"value_{no}", sorted(all_edges[source])) for no, source in enumerate(sources)},
-    )
-    # Place 0 stands for a missing value.
-    places = ", ".join(f"coalesce(fine_{no}, -1) + 1" for no in range(len(sources)))
-    per_fit = fine.selectExpr("label", "fold", f"array({places}) AS places").selectExpr(
-        "*", f"posexplode(array({literals(cuts)})) AS (fit_no, held_out)"
+    fields = list(dict.fromkeys(feature.field for chosen in features.values() for feature in chosen))
+    folded = rows if "fold" in rows.columns else rows.selectExpr("*", "0 AS fold")
+    distinct = checkpoint(aggregate(folded, ["fold", "label", *fields], {"_rows": "count(*)"}))
+    per_fit = (
+        with_feature_vector(distinct.where(f"fold != {held_out}"), chosen).selectExpr(
+            f"{held_out} AS held_out", "label", "features AS inputs", "_rows"
+        )
+        for held_out, chosen in features.items()
     )
-
-    width = 2 + max(map(len, all_edges.values()))
-    source_of, bin_at = np.zeros((len(slots), len(cuts)), int), np.zeros((len(slots), len(cuts), width), int)
-    for fit_no, chosen in enumerate(cuts.values()):
-        for slot, (feature, edges) in enumerate(chosen.items()):
-            representatives = [feature.fill, *sorted(all_edges[feature.source]), math.inf]
-            source_of[slot, fit_no] = sources.index(feature.source)
-            bin_at[slot, fit_no, : len(representatives)] = np.searchsorted(edges, representatives)
-    bins = (
-        f"{number_array(table.ravel(), 'tinyint')}[fit_no * {width} + places[{number_array(source, 'int')}[fit_no]]]"
-        for source, table in zip(source_of, bin_at, strict=True)
-    )
-    named = (f"{sql} AS {slot}" for sql, slot in zip(bins, slots, strict=True))
-    return per_fit.where("fold != held_out").selectExpr("held_out", "label", *named)
+    cells = aggregate(reduce(DataFrame.union, per_fit), ["held_out", "label", "inputs"], {"rows": "sum(_rows)"})
+    cells = checkpoint(cells)
+
+    blocks = {fold: math.ceil(count / BLOCK_CELLS) for fold, count in cells.groupBy("held_out").count().collect()}
+    *starts, partitions = accumulate(blocks.values(), initial=0)
+    partition = f"int({lookup('held_out', dict(zip(blocks, starts, strict=True)))} + block_no)"
+    placed = cells.selectExpr("*", f"pmod(xxhash64(inputs), {lookup('held_out', blocks)}) AS block_no")
+    placed = placed.repartitionById(partitions, F.expr(partition)).sortWithinPartitions(F.xxhash64("inputs"), "label")
+    return Cells(checkpoint(placed), blocks, rounded)
+
+
+def round_to_quantiles(rows: DataFrame, profile: ValueProfile, steps: int) -> DataFrame:
+    """Raise each number to the next of its field's `steps` quantiles or fill values, so that far fewer cells remain."""
+    numbers = profile.ranked_numbers().where(f"held_out = {NO_FOLD}")
+    stepped = numbers.selectExpr("*", f"({steps} * rows_before) div rows_total AS step")
+    tops = aggregate(stepped, ["field_no", "step"], {"top": "max(number)"}).collect()
+    for no, field in enumerate(profile.fields):
+        fills = (stats.median for (_, field_no), stats in profile.stats.items() if field_no == no)
+        if edges := sorted({*fills, *(row.top for row in tops if row.field_no == no)} - {None}):
+            binned = with_bins(with_columns(rows, {"_number": quoted(field)}), {"_step": ("_number", edges)})
+            rows = with_columns(binned, {field: f"get({number_array(edges)}, _step)"}).drop("_number", "_step")
+    return rows
+
+
+def read_block(batches: Iterator[pa.RecordBatch]) -> Block | None:
+    """Inside a task: its partition as a block, unless that is empty."""
+    if not (batches := list(batches)):
+        return None
+    table = pa.Table.from_batches(batches).combine_chunks()
+    inputs = pc.list_flatten(table["inputs"]).to_numpy().reshape(len(table), -1)
+    return Block(table, table["held_out"][0].as_py(), np.ascontiguousarray(inputs.T))

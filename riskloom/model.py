@@ -10,6 +10,8 @@ from functools import cached_property
 
 import numpy as np
 
+from riskloom.schema import FIELDS, TARGET
+
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
 BOOSTING = "gradient_boosting"
@@ -93,7 +95,10 @@ class Tree:
 
 @dataclass(frozen=True, eq=False)
 class RiskModel:
-    """Preprocessing, selection and classifier as one unit. Only fresh fits carry `importances`."""
+    """Preprocessing, selection and classifier as one unit. Only fresh fits carry `importances`.
+
+    `fields` are the columns that it was trained on, selected or not, and `target` is the one that it predicts.
+    """
 
     family: str
     features: tuple[Feature, ...]
@@ -101,6 +106,8 @@ class RiskModel:
     weights: tuple[float, ...] = ()
     trees: tuple[Tree, ...] = ()
     importances: tuple[float, ...] = ()
+    fields: tuple[str, ...] = FIELDS
+    target: str = TARGET
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """The probability of label 1 for a batch of rows inside a task; one line of `inputs` per feature."""

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType
 
 from riskloom.frames import require_columns, with_columns
 from riskloom.functions.sql import quoted
 from riskloom.functions.values import finite, label_of, present_text
-from riskloom.schema import FIELDS, FORM_CHOICES, TARGET
+from riskloom.schema import DIABETES, FIELDS, FORM_CHOICES, Target
 
 
 def is_numeric(frame: DataFrame, column: str) -> bool:
@@ -26,11 +26,11 @@ def clean_value(frame: DataFrame, column: str) -> str:
     return present_text(name if isinstance(data_type, StringType) else f"string({name})", FORM_CHOICES.get(column, ()))
 
 
-def label_value(records: DataFrame) -> str:
-    """SQL for a record's class: 1, 0 or null. A numeric target is cut to its whole part first."""
-    if is_numeric(records, TARGET):
-        return label_of(f"string(try_cast({TARGET} AS int))")
-    return label_of(f"string({TARGET})")
+def label_value(records: DataFrame, target: Target = DIABETES) -> str:
+    """SQL for a record's class: 1, 0 or null. A numeric target is cut to its whole part first, and true is 1."""
+    if isinstance(records.schema[target.column].dataType, NumericType | BooleanType):
+        return label_of(f"string(try_cast({quoted(target.column)} AS int))", target.labels)
+    return label_of(f"string({quoted(target.column)})", target.labels)
 
 
 def clean_columns(frame: DataFrame, columns: Sequence[str] = FIELDS) -> DataFrame:
@@ -39,21 +39,21 @@ def clean_columns(frame: DataFrame, columns: Sequence[str] = FIELDS) -> DataFram
     return with_columns(frame, {column: clean_value(frame, column) for column in columns})
 
 
-def clean_records(records: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+def clean_records(records: DataFrame, fields: Sequence[str] = FIELDS, target: Target = DIABETES) -> DataFrame:
     """All records with clean fields, a clean target and a ``label`` that is null if the target is unknown."""
-    require_columns(records, [*fields, TARGET])
-    cleaned = {column: clean_value(records, column) for column in (*fields, TARGET)}
-    return with_columns(records, cleaned | {"label": label_value(records)})
+    require_columns(records, [*fields, target.column])
+    cleaned = {column: clean_value(records, column) for column in (*fields, target.column)}
+    return with_columns(records, cleaned | {"label": label_value(records, target)})
 
 
-def labelled_records(records: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+def labelled_records(records: DataFrame, fields: Sequence[str] = FIELDS, target: Target = DIABETES) -> DataFrame:
     """The records that can be learned from, repeats kept: ``record_id``, clean fields and ``label``."""
-    require_columns(records, ["record_id", *fields, TARGET])
+    require_columns(records, ["record_id", *fields, target.column])
     cleaned = (f"{clean_value(records, field)} AS {quoted(field)}" for field in fields)
-    labelled = records.selectExpr("record_id", *cleaned, f"{label_value(records)} AS label")
+    labelled = records.selectExpr("record_id", *cleaned, f"{label_value(records, target)} AS label")
     return labelled.where("label IS NOT NULL")
 
 
-def unlabelled_records(records: DataFrame) -> DataFrame:
+def unlabelled_records(records: DataFrame, target: Target = DIABETES) -> DataFrame:
     """The records whose target maps to neither class, exactly as stored."""
-    return records.where(f"{label_value(records)} IS NULL")
+    return records.where(f"{label_value(records, target)} IS NULL")

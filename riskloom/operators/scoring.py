@@ -1,6 +1,6 @@
 """The probability of each record under fitted models. It needs no shuffle and works on streams as well."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from riskloom.functions.sql import literal, quoted
 from riskloom.model import FOREST, LEAF, LOGISTIC, RiskModel, Tree
 from riskloom.operators.features import with_features
 
-# Beyond this many nodes, planning and compiling trees as SQL costs more than a trip through Arrow.
+# Beyond this many nodes in one pass, planning and compiling trees as SQL costs more than a trip through Arrow.
 MAX_SQL_NODES = 2_000
 
 # Inputs are held within this bound, so that an overflow can't meet a zero weight or another overflow.
@@ -38,7 +38,7 @@ def with_probabilities(records: DataFrame, models: Mapping[str, RiskModel]) -> D
         inputs = [columns[feature] for feature in model.features]
         if model.family == LOGISTIC:
             probability = sigmoid(_linear_log_odds(model, inputs))
-        elif _is_walked(model):
+        elif _is_walked(model, models.values()):
             probability = f"_model_{no}"
             frame = frame.withColumn(probability, batch_column(model.predict, inputs))
         else:
@@ -50,7 +50,7 @@ def with_probabilities(records: DataFrame, models: Mapping[str, RiskModel]) -> D
 
 def spread_for(records: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
     """Share a scan of few files among all cores if any of the models is costly to apply."""
-    return spread(records) if any(map(_is_walked, models)) else records
+    return spread(records) if any(_is_walked(model, models) for model in models) else records
 
 
 def batch_column(compute: Callable[[np.ndarray], np.ndarray], inputs: Sequence[str], wide: bool = False) -> Column:
@@ -65,8 +65,9 @@ def batch_column(compute: Callable[[np.ndarray], np.ndarray], inputs: Sequence[s
     return F.arrow_udf(apply, "array<double>" if wide else "double")(*(inputs or [F.lit(0.0)]))
 
 
-def _is_walked(model: RiskModel) -> bool:
-    return model.family == FOREST or sum(len(tree.slot) for tree in model.trees) > MAX_SQL_NODES
+def _is_walked(model: RiskModel, all_models: Iterable[RiskModel]) -> bool:
+    nodes = sum(len(tree.slot) for other in all_models if other.family != FOREST for tree in other.trees)
+    return model.family == FOREST or nodes > MAX_SQL_NODES
 
 
 def _linear_log_odds(model: RiskModel, inputs: Sequence[str]) -> str:

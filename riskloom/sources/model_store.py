@@ -1,10 +1,12 @@
 """Saved models: a folder with the tables ``saved_models``, ``model_inputs`` and ``model_trees``.
 
-Training writes this form and scoring reads it, and any SQL engine can inspect it.
+Training writes this form and scoring reads it, and any SQL engine can inspect it. A fourth table,
+``model_columns``, names a model's fields and target; without it they are those of a screening record.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from itertools import pairwise
 
@@ -51,7 +53,12 @@ def load_models(spark: SparkSession, store: str, names: Sequence[str] | None = N
         inputs[row["model_name"]].append(row)
     with_trees = [head["model_name"] for head in heads if head["model_family"] != LOGISTIC]
     trees = _trees(_load(spark, store, "model_trees", with_trees)) if with_trees else {}
-    return {name: _model(head, inputs[name], trees.get(name, [])) for name, head in zip(found, heads, strict=True)}
+    models = {name: _model(head, inputs[name], trees.get(name, [])) for name, head in zip(found, heads, strict=True)}
+    if exists(spark, table_path(store, "model_columns")):
+        for row in _load(spark, store, "model_columns", found).to_pylist():
+            name = row["model_name"]
+            models[name] = replace(models[name], fields=tuple(row["fields"]), target=row["target"])
+    return models
 
 
 def save_model(spark: SparkSession, model: RiskModel, model_dir: str, name: str) -> str:
@@ -79,6 +86,9 @@ def save_model(spark: SparkSession, model: RiskModel, model_dir: str, name: str)
     )
     if model.trees:
         write("model_trees", spark.createDataFrame(_node_table(name, model.trees), TABLE_SCHEMAS["model_trees"]))
+    else:
+        write_rows("model_trees", [])
+    write_rows("model_columns", [(name, model.fields, model.target)])
     write_rows("saved_models", [(name, model.family, model.intercept, datetime.now(UTC).replace(tzinfo=None))])
     return store
 

@@ -53,6 +53,7 @@ def test_a_csv_file_is_scored_in_its_own_order_and_a_rerun_replaces_the_output(s
     run = score_table(spark, str(source), small_dir, str(tmp_path), keep_columns=True, chinese=True)
     shown = sorted((row["原始标签"], row["风险标签"]) for row in written_rows(run.output_path))
     assert shown == [("", "风险较低"), ("a\nb", "风险偏高"), ("c", "风险较低")]
+    assert all(part.read_bytes().startswith(b"\xef\xbb\xbfrecord_id,") for part in Path(run.output_path).glob("*.csv"))
 
 
 def test_misclassified_records_can_be_shown_in_chinese(spark, data_with):
@@ -60,6 +61,15 @@ def test_misclassified_records_can_be_shown_in_chinese(spark, data_with):
     assert_same_rows(in_chinese(errors).select("年龄", "实际标签", "预测标签"), [(30.0, "阳性", "阴性")])
 
 
+def test_quoted_line_breaks_survive_many_tasks_and_the_first_repeated_header_counts(spark, tmp_path):
+    notes = [["plain", 'a\n\n"b",\r\nc', "\n", 'x"'][no % 4] for no in range(1_000)]
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([["age", "note", "age"], *([no, note, "old"] for no, note in enumerate(notes))])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        records = read_records(spark, str(tmp_path / "a.csv"))
+    assert_same_rows(records, [(no + 1, float(no), note) for no, note in enumerate(notes)])
+
+
 def test_rows_keep_their_order_across_files_and_pieces_of_files(spark, tmp_path):
     for name, ages in (("a.csv", range(1, 101)), ("b.csv", range(101, 2_001))):
         (tmp_path / name).write_text("\n".join(["age,gender", *(f"{age},Male" for age in ages)]))
@@ -93,6 +103,10 @@ def test_other_encodings_and_formats(spark, tmp_path, name, content):
         ("a.csv", b"gender,age,hypertension,smoking_history,HbA1c_level\n", "heart_disease, bmi, blood_glucose_level"),
         ("a.csv", f"{HEADER}\n男".encode("gb18030"), "not valid UTF-8"),
         ("a.csv", f"{HEADER}\nMale,old,0,0,never,heavy".encode(), "no number: age, bmi"),
+        ("a.csv", f'{HEADER},note\n{ILL_LINE},"open\n{ILL_LINE},x\n'.encode(), "unclosed quote"),
+        ("a.csv", f'{HEADER}\n{ILL_LINE}\nMa"le",1\n'.encode(), "misplaced quote in line 3"),
+        ("a.csv", f'{HEADER},note\n{ILL_LINE},5" tall\n{ILL_LINE},6" tall\n'.encode(), "misplaced quote in line 2"),
+        ("a.csv", f"{HEADER}\nMale,50,0,0,never,25,5,9.0,280\n".encode(), "more cells than the header in line 2"),
         ("a.xlsx", b"PK", "workbook"),
     ],
 )
@@ -120,6 +134,12 @@ def test_saving_and_loading_changes_no_probability(spark, awkward_dir, models, t
         assert all(before == after for before, after in both.collect())
 
 
+def test_a_linear_model_saved_over_trees_leaves_none_behind(spark, models, tmp_path):
+    for name in ("best_model", "logistic_model"):
+        store = save_model(spark, models[name], str(tmp_path), "kept")
+    assert read_table(spark, store, "model_trees").isEmpty()
+
+
 def test_a_store_whose_nodes_loop_is_refused(spark, data_with):
     node = {"model_name": "best_model", "tree_no": 0, "slot": 0, "threshold": 0.0, "leaf_value": 0.0}
     folder = data_with(model_trees=[node | {"node_no": no, "left_node": 1, "right_node": 0} for no in range(2)])
