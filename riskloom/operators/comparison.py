@@ -1,6 +1,7 @@
 """Setting models side by side on the same records. However many there are, the records are scored in one pass."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -45,10 +46,16 @@ def tier_migration(records: DataFrame, models: Mapping[str, RiskModel], current:
     )
 
 
-def int8_quality(labelled: DataFrame, pairs: Mapping[str, tuple[RiskModel, RiskModel]]) -> DataFrame:
-    """For each named pair of a source model and its int8 stand-in, both accuracies and how often they disagree."""
-    if not pairs:
-        return small_table(labelled.sparkSession, [], _INT8_REPORT_SCHEMA)
+def int8_quality(labelled: DataFrame, groups: Iterable[Mapping[str, tuple[RiskModel, RiskModel]]]) -> DataFrame:
+    """For each named pair of a source model and its int8 stand-in, both accuracies and how often they disagree.
+
+    The pairs of a group share one pass over the records.
+    """
+    reports = (checkpoint(_compare_pairs(labelled, pairs)) for pairs in groups)
+    return reduce(DataFrame.union, reports, small_table(labelled.sparkSession, [], _INT8_REPORT_SCHEMA))
+
+
+def _compare_pairs(labelled: DataFrame, pairs: Mapping[str, tuple[RiskModel, RiskModel]]) -> DataFrame:
     models, rows = {}, []
     for no, (name, (source, int8)) in enumerate(pairs.items()):
         models |= {f"source_{no}": source, f"int8_{no}": int8}

@@ -5,12 +5,14 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from riskloom.frames import aggregate_rows, in_long_tasks, require_columns, small_table, with_columns
+from riskloom.frames import aggregate, aggregate_rows, in_long_tasks, require_columns, with_columns
 from riskloom.functions.sql import count_true, literal, literals, number_array, quoted, unfold
 from riskloom.functions.values import month_start
 from riskloom.model import Feature
 from riskloom.operators.cleaning import clean_columns, clean_value
+from riskloom.operators.ordering import number_rows
 from riskloom.operators.profiles import NO_FOLD, ValueProfile
+from riskloom.workspace import checkpoint
 
 # The sketch's rank error is at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
@@ -93,23 +95,22 @@ def monthly_shift(records: DataFrame, profile: ValueProfile) -> DataFrame:
     return aggregate_rows(dated, ["month_start"], per_field)
 
 
-def feature_ranges(records: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """The minimum, maximum and sum of squares of each feature over the records."""
-    if not features:
-        schema = "feature_name string, feature_no int, min_value double, max_value double, square_sum double"
-        return small_table(records.sparkSession, [], schema)
-    columns = {f"_feature_{no}": feature for no, feature in enumerate(features)}
-    per_feature = unfold(
-        {
-            "feature_name": literal(feature.name),
-            "feature_no": literal(no),
-            "min_value": f"min({column})",
-            "max_value": f"max({column})",
-            "square_sum": f"sum({column} * {column})",
-        }
-        for no, (column, feature) in enumerate(columns.items())
+def feature_ranges(profile: ValueProfile) -> DataFrame:
+    """Each feature's minimum, maximum and sum of squares over the profiled rows, for any number of categories."""
+    scaled = f"(number - {profile.stat('mean', 'double')}) / {profile.stat('spread', 'double')} AS value"
+    measures = {"min_value": "min(value)", "max_value": "max(value)", "square_sum": "sum(rows * value * value)"}
+    numeric = aggregate(profile.filled_numbers().selectExpr("*", scaled), ["held_out", "field_no"], measures)
+    one_hot = profile.encoded_categories().selectExpr(
+        "*",
+        f"double(rows = {profile.stat('all_rows', 'bigint')}) AS min_value",
+        "1D AS max_value",
+        "double(rows) AS square_sum",
+    )
+    both = numeric.unionByName(one_hot, allowMissingColumns=True).where(f"held_out = {NO_FOLD}")
+    both = checkpoint(both.selectExpr("*", "category IS NOT NULL AS is_category"))
+    return number_rows(both, [], ["is_category", "field_no", "category"], "place").selectExpr(
+        f"{profile.feature_name()} AS feature_name", "int(place - 1) AS feature_no", *measures
     )
-    return aggregate_rows(with_features(records, columns), [], per_feature)
 
 
 def estimated_quantiles(cleaned: DataFrame, fields: Sequence[str], percentiles: Sequence[int]) -> DataFrame:

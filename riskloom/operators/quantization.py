@@ -9,6 +9,7 @@ from riskloom.frames import aggregate, small_table
 from riskloom.functions.sql import literal, literals
 from riskloom.model import LOGISTIC, RiskModel
 from riskloom.schema import CLASS_NAMES
+from riskloom.workspace import checkpoint, session_settings
 
 FORMAT_TAG = "logistic_int8_v1"
 INT8_LIMIT = 127
@@ -95,13 +96,16 @@ def parse_artifacts(artifacts: DataFrame) -> DataFrame:
         WHEN {member("format", "string")} IS DISTINCT FROM {literal(FORMAT_TAG)} THEN 'wrong_format'
         WHEN ({sound_members}) IS NOT TRUE THEN 'bad_members'
     END"""
-    return artifacts.selectExpr("*", f"{document} AS document").selectExpr(
+    columns = (
         *(column for column in artifacts.columns if column != "artifact_json"),
         f"{fault} AS fault",
         f"transform({integers}, item -> item * {member('weight_scale', 'double')}) AS weights",
         f"{member('intercept', 'double')} AS intercept",
         f"{member('features', 'array<string>')} AS features",
     )
+    # JSON allows a member to be given twice; the last one counts.
+    with session_settings(artifacts.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return checkpoint(artifacts.selectExpr("*", f"{document} AS document").selectExpr(*columns))
 
 
 def check_artifacts(artifacts: DataFrame, saved_models: DataFrame, model_inputs: DataFrame) -> DataFrame:
@@ -111,6 +115,7 @@ def check_artifacts(artifacts: DataFrame, saved_models: DataFrame, model_inputs:
     checked = parse_artifacts(artifacts).join(widths, "model_name", "left")
     return checked.selectExpr(
         "artifact_name",
+        "model_name",
         "coalesce(fault, IF(size(weights) = input_count, 'accepted', 'model_mismatch')) AS status",
         "IF(status = 'accepted', weights, NULL) AS weights",
         "IF(status = 'accepted', intercept, NULL) AS intercept",

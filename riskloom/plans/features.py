@@ -66,7 +66,7 @@ def preprocess_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that the same type-driven preprocessing yields for order lines, and their ranges."""
     lines = read_table(spark, data_dir, "lineitem").select(*LINE_ITEM_COLUMNS)
     profile = ValueProfile(clean_columns(lines, LINE_ITEM_COLUMNS), LINE_ITEM_COLUMNS)
-    return features.feature_ranges(lines, profile.all_features)
+    return features.feature_ranges(profile)
 
 
 def intake_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def quantize_weights(spark: SparkSession, data_dir: str, output_dir: str | None
 def int8_artifact_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each artifact is readable, rightly tagged, complete and fit for the model it names."""
     store = (store_table(spark, data_dir, name) for name in ("int8_artifacts", "saved_models", "model_inputs"))
-    return quantization.check_artifacts(*store)
+    return quantization.check_artifacts(*store).drop("model_name")
 
 
 def score_batch_int8(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,19 +1,21 @@
 """Loading int8 artifacts. An artifact holds weights only, and borrows the inputs of a saved model."""
 
+from collections.abc import Iterator
 from dataclasses import replace
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from riskloom.errors import ModelError
 from riskloom.functions.sql import literal
 from riskloom.model import LOGISTIC, RiskModel
-from riskloom.operators.quantization import FORMAT_TAG, parse_artifacts
+from riskloom.operators.quantization import FORMAT_TAG, check_artifacts, parse_artifacts
 from riskloom.schema import TABLE_SCHEMAS
 from riskloom.sources.model_store import LOGISTIC_MODEL, load_model, load_models, store_table
 from riskloom.workspace import exists
 
 INT8_ARTIFACT = "logistic_int8"
-MAX_ARTIFACTS = 10_000
+ARTIFACTS_AT_ONCE = 64
 
 _FAULTS = {
     "unreadable": "is not one whole JSON object",
@@ -48,19 +50,19 @@ def load_int8_model(
     return _standing_in(artifact, model)
 
 
-def load_sound_artifacts(spark: SparkSession, store: str) -> dict[str, tuple[RiskModel, RiskModel]]:
-    """For each artifact of a store that passes the checks: its saved model, and that model with its weights."""
-    linear = store_table(spark, store, "saved_models").where(f"model_family = {literal(LOGISTIC)}")
-    parsed = parse_artifacts(store_table(spark, store, "int8_artifacts").join(linear, "model_name", "left_semi"))
-    artifacts = parsed.take(MAX_ARTIFACTS + 1)
-    if len(artifacts) > MAX_ARTIFACTS:
-        raise ModelError(f"The store {store} holds more than {MAX_ARTIFACTS} artifacts")
-    models = load_models(spark, store, sorted({artifact.model_name for artifact in artifacts}))
-    return {
-        artifact.artifact_name: (model, _standing_in(artifact, model))
-        for artifact in artifacts
-        if not artifact.fault and _fits(artifact, model := models[artifact.model_name])
-    }
+def load_sound_artifacts(spark: SparkSession, store: str) -> Iterator[dict[str, tuple[RiskModel, RiskModel]]]:
+    """For each artifact of a store that passes the checks: its saved model, and that model with its weights.
+
+    They are checked on the cluster and come in groups, each small enough to be applied in one pass.
+    """
+    tables = (store_table(spark, store, name) for name in ("int8_artifacts", "saved_models", "model_inputs"))
+    sound = check_artifacts(*tables).where("status = 'accepted'")
+    for artifacts in batched(sound.toLocalIterator(), ARTIFACTS_AT_ONCE):
+        models = load_models(spark, store, sorted({artifact.model_name for artifact in artifacts}))
+        yield {
+            artifact.artifact_name: (models[artifact.model_name], _standing_in(artifact, models[artifact.model_name]))
+            for artifact in artifacts
+        }
 
 
 def _artifacts_at(spark: SparkSession, path: str, artifact_name: str | None) -> DataFrame:
