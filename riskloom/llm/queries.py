@@ -51,7 +51,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words a mix of one and a half times the corpus takes, repeats counted."""
     docs = read_table(spark, data_dir, "documents")
-    measured = scratch_table(docs.selectExpr("doc_id", "source", f"{WORD_COUNT} AS size", f"{PROSE_QUALITY} AS quality"))
+    measures = f"{WORD_COUNT} AS size", f"{PROSE_QUALITY} AS quality"
+    measured = scratch_table(docs.selectExpr("doc_id", "source", *measures))
     mixed = mix_sources(measured, cyclic_weights(measured, SOURCE_WEIGHTS), MIX_SHARE, MAX_EPOCHS, "size", "quality")
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source")
 

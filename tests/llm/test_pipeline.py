@@ -1,18 +1,16 @@
 """The stages of the corpus pipeline take effect one after another, and nothing fails on empty tables."""
 
-import inspect
+import json
 import re
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from riskloom.llm import queries
+from riskloom.llm.__main__ import QUERIES, main
 from riskloom.llm.fingerprints import build_lexicon, fingerprint_documents
 from riskloom.workspace import scratch_table
-from tests.llm.samples import documents, prose
-
-QUERIES = [item for _, item in inspect.getmembers(queries, inspect.isfunction) if item.__module__ == queries.__name__]
+from tests.llm.samples import document_rows, documents, prose
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, library_ids):
@@ -33,11 +31,21 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, library_ids):
     assert packed == {no: count * (len(library_ids(clean[no][1])) + 1) for no, count in ids[2].items()}
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_empty_results(spark, data_with, query):
     assert query(spark, data_with(documents=[], pages=[], embeddings=[], labels=[])).collect() == []
 
 
+def test_the_command_line_keeps_a_cache_between_runs(spark, data_with, tmp_path, capsys):
+    folder = data_with(documents=document_rows(["a b", "c", "a b"]))
+    entries = []
+    for _ in range(2):
+        main(f"token_counts --data-dir {folder} --output {tmp_path} --cache-dir {tmp_path}/cache".split())
+        assert json.loads(capsys.readouterr().out) == {"output": f"{tmp_path}/token_counts", "row_count": 3}
+        entries.append(sorted((tmp_path / "cache").rglob("*.parquet")))
+    assert entries[0] and entries[0] == entries[1]
+
+
 def test_no_documents_have_no_fingerprints_and_need_no_python(spark, capsys):
     docs = documents(spark, [(1, "text")]).where("doc_id = 2")
     signed = fingerprint_documents(scratch_table(docs), build_lexicon(docs))

@@ -4,7 +4,6 @@ import random
 from collections import Counter
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
