@@ -134,7 +134,7 @@ def shares(gains: np.ndarray) -> np.ndarray:
 def _best_splits(
     histograms: DataFrame, cells: Cells, amounts: Sequence[str], min_leaf_rows: int, tasks: int
 ) -> DataFrame:
-    """Per node, the split of the earliest turn that removes most squared error; the first feature and value on ties."""
+    """Per node, the split of the earliest turn that removes most squared error; the first feature on ties."""
     if max(cells.blocks.values()) > _FEW_BLOCKS:
         histograms = aggregate(histograms, list(_KEYS), {name: f"sum({name})" for name in amounts})
     rows, curvature = (name if name in amounts else "weight" for name in ("rows", "curvature"))
@@ -142,18 +142,18 @@ def _best_splits(
     imbalance = "(left_response * both_weight - both_response * left_weight)"
     # A rounded value stands for all numbers up to it. Halfway between two neighbouring doubles may be the upper one.
     halfway = "value" if cells.rounded else "value / 2 + next_value / 2"
-    # Gains are compared in single precision, so that the order of a sum doesn't decide a tie.
+    # One number ranks the cuts, which keeps the aggregation in generated code. Gains count in single precision,
+    # so that the order of a sum doesn't decide a tie.
+    merit = f"log2(float(greatest(gain, {_MIN_GAIN}D))) - IF(gain > {_MIN_GAIN}D, 2e2D * turn, 1e7D) - 1e-10D * slot"
+    members = ", ".join(f"max_by({name}, {merit}) AS {name}" for name in ("slot", "threshold", "gain", "left_response"))
     statement = f"""
-        SELECT tree, node, best.slot, best.threshold, best.gain,
-            nvl(try_divide(best.both_response, best.both_divisor), 0D) AS own_value,
-            nvl(try_divide(best.left_response, best.left_divisor), 0D) AS left_value,
-            nvl(try_divide(best.both_response - best.left_response, best.both_divisor - best.left_divisor), 0D)
-                AS right_value
+        SELECT tree, node, slot, threshold, gain,
+            nvl(try_divide(response, divisor), 0D) AS own_value,
+            nvl(try_divide(left_response, left_divisor), 0D) AS left_value,
+            nvl(try_divide(response - left_response, divisor - left_divisor), 0D) AS right_value
         FROM (
-            SELECT tree, node, min(struct(
-                gain <= {_MIN_GAIN}D AS useless, turn, -float(gain) AS loss, slot, threshold, gain,
-                left_response, both_response, left_{curvature} AS left_divisor, both_{curvature} AS both_divisor
-            )) AS best
+            SELECT tree, node, {members}, max_by(left_{curvature}, {merit}) AS left_divisor,
+                max_by(both_response, {merit}) AS response, max_by(both_{curvature}, {merit}) AS divisor
             FROM (
                 SELECT *, IF({halfway} < next_value, {halfway}, value) AS threshold, IF(
                     value < next_value AND least(left_{rows}, both_{rows} - left_{rows}) >= {min_leaf_rows},
@@ -175,7 +175,7 @@ def _best_splits(
 def _histograms(
     frontiers: Mapping[int, _Frontier], samples: Samples, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A block's amounts, summed by tree, open node, tried feature and value."""
+    """A block's amounts, summed by tree, open node, tried feature and value, in the order that Spark sorts by."""
     if (block := read_block(batches)) is None:
         return
     values, codes = _distinct(block.inputs.ravel())
@@ -204,9 +204,10 @@ def _histograms(
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values and each one's place among them, by hashing rather than sorting."""
+    """The distinct values in order and each one's place among them. Hashing first leaves far fewer to sort."""
     coded = pa.array(values).dictionary_encode()
-    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+    distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, ranks.take(coded.indices.to_numpy())
 
 
 def _leaves(values: np.ndarray, depths: np.ndarray | int) -> np.ndarray:
