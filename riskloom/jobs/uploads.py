@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.frames import broadcast_if_small, cached
+from riskloom.frames import broadcast_if_small, cached, lookup_join
 from riskloom.functions.risk import TIER_FLOORS, risk_columns, risk_tier
 from riskloom.functions.sql import literal
 from riskloom.model import RiskModel
@@ -24,6 +24,10 @@ UPLOADS_PER_SHELF = 10_000
 
 _ROWS_PER_FILE = 1_000_000
 _SHELF = f"upload_id div {UPLOADS_PER_SHELF}"
+
+# Wrapped in a struct, a null clinic joins like any other.
+_CLINIC = "struct(clinic_id) AS _clinic"
+
 _RESULT_SCHEMA = (
     "upload_id bigint, sample_id bigint, risk_label string, positive_probability double, "
     "risk_note string, shelf bigint"
@@ -105,17 +109,18 @@ def preview_uploads(uploads: DataFrame, model: RiskModel, shown: int = PREVIEW_R
 def update_downloads(uploads: DataFrame, model: RiskModel, output_dir: str) -> DataFrame:
     """Merge uploads into ``downloads``, which holds the scores of each clinic's newest accepted upload.
 
-    Only uploads that beat the stored one are scored, and each replaces its clinic's partition whole.
+    Only uploads that beat the stored one are parsed, and the winner replaces its clinic's partition whole.
     So the table is the same whether uploads come at once, in any order, or more than once.
     """
     spark, path = uploads.sparkSession, f"{output_dir}/downloads"
     version = ["clinic_id", "received_at", "upload_id"]
-    accepted = uploads.select(version).join(admission(upload_rows(uploads)).where(ACCEPTED), "upload_id", "left_semi")
-    winners = newest_per_clinic(accepted)
     if exists(spark, path):
         stored = newest_per_clinic(spark.read.schema(_DOWNLOAD_SCHEMA).parquet(path))
-        winners = newest_per_clinic(winners.unionByName(stored)).join(stored, "upload_id", "left_anti")
-    winners = broadcast_if_small(checkpoint(winners))
+        stored = checkpoint(stored.selectExpr(_CLINIC, "struct(received_at, upload_id) AS _stored"))
+        compared = lookup_join(uploads.selectExpr("*", _CLINIC), stored, ["_clinic"], ["upload_id"])
+        uploads = compared.where("_stored IS NULL OR struct(received_at, upload_id) > _stored")
+    accepted = uploads.select(version).join(admission(upload_rows(uploads)).where(ACCEPTED), "upload_id", "left_semi")
+    winners = broadcast_if_small(checkpoint(newest_per_clinic(accepted)))
 
     rows = upload_rows(uploads.join(winners, "upload_id", "left_semi")).where("row_no > 0")
     scores = with_probability(rows, model).join(winners, "upload_id")
