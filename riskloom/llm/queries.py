@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.frames import aggregate, broadcast_if_small, spread
+from riskloom.llm.fingerprints import build_lexicon, fingerprint_documents
 from riskloom.llm.language_id import identify_languages, learn_languages
 from riskloom.llm.license_templates import MARKS, NAMES, NOTICES
 from riskloom.llm.licenses import SCANNED_WORDS, find_licenses
@@ -57,6 +58,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's signatures and fingerprint under the corpus's own lexicon."""
+    docs = read_table(spark, data_dir, "documents")
+    return fingerprint_documents(docs, build_lexicon(docs))
+
+
 def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Every document's bytes and tokens, and whether it overflows a sequence. Runs can share a `cache_dir`."""
     docs, tokenizer = spread(read_table(spark, data_dir, "documents")), Tokenizer(spark, tokenizer_path(TOKENIZER_FILE))
