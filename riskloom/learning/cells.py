@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -31,7 +32,8 @@ class Cells(NamedTuple):
     rounded: bool
 
 
-class Block(NamedTuple):
+@dataclass(eq=False)
+class Block:
     """Inside a task: some cells of one fit, and their inputs with one line per feature."""
 
     table: pa.Table
@@ -42,6 +44,18 @@ class Block(NamedTuple):
         """One value per cell."""
         return self.table[name].to_numpy()
 
+    @cached_property
+    def coded_inputs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The inputs, laid end to end and `coded`."""
+        return coded(self.inputs.ravel())
+
+
+def coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order and each one's place among them. Hashing first leaves far fewer to sort."""
+    hashed = pa.array(values).dictionary_encode()
+    distinct, ranks = np.unique(hashed.dictionary.to_numpy(), return_inverse=True)
+    return distinct, ranks.take(hashed.indices.to_numpy())
+
 
 def merge_into_cells(rows: DataFrame, features: Mapping[int, Sequence[Feature]], rounded: bool = False) -> Cells:
     """The cells of each fit, named by the fold it holds out. Equal rows are merged before they are copied to the fits.

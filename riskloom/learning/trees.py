@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.errors import ModelError
 from riskloom.frames import aggregate
-from riskloom.learning.cells import Block, Cells, read_block
+from riskloom.learning.cells import Block, Cells, coded, read_block
 from riskloom.model import LEAF, Tree
 from riskloom.workspace import session_settings
 
@@ -126,6 +126,30 @@ def grow(
             saplings[no].advance({name: column[start:stop] for name, column in columns.items()})
 
 
+def grow_in_block(block: Block, sapling: Sapling, amounts: Mapping[str, np.ndarray], rounded: bool) -> None:
+    """Inside a task: `grow` for a boosted tree whose fit has only this block, so that there is nothing to add up."""
+    cells = np.arange(block.inputs.shape[1])
+    while len(sapling.open_nodes):
+        histogram = _histogram(block, sapling.frontier(), cells, amounts)
+        node, slot, value = histogram["node"], histogram["slot"], histogram["value"]
+        is_last = (np.diff(node, append=-1) != 0) | (np.diff(slot, append=-1) != 0)
+        line, left, both = is_last.cumsum() - is_last, {}, {}
+        for name in amounts:
+            totals = np.bincount(line, histogram[name])
+            left[name], both[name] = histogram[name].cumsum() - (totals.cumsum() - totals)[line], totals[line]
+        imbalance = left["response"] * both["weight"] - both["response"] * left["weight"]
+        halfway, next_value = value if rounded else value / 2 + np.roll(value, -1) / 2, np.roll(value, -1)
+        cuts = histogram | {
+            "threshold": np.where(halfway < next_value, halfway, value),
+            "gain": _ratio(imbalance**2, both["weight"] * left["weight"] * (both["weight"] - left["weight"])),
+            "own_value": _ratio(both["response"], both["curvature"]),
+            "left_value": _ratio(left["response"], left["curvature"]),
+            "right_value": _ratio(both["response"] - left["response"], both["curvature"] - left["curvature"]),
+        }
+        best = [np.where(node == own, cuts["gain"].astype(np.float32), -1).argmax() for own in np.unique(node)]
+        sapling.advance({name: column[best] for name, column in cuts.items()})
+
+
 def shares(gains: np.ndarray) -> np.ndarray:
     """Gains scaled to a sum of 1, unless there are none."""
     return gains / (gains.sum() or 1.0)
@@ -175,39 +199,37 @@ def _best_splits(
 def _histograms(
     frontiers: Mapping[int, _Frontier], samples: Samples, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A block's amounts, summed by tree, open node, tried feature and value, in the order that Spark sorts by."""
-    if (block := read_block(batches)) is None:
-        return
-    values, codes = _distinct(block.inputs.ravel())
-    features, size = block.inputs.shape
-    for no, cells, amounts in samples(block):
-        if no not in frontiers:
-            continue
-        tree, open_nodes, turns = frontiers[no]
-        # A closed node has the extra last place, at which no feature is tried.
-        place_of = np.full(len(tree.slot), len(open_nodes))
-        place_of[open_nodes] = np.arange(len(open_nodes))
-        places = place_of.take(tree.route(block.inputs, cells))
-        members, slots = np.nonzero(np.vstack([turns >= 0, np.zeros(features, bool)]).take(places, axis=0))
-        lines = places.take(members) * features + slots
-        keys, bins = _distinct(lines * len(values) + codes.take(slots * size + cells.take(members)))
-        lines = keys // len(values)
-        histogram = {
-            "tree": np.full(len(keys), no, np.int32),
-            "node": open_nodes.take(lines // features),
-            "slot": (lines % features).astype(np.int16),
-            "turn": turns.take(lines),
-            "value": values.take(keys % len(values)),
-        }
-        sums = {name: np.bincount(bins, amount.take(members)).astype(float) for name, amount in amounts.items()}
-        yield pa.record_batch(histogram | sums)
-
-
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in order and each one's place among them. Hashing first leaves far fewer to sort."""
-    coded = pa.array(values).dictionary_encode()
-    distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, ranks.take(coded.indices.to_numpy())
+    block = read_block(batches)
+    for no, cells, amounts in samples(block) if block else ():
+        if no in frontiers:
+            histogram = _histogram(block, frontiers[no], cells, amounts)
+            yield pa.record_batch({"tree": np.full(len(histogram["node"]), no, np.int32)} | histogram)
+
+
+def _histogram(
+    block: Block, frontier: _Frontier, cells: np.ndarray, amounts: Mapping[str, np.ndarray]
+) -> dict[str, np.ndarray]:
+    """Some cells' amounts, summed by open node, tried feature and value, and in that order."""
+    (tree, open_nodes, turns), (values, codes), (features, size) = frontier, block.coded_inputs, block.inputs.shape
+    # A closed node has the extra last place, at which no feature is tried.
+    place_of = np.full(len(tree.slot), len(open_nodes))
+    place_of[open_nodes] = np.arange(len(open_nodes))
+    places = place_of.take(tree.route(block.inputs, cells))
+    members, slots = np.nonzero(np.vstack([turns >= 0, np.zeros(features, bool)]).take(places, axis=0))
+    lines = places.take(members) * features + slots
+    keys, bins = coded(lines * len(values) + codes.take(slots * size + cells.take(members)))
+    lines = keys // len(values)
+    return {
+        "node": open_nodes.take(lines // features),
+        "slot": (lines % features).astype(np.int16),
+        "turn": turns.take(lines),
+        "value": values.take(keys % len(values)),
+        **{name: np.bincount(bins, amount.take(members)).astype(float) for name, amount in amounts.items()},
+    }
+
+
+def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return np.divide(part, whole, out=np.zeros(len(part)), where=whole != 0)
 
 
 def _leaves(values: np.ndarray, depths: np.ndarray | int) -> np.ndarray:
