@@ -7,22 +7,26 @@ from collections.abc import Iterator, Sequence
 from importlib.metadata import version
 from itertools import batched, chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from riskloom.errors import InputError
-from riskloom.llm.batches import cut_bytes, cut_lists, list_values, offsets_of, portions, text_bytes
+from riskloom.llm.batches import cut_bytes, cut_lists, list_values, offsets_of, portions, text_bytes, translated
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _PORTION_BYTES = 16 * 2**20
+_MEMORY_BYTES = 32 * 2**20
 _TEXTS_AT_ONCE = 32
 _WORDS_PER_RUN = 128
+_CLAUSE_MARKS = ".,;:!?"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -44,15 +48,19 @@ class Tokenizer:
         content = Path(path).read_bytes()
         self.digest = hashlib.sha256(f"{library} {version(library)}\n".encode() + content).hexdigest()
         loaded = _load_json(content) if library == "tokenizers" else (SentencePieceProcessor(model_proto=content), None)
-        self._shared = spark.sparkContext.broadcast(loaded)
+        # A worker keeps its copy of a broadcast between tasks, and with it the words that it has encoded.
+        memory = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.uint32()))}
+        self._shared = spark.sparkContext.broadcast((*loaded, memory))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Inside a task: one portion of the texts after another, with its ids end to end and their offsets."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model, token_bytes = self._shared.value
+        model, token_bytes, memory = self._shared.value
         for portion in portions(texts, _PORTION_BYTES):
-            own = texts[portion]
-            yield portion, *(_encode(model, own) if token_bytes is None else _encode_by_word(model, token_bytes, own))
+            if token_bytes is None:
+                yield portion, *_encode(model, texts[portion])
+            else:
+                yield portion, *_encode_by_word(model, token_bytes, memory, texts[portion])
 
 
 def _load_json(content: bytes) -> tuple[tokenizers.Tokenizer, np.ndarray | None]:
@@ -69,7 +77,7 @@ def _load_json(content: bytes) -> tuple[tokenizers.Tokenizer, np.ndarray | None]
 
 
 def _treats_words_alone(spec: dict) -> bool:
-    """Whether it is plain byte-level BPE, whose tokens never reach over a space that follows a visible character."""
+    """Whether it is plain byte-level BPE, whose tokens, added ones too, never reach over a word border."""
     splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
     return (
         spec["normalizer"] is None
@@ -77,7 +85,8 @@ def _treats_words_alone(spec: dict) -> bool:
         and model["type"] == "BPE"
         and not any(model[name] for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and model["vocab"].keys() >= set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in spec["added_tokens"])
+        and not any(token[name] for token in spec["added_tokens"] for name in ("lstrip", "rstrip", "single_word"))
+        and all(set(token["content"]).isdisjoint(f" \n{_CLAUSE_MARKS}") for token in spec["added_tokens"])
     )
 
 
@@ -93,33 +102,52 @@ def _encode(model: tokenizers.Tokenizer | SentencePieceProcessor, texts: pa.Arra
 
 
 def _encode_by_word(
-    model: tokenizers.Tokenizer, token_bytes: np.ndarray, texts: pa.Array
+    model: tokenizers.Tokenizer, token_bytes: np.ndarray, memory: dict[str, pa.Array], texts: pa.Array
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The same as `_encode` and several times faster, since the library sees each distinct word only once."""
+    """The same as `_encode` and many times faster, since the library sees only words that `memory` lacks, once."""
     data, offsets = text_bytes(texts)
-    if not data.size:
-        return _encode(model, texts)
     borders = _word_borders(data)
     borders[offsets] = True
-    cuts = np.flatnonzero(borders)
+    cuts = np.flatnonzero(borders).astype(np.int32)
     words = cut_bytes(data, cuts).dictionary_encode()
 
-    # A call per word is slow, so words go in runs wherever the library will part them again by itself.
-    spellings, starts = text_bytes(words.dictionary)
+    places = pc.index_in(words.dictionary, memory["words"]).fill_null(-1).to_numpy()
+    is_new = places < 0
+    places = np.where(is_new, len(memory["words"]) + is_new.cumsum() - 1, places)
+    new_words = words.dictionary.filter(is_new)
+    word_ids = pa.concat_arrays([memory["ids"], _encode_words(model, token_bytes, new_words)])
+    if memory["words"].nbytes + new_words.nbytes + word_ids.nbytes <= _MEMORY_BYTES:
+        memory.update(words=pa.concat_arrays([memory["words"], new_words]), ids=word_ids)
+
+    in_order = word_ids.take(places).take(words.indices)
+    text_starts = in_order.offsets.take(np.searchsorted(cuts, offsets.astype(np.int32)))
+    return in_order.values.to_numpy(), text_starts.to_numpy().astype(np.int64)
+
+
+def _encode_words(model: tokenizers.Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.ListArray:
+    """Each word's ids. A call per word is slow, so words go in runs wherever the library parts them again itself."""
+    spellings, starts = text_bytes(words)
     ends_run = ~_word_borders(spellings)[starts]
     ends_run[::_WORDS_PER_RUN] = True
     ids = _encode(model, cut_bytes(spellings, starts[ends_run]))[0]
-    word_ids = cut_lists(ids, np.searchsorted(offsets_of(token_bytes[ids]), starts))
-
-    ids, word_offsets = list_values(word_ids.take(words.indices))
-    return ids, word_offsets[np.searchsorted(cuts, offsets)]
+    return cut_lists(ids, np.searchsorted(offsets_of(token_bytes[ids]), starts))
 
 
 def _word_borders(data: np.ndarray) -> np.ndarray:
-    """For each place between bytes: whether a space follows there on visible ASCII or on U+00C0 to U+07FF."""
+    """For each place between bytes, whether the byte-level pattern cuts there, and cuts both sides as it would alone.
+
+    It does between a visible character and a space or line feed, between an ASCII letter and a mark that ends a
+    clause, and after a single line feed between visible characters.
+    """
+    visible = (data > 0x20) & (data < 0x7F)
+    opens_two_bytes = (data >= 0xC3) & (data <= 0xDF)
+    ends_visible, line_feed = visible | np.r_[False, opens_two_bytes[:-1]], data == 0x0A
     borders = np.zeros(len(data) + 1, bool)
-    borders[1:] = (data > 0x20) & (data < 0x7F)
-    borders[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    borders[:-1] &= data == 0x20
-    borders[-1] = False
+    borders[1:-1] = ends_visible[:-1] & (line_feed[1:] | (data[1:] == 0x20))
+    borders[1:-1] |= _is_one_of(data[:-1], ascii_letters) & _is_one_of(data[1:], _CLAUSE_MARKS)
+    borders[2:-1] |= ends_visible[:-2] & line_feed[1:-1] & (visible[2:] | opens_two_bytes[2:])
     return borders
+
+
+def _is_one_of(data: np.ndarray, characters: str) -> np.ndarray:
+    return translated(data, bytes(chr(byte) in characters for byte in range(256))).view(bool)

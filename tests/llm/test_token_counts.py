@@ -20,7 +20,8 @@ from riskloom.llm.tokenizer import Tokenizer, tokenizer_path
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, document_rows, documents, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\x85", "\u3000", "\x1c", "a", "The", "é", "'s", "'", "1", "!", "日", "😀"]
+FRAGMENTS = [" ", "  ", "\n", "\r\n", "\t", "\u00a0", "\x85", "\u3000", "\x1c"]
+FRAGMENTS += ["a", "The", "é", "×", "'s", "'", "1", "!", ".", ",", ".\n", "日", "😀"]
 TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "<|", "endoftext|>"]) | st.text(max_size=2)).map("".join)
 
 
@@ -29,7 +30,7 @@ def ids_by(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
     return [ids[start:stop].tolist() for _, ids, offsets in encoded for start, stop in pairwise(offsets)]
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=1_000)
 @given(st.lists(TEXTS, max_size=6))
 def test_encoding_each_word_once_changes_no_id(tokenizer, library_ids, texts):
     assert ids_by(tokenizer, texts) == [library_ids(text) for text in texts]
