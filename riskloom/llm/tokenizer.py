@@ -22,8 +22,8 @@ from riskloom.llm.batches import cut_bytes, cut_lists, list_values, offsets_of,
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-_PORTION_BYTES = 16 * 2**20
-_MEMORY_BYTES = 32 * 2**20
+_PORTION_BYTES = 4 * 2**20
+_MEMORY_BYTES = 16 * 2**20
 _TEXTS_AT_ONCE = 32
 _WORDS_PER_RUN = 128
 _CLAUSE_MARKS = ".,;:!?"
@@ -111,9 +111,12 @@ def _encode_by_word(
     cuts = np.flatnonzero(borders).astype(np.int32)
     words = cut_bytes(data, cuts).dictionary_encode()
 
-    places = pc.index_in(words.dictionary, memory["words"]).fill_null(-1).to_numpy()
+    # The remembered words are looked up among the portion's, which makes for the smaller hash table.
+    matches = pc.index_in(memory["words"], words.dictionary)
+    places = np.full(len(words.dictionary), -1)
+    places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
     is_new = places < 0
-    places = np.where(is_new, len(memory["words"]) + is_new.cumsum() - 1, places)
+    places[is_new] = len(memory["words"]) + np.arange(is_new.sum())
     new_words = words.dictionary.filter(is_new)
     word_ids = pa.concat_arrays([memory["ids"], _encode_words(model, token_bytes, new_words)])
     if memory["words"].nbytes + new_words.nbytes + word_ids.nbytes <= _MEMORY_BYTES:
