@@ -81,8 +81,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
         return kept.append_column("sequence_id", [places[0]]).append_column("offset", [places[1]])
 
     shards = max(1, math.ceil(short_count / shard_pieces))
-    dealt = stored.where(f"length < {capacity}").withColumn(shard, F.pmod(F.xxhash64("sequence_id"), shards))
-    return dealt.groupBy(shard).applyInArrow(pack, stored.schema).unionByName(stored.where(f"length = {capacity}"))
+    short = stored.where(f"length < {capacity}").withColumn(shard, F.expr(f"pmod(hash(sequence_id), {shards})"))
+    packed = short.repartitionById(shards, shard).groupBy(shard).applyInArrow(pack, stored.schema)
+    return packed.unionByName(stored.where(f"length = {capacity}"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
