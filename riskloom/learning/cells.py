@@ -21,7 +21,7 @@ from riskloom.operators.ordering import with_bins
 from riskloom.operators.profiles import NO_FOLD, ValueProfile
 from riskloom.workspace import checkpoint
 
-BLOCK_CELLS = 65_536
+BLOCK_CELLS = 131_072
 
 
 class Cells(NamedTuple):
