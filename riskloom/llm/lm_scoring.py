@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.frames import aggregate
 from riskloom.llm.batches import cut_bytes, cut_lists, list_values, portions, text_bytes, translated
+from riskloom.llm.repeats import with_serials
 from riskloom.llm.texts import WHOLE_TEXT
 from riskloom.workspace import scratch_table
 
@@ -66,7 +67,8 @@ def cross_entropy_difference(
     The vocabulary holds the tokens of up to `MAX_TOKEN_BYTES` that occur twice and make up `min_share` of either
     corpus, hence ``2 / min_share`` at most; all others are one unknown token. A context's bigrams are smoothed with
     `prior_tokens` of the add-one unigram model. A token's own occurrence is left out of the counts that judge it, or
-    the score would mostly tell which rows were marked. Without target rows, every score is 0.
+    the score would mostly tell which rows were marked. Without target rows, every score is 0. Repeated rows each
+    count and each get a result; they are dealt over the blocks like any others.
     """
     spark = docs.sparkSession
     texts = docs.selectExpr("doc_id", f"{WHOLE_TEXT} AS text", f"coalesce(boolean({is_target}), false) AS is_target")
@@ -83,7 +85,7 @@ def cross_entropy_difference(
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         return _losses(block, replies, counts.value, id_bits, prior_tokens)
 
-    dealt = texts.selectExpr("*", f"pmod(xxhash64(doc_id, text), {blocks}) AS block")
+    dealt = with_serials(texts).selectExpr(*texts.columns, f"pmod(xxhash64(doc_id, serial), {blocks}) AS block")
     by_block = dealt.mapInArrow(encode, _extended(dealt.drop("text"), "ids array<int>")).groupBy("block")
     requests = by_block.applyInArrow(lambda block: _requests(block, id_bits, blocks), _REQUEST_SCHEMA)
     replies = requests.groupBy("shard").applyInArrow(_replies, _REPLY_SCHEMA)

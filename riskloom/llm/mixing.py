@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.frames import aggregate, lookup_join, unused_name
 from riskloom.functions.sql import literal, number_array
+from riskloom.llm.repeats import with_serials
 from riskloom.llm.sampling import uniform
 from riskloom.llm.texts import WORD_COUNT
 from riskloom.operators.ordering import number_rows, sum_before
@@ -53,17 +54,18 @@ def mix_sources(
     misses its target by at most half of one. `size` and `quality` are SQL, such as the name of a token count.
 
     Null is a source of its own, and a source without a positive weight gives nothing. Nor does a document of no
-    size. One whose quality is null or not positive comes last. Rows with the same id and quality tie, and are taken
-    or left together. Columns that bear the name of a result are replaced.
+    size. One whose quality is null or not positive comes last. Rows that share an id, or have none, each draw a key
+    of their own. Columns that bear the name of a result are replaced.
     """
+    origin, plan, own, serial = (unused_name(docs, name) for name in ("origin", "plan", "own", "serial"))
     size = f"greatest(bigint({size}), 0)"
     bounded = f"least(greatest(nanvl(double({quality}), 0D), {literal(1 / _QUALITY_LIMIT)}), {literal(_QUALITY_LIMIT)})"
-    key = f"-ln({uniform(f'xxhash64(doc_id, {seed})')}) / {bounded}"
+    docs = with_serials(docs, serial, f"{_ORIGIN}, {size}, {bounded}")
+    key = f"-ln({uniform(f'xxhash64(doc_id, {seed}, nullif({serial}, 0))')}) / {bounded}"
     keyed = scratch_table(docs.selectExpr(f"{_ORIGIN} AS origin", f"{size} AS size", f"{key} AS key"))
     quotas = _quotas(keyed, weights, total_share, max_epochs)
     plans = checkpoint(quotas.join(_cutoffs(keyed, quotas), "origin", "left"))
 
-    origin, plan, own = (unused_name(docs, name) for name in ("origin", "plan", "own"))
     plans = plans.selectExpr(f"origin AS {origin}", f"struct(source_size, target, epochs, cutoff, inclusive) AS {plan}")
     planned = lookup_join(docs.withColumn(origin, F.expr(_ORIGIN)), plans, [origin], ["doc_id"])
     planned = planned.withColumn(own, F.expr(f"named_struct('size', {size}, 'key', {key})"))
@@ -74,7 +76,7 @@ def mix_sources(
         "target": f"{plan}.target",
         "copies": f"IF({own}.size > 0, {plan}.epochs + IF({drawn}, 1, 0), 0)",
     }
-    return planned.withColumns({name: F.expr(sql) for name, sql in results.items()}).drop(origin, plan, own)
+    return planned.withColumns({name: F.expr(sql) for name, sql in results.items()}).drop(origin, plan, own, serial)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

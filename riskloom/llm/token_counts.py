@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.frames import aggregate, broadcast_if_small, lookup_join
+from riskloom.llm.repeats import with_serials
 from riskloom.llm.texts import WHOLE_TEXT
 from riskloom.llm.tokenizer import Tokenizer
 from riskloom.workspace import exists, scratch_table
@@ -18,7 +19,7 @@ _CACHE_SCHEMA = "digest binary, n_tokens bigint"
 _DIGEST = "unhex(sha2(content, 256)) AS digest"
 
 # Tells a text's copies apart, in few enough bytes that the chosen ones can usually be broadcast.
-_COPY = "xxhash64(doc_id, content) AS copy"
+_COPY = "xxhash64(doc_id, serial) AS copy"
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str, content: str = WHOLE_TEXT) -> DataFrame:
@@ -26,10 +27,11 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str, content:
 
     `content` is SQL for what is digested and counted. By default it only makes null empty and replaces invalid
     bytes, since any further normalising can change a count. `cache_dir` gets a Parquet folder for each tokenizer
-    digest, which is only ever appended to. An entry that two runs both add does no harm.
+    digest, which is only ever appended to. An entry that two runs both add does no harm. Repeated rows each get a
+    result, and their text is encoded once like any other.
     """
     spark, folder = docs.sparkSession, f"{cache_dir}/tokenizer={tokenizer.digest}"
-    contents = docs.selectExpr("doc_id", f"coalesce({content}, '') AS content")
+    contents = with_serials(docs.selectExpr("doc_id", f"coalesce({content}, '') AS content"), content="content")
     rows = scratch_table(contents.selectExpr("doc_id", _DIGEST, _COPY, "bigint(octet_length(content)) AS n_bytes"))
     distinct = aggregate(rows, ["digest"], {"copy": "min(copy)"})
 

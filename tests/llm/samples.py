@@ -21,7 +21,10 @@ ODD_TEXTS = [
 ]
 
 # Names that operators use for results or while working.
-CLASHING_NAMES = ("score", "key", "_key", "node", "root", "found", "plan", "origin", "own", "size", "epoch", "a.b")
+CLASHING_NAMES = (
+    *("score", "key", "_key", "node", "root", "found", "plan", "origin", "own", "size", "epoch", "a.b"),
+    *("serial", "id", "row", "place", "content", "count"),
+)
 
 
 def prose(seed: int, words: int, syllables: str = "ka lo mi nu pe ra si to vu ze ba do") -> str:
