@@ -1,24 +1,30 @@
 """Streams that watch the quality of arriving training data and of the models in use."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.frames import aggregate
 from riskloom.functions.metrics import confusion_counts, rate_columns
-from riskloom.functions.sql import any_null
+from riskloom.functions.sql import any_null, unfold
 from riskloom.functions.values import VISIT_TIME, month_start
 from riskloom.operators.cleaning import clean_records
 from riskloom.operators.evaluation import usable_scores
-from riskloom.schema import FIELDS, TRAINING_COLUMNS
+from riskloom.schema import FIELDS, NUMERIC_FIELDS, TRAINING_COLUMNS
 from riskloom.streaming.runner import BATCH_TIME, IS_FIRST_ARRIVAL, LARGE_STATE, SMALL_STATE, RunningStream, start
 from riskloom.streaming.tables import KeyedTable
 
+# The records that each counter counts.
 _COUNTERS = {
-    "row_count": "count(*)",
-    "incomplete_rows": "count_if(incomplete)",
-    "unlabelled_rows": "count_if(label IS NULL)",
-    "positives": "count_if(label = 1)",
+    "row_count": "true",
+    "incomplete_rows": any_null(FIELDS),
+    "unlabelled_rows": "label IS NULL",
+    "positives": "label = 1",
 }
 
+# Adding zero turns -0.0 into 0.0, which it equals.
+_VALUES = ", ".join(f"{name} + 0 AS {name}" if name in NUMERIC_FIELDS else name for name in TRAINING_COLUMNS)
+_COMBINATION = f"unhex(left(sha2(to_json(struct({_VALUES})), 256), 32))"
+
 
 def counter_table(output_dir: str) -> KeyedTable:
     """The ``validation_counters`` table that `count_faults` keeps."""
@@ -38,27 +44,30 @@ def metric_table(output_dir: str) -> KeyedTable:
 def count_faults(records: DataFrame, output_dir: str, every: str | None = None) -> RunningStream:
     """Keep monthly counts of incomplete, unlabelled, positive and repeated training records.
 
-    One aggregation holds both a row of running counters per month (with a null ``combination``) and a
-    row per distinct combination of values. Each batch adds its new combinations to the stored ones.
+    Per month, one aggregation holds a row for each counter and a 128-bit digest for each distinct combination
+    of values, however long those are. Each batch adds its new combinations to the stored ones, and a counter
+    that it leaves alone keeps its stored value.
     """
     table = counter_table(output_dir)
-    keyed = clean_records(records).selectExpr(
-        f"{month_start(VISIT_TIME)} AS month_start",
-        f"{any_null(FIELDS)} AS incomplete",
-        "label",
-        BATCH_TIME,
-        f"explode(array(NULL, struct({', '.join(TRAINING_COLUMNS)}))) AS combination",
-    )
-    updates = aggregate(keyed, ["month_start", "combination"], _COUNTERS | {"is_new": IS_FIRST_ARRIVAL})
+    entries = [
+        {"counter": f"IF({condition}, '{name}', NULL)", "combination": "binary(NULL)"}
+        for name, condition in _COUNTERS.items()
+    ]
+    entries.append({"counter": "string(NULL)", "combination": _COMBINATION})
+    keyed = clean_records(records).selectExpr(f"{month_start(VISIT_TIME)} AS month_start", BATCH_TIME, unfold(entries))
+    keyed = keyed.where("counter IS NOT NULL OR combination IS NOT NULL")
+    state = {"rows": "count(*)", "is_new": IS_FIRST_ARRIVAL}
+    updates = aggregate(keyed, ["month_start", "counter", "combination"], state)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        measures = {name: f"max(IF(combination IS NULL, {name}, NULL))" for name in _COUNTERS}
+        measures = {name: f"max(IF(counter = '{name}', rows, NULL))" for name in _COUNTERS}
         measures["new_combinations"] = "count_if(is_new AND combination IS NOT NULL)"
-        earlier = table.read(batch.sparkSession, before=batch_id)
-        known = earlier.selectExpr("month_start", "row_count - repeated_rows AS known_combinations")
-        months = aggregate(batch, ["month_start"], measures).join(known, "month_start", "left")
-        repeated = "row_count - coalesce(known_combinations, 0) - new_combinations AS repeated_rows"
-        table.write(months.selectExpr("month_start", *_COUNTERS, repeated), batch_id)
+        earlier = table.read(batch.sparkSession, before=batch_id).selectExpr("struct(*) AS stored")
+        same_month = F.expr("month_start <=> stored.month_start")
+        months = aggregate(batch, ["month_start"], measures).join(earlier, same_month, "left")
+        counters = (f"coalesce({name}, stored.{name}, 0) AS {name}" for name in _COUNTERS)
+        repeated = "row_count - nvl(stored.row_count - stored.repeated_rows, 0) - new_combinations AS repeated_rows"
+        table.write(months.selectExpr("month_start", *counters, repeated), batch_id)
 
     return RunningStream(start(updates, write, output_dir, every, LARGE_STATE), table)
 

@@ -1,9 +1,11 @@
 """Streams give the same result whatever the arrival order, and after a stop at the worst moment."""
 
 import shutil
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -57,6 +59,17 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, awkward_di
         assert_same_rows(upload_tables(output_dir)[1].read(spark), run_sql(awkward_dir, SCORE_CSV_UPLOADS))
 
 
+def test_counters_outlast_a_batch_that_leaves_them_alone(spark, small_dir, tmp_path):
+    schema, inbox = pq.read_schema(f"{small_dir}/screenings.parquet"), tmp_path / "screenings.parquet"
+    visit = {"record_id": 1, "received_at": datetime(2024, 5, 9), "gender": "x" * 10_000, "age": 0.0, "diabetes": "0"}
+    batches = [[visit, visit | {"diabetes": "1"}, visit | {"diabetes": None}], [visit | {"age": -0.0}]]
+    inbox.mkdir()
+    for no, rows in enumerate(batches):
+        pq.write_table(pa.Table.from_pylist(rows, schema), inbox / f"{no}.parquet")
+        counters = streams.stream_validation_counters(spark, str(tmp_path), f"{tmp_path}/output")
+    assert_same_rows(counters, [(date(2024, 5, 1), 4, 4, 1, 1, 1)])
+
+
 def test_a_keyed_table_reads_back_to_its_last_snapshot_and_skips_an_unfinished_batch(spark, tmp_path):
     table = KeyedTable(str(tmp_path), "key int, value string", ["key"], snapshot_every=2)
     batches = [[(1, "a"), (2, "a"), (None, "a")], [(2, None), (3, "b")], [(None, "c")], [(3, "d")]]
