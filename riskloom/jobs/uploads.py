@@ -97,11 +97,11 @@ def result_file(spark: SparkSession, output_dir: str, upload_id: int) -> bytes |
 
 
 def preview_uploads(uploads: DataFrame, model: RiskModel, shown: int = PREVIEW_ROWS) -> DataFrame:
-    """The first scored rows of each accepted upload. Every row is checked, but only those shown are scored."""
-    rows = upload_rows(uploads)
-    accepted = admission(rows).where(ACCEPTED).selectExpr("upload_id", "row_count AS total_rows")
-    first_rows = with_probability(rows.where(f"row_no >= 1 AND row_no <= {shown}"), model)
-    return first_rows.join(accepted, "upload_id").selectExpr(
+    """The first scored rows of each accepted upload. One parse checks every row, and only those shown are scored."""
+    head = f"collect_list(struct(row_no, {', '.join(FIELDS)})) FILTER (WHERE row_no BETWEEN 1 AND {shown})"
+    accepted = admission(upload_rows(uploads), gathered={"head": head}).where(ACCEPTED)
+    first_rows = accepted.selectExpr("upload_id", "row_count AS total_rows", "inline(head)")
+    return with_probability(first_rows, model).selectExpr(
         "upload_id", "row_no AS sample_id", "total_rows", *risk_columns(note=False)
     )
 

@@ -51,17 +51,21 @@ def upload_rows(uploads: DataFrame, workbooks: bool = False) -> DataFrame:
     )
 
 
-def admission(rows: DataFrame, tallies: Mapping[str, str] | None = None) -> DataFrame:
+def admission(
+    rows: DataFrame, tallies: Mapping[str, str] | None = None, gathered: Mapping[str, str] | None = None
+) -> DataFrame:
     """Per upload, its ``status``, ``missing_columns`` and ``row_count``.
 
     Each of `tallies` adds a count of the data rows that meet a condition; it is 0 for a refused upload.
+    Each of `gathered` adds any other aggregate over the upload's rows.
     """
-    tallies = tallies or {}
+    tallies, gathered = tallies or {}, gathered or {}
     measures = {
         "readable": "NOT bool_or(broken)",
         "absent": "max(absent)",
         "data_rows": "count_if(row_no > 0)",
         "bad_number": "bool_or(bad_number)",
+        **gathered,
     }
     measures |= {name: f"count_if(row_no > 0 AND {condition})" for name, condition in tallies.items()}
     status = """CASE
@@ -78,6 +82,7 @@ def admission(rows: DataFrame, tallies: Mapping[str, str] | None = None) -> Data
         f"IF(readable, {absent_headers('absent', FIELDS)}, NULL) AS missing_columns",
         "IF(readable, data_rows, NULL) AS row_count",
         *(f"IF({ACCEPTED}, {name}, 0) AS {name}" for name in tallies),
+        *gathered,
     )
 
 
