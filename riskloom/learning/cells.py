@@ -45,9 +45,9 @@ class Block:
         return self.table[name].to_numpy()
 
     @cached_property
-    def coded_inputs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The inputs, laid end to end and `coded`."""
-        return coded(self.inputs.ravel())
+    def coded_inputs(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each feature's inputs, `coded`."""
+        return [coded(line) for line in self.inputs]
 
 
 def coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

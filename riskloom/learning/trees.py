@@ -39,8 +39,8 @@ _SIDES = {"left": "ROWS UNBOUNDED PRECEDING", "both": "ROWS BETWEEN UNBOUNDED PR
 _NODE = [("slot", "i2"), ("threshold", "f8"), ("left", "i4"), ("value", "f8"), ("gain", "f8"), ("depth", "i2")]
 _KEYS = {"tree": "integer", "node": "integer", "slot": "short", "turn": "short", "value": "double"}
 
-# For a block: each tree's number, the cells that it learns from, and their amounts. These are ``weight`` and the
-# weighted ``response`` and, where they differ from the weight, ``rows`` and the ``curvature`` that divides a leaf.
+# For a block: each tree's number, the cells that it learns from, and their amounts. These are a positive ``weight``,
+# the weighted ``response`` and, where they differ from the weight, ``rows`` and the ``curvature`` that divides a leaf.
 Samples = Callable[[Block], Iterator[tuple[int, np.ndarray, Mapping[str, np.ndarray]]]]
 
 
@@ -209,23 +209,31 @@ def _histograms(
 def _histogram(
     block: Block, frontier: _Frontier, cells: np.ndarray, amounts: Mapping[str, np.ndarray]
 ) -> dict[str, np.ndarray]:
-    """Some cells' amounts, summed by open node, tried feature and value, and in that order."""
-    (tree, open_nodes, turns), (values, codes), (features, size) = frontier, block.coded_inputs, block.inputs.shape
-    # A closed node has the extra last place, at which no feature is tried.
-    place_of = np.full(len(tree.slot), len(open_nodes))
-    place_of[open_nodes] = np.arange(len(open_nodes))
-    places = place_of.take(tree.route(block.inputs, cells))
-    members, slots = np.nonzero(np.vstack([turns >= 0, np.zeros(features, bool)]).take(places, axis=0))
-    lines = places.take(members) * features + slots
-    keys, bins = coded(lines * len(values) + codes.take(slots * size + cells.take(members)))
-    lines = keys // len(values)
-    return {
-        "node": open_nodes.take(lines // features),
-        "slot": (lines % features).astype(np.int16),
-        "turn": turns.take(lines),
-        "value": values.take(keys % len(values)),
-        **{name: np.bincount(bins, amount.take(members)).astype(float) for name, amount in amounts.items()},
-    }
+    """Some cells' amounts, summed by tried feature, open node and value, and in that order."""
+    tree, open_nodes, turns = frontier
+    reached, parts = tree.route(block.inputs, cells), []
+    for slot in np.flatnonzero((turns >= 0).any(axis=0)):
+        (values, codes), places = block.coded_inputs[slot], np.flatnonzero(turns[:, slot] >= 0)
+        # Each node that tries the feature has a run of keys, one for each value.
+        first_keys = np.full(len(tree.slot), -1)
+        first_keys[open_nodes[places]] = np.arange(len(places)) * len(values)
+        starts = first_keys.take(reached)
+        members = np.flatnonzero(starts >= 0) if starts.min(initial=0) < 0 else slice(None)
+        own = {name: amount[members] for name, amount in amounts.items()}
+        keys, sums = _sums_by_key(starts[members] + codes.take(cells[members]), len(places) * len(values), own)
+        place = places.take(keys // len(values))
+        labels = open_nodes[place], np.full(len(keys), slot, np.int16), turns[place, slot], values[keys % len(values)]
+        parts.append((*labels, *sums))
+    names = "node", "slot", "turn", "value", *amounts
+    return dict(zip(names, map(np.concatenate, zip(*parts, strict=True)), strict=True))
+
+
+def _sums_by_key(keys: np.ndarray, span: int, amounts: Mapping[str, np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The keys below `span` that occur, in order, and each amount's sums. Sparse keys are numbered first."""
+    distinct, bins = coded(keys) if span > len(keys) else (np.arange(span), keys)
+    sums = {name: np.bincount(bins, amount).astype(float, copy=False) for name, amount in amounts.items()}
+    occurring = np.flatnonzero(sums["weight"] > 0)
+    return distinct.take(occurring), [own.take(occurring) for own in sums.values()]
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
