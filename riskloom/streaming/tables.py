@@ -11,39 +11,58 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.frames import aggregate, small_table
 from riskloom.workspace import exists, list_names
 
-_FOLDER_PREFIX = "batch_id="
+_BATCH, _MERGED = "batch_id", "merged_through"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class AppendedTable:
-    """A table to which each batch adds rows."""
+    """A table to which each batch adds rows.
 
-    def __init__(self, path: str, schema: str):
-        self.path, self.schema = path, schema
+    Every `merge_every` batches, those since the last time are copied into the few large files of
+    ``merged_through=<n>``, which readers take instead. The folders of batches before n are then no longer needed.
+    """
+
+    def __init__(self, path: str, schema: str, merge_every: int | None = 100):
+        self.path, self.schema, self.merge_every = path, schema, merge_every
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch."""
-        rows.write.mode("overwrite").option(_MARK_COMPLETE, True).parquet(self._folder(batch_id))
+        self._write_folder(rows, _BATCH, batch_id)
+        if self.merge_every and (batch_id + 1) % self.merge_every == 0:
+            spark = rows.sparkSession
+            if unmerged := self._batches_after(spark, self._complete(spark, _MERGED)):
+                merged = self._read_folders(spark, _BATCH, unmerged).drop(_BATCH).hint("rebalance")
+                self._write_folder(merged, _MERGED, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all complete batches."""
-        return self._read_batches(spark, self._complete_batches(spark)).drop("batch_id")
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{_FOLDER_PREFIX}{batch_id}"
-
-    def _complete_batches(self, spark: SparkSession) -> list[int]:
-        names = (name for name in list_names(spark, self.path) if name.startswith(_FOLDER_PREFIX))
-        batch_ids = sorted(int(name.removeprefix(_FOLDER_PREFIX)) for name in names)
-        if batch_ids and not exists(spark, f"{self._folder(batch_ids[-1])}/_SUCCESS"):
-            batch_ids.pop()
-        return batch_ids
-
-    def _read_batches(self, spark: SparkSession, batch_ids: Sequence[int]) -> DataFrame:
-        schema = f"{self.schema}, batch_id bigint"
-        if not batch_ids:
+        merged = self._complete(spark, _MERGED)
+        recent = self._read_folders(spark, _BATCH, self._batches_after(spark, merged)).drop(_BATCH)
+        return self._read_folders(spark, _MERGED, merged).drop(_MERGED).union(recent) if merged else recent
+
+    def _folder(self, kind: str, number: int) -> str:
+        return f"{self.path}/{kind}={number}"
+
+    def _complete(self, spark: SparkSession, kind: str) -> list[int]:
+        """The numbers of a kind's folders in order. They are written in turn, so only the last can be unfinished."""
+        names = (name.partition("=") for name in list_names(spark, self.path))
+        numbers = sorted(int(number) for own_kind, _, number in names if own_kind == kind)
+        if numbers and not exists(spark, f"{self._folder(kind, numbers[-1])}/_SUCCESS"):
+            numbers.pop()
+        return numbers
+
+    def _batches_after(self, spark: SparkSession, merged: Sequence[int]) -> list[int]:
+        return [no for no in self._complete(spark, _BATCH) if not merged or no > merged[-1]]
+
+    def _write_folder(self, rows: DataFrame, kind: str, number: int) -> None:
+        rows.write.mode("overwrite").option(_MARK_COMPLETE, True).parquet(self._folder(kind, number))
+
+    def _read_folders(self, spark: SparkSession, kind: str, numbers: Sequence[int]) -> DataFrame:
+        schema = f"{self.schema}, {kind} bigint"
+        if not numbers:
             return small_table(spark, [], schema)
-        return spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, batch_ids))
+        folders = (self._folder(kind, number) for number in numbers)
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
 class KeyedTable(AppendedTable):
@@ -54,7 +73,7 @@ class KeyedTable(AppendedTable):
     """
 
     def __init__(self, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 50):
-        super().__init__(path, schema)
+        super().__init__(path, schema, merge_every=None)
         self.keys, self.snapshot_every = keys, snapshot_every
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -66,10 +85,10 @@ class KeyedTable(AppendedTable):
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The current row of each key, or the one that was current before a given batch."""
-        batch_ids = [no for no in self._complete_batches(spark) if before is None or no < before]
+        batch_ids = [no for no in self._complete(spark, _BATCH) if before is None or no < before]
         start = max(filter(self._is_snapshot, batch_ids), default=0)
         needed = [no for no in batch_ids if no >= start]
-        versions = self._read_batches(spark, needed)
+        versions = self._read_folders(spark, _BATCH, needed)
         return self._newest(versions) if len(needed) > 1 else versions.drop("batch_id")
 
     def _is_snapshot(self, batch_id: int) -> bool:

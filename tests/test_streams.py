@@ -81,6 +81,22 @@ def test_a_keyed_table_reads_back_to_its_last_snapshot_and_skips_an_unfinished_b
     assert {Path(file).parent.name for file in table.read(spark).inputFiles()} == {"batch_id=2", "batch_id=3"}
 
 
+def test_an_appended_table_reads_merged_batches_once_after_a_stop_or_a_replay(spark, tmp_path):
+    table, rows = AppendedTable(str(tmp_path), "value int", merge_every=2), [(1,), (1,), (None,), (3,), (4,)]
+
+    def write(*batch_ids: int) -> None:
+        for batch_id in batch_ids:
+            table.write(small_table(spark, [rows[batch_id]], table.schema), batch_id)
+
+    write(0, 1, 1, 2, 3)
+    (tmp_path / "merged_through=3" / "_SUCCESS").unlink()
+    assert_same_rows(table.read(spark), rows[:4])
+    write(3, 4)
+    assert_same_rows(table.read(spark), rows)
+    folders = sorted(Path(file).parent.name for file in table.read(spark).inputFiles())
+    assert folders == ["batch_id=4", "merged_through=1", "merged_through=3"]
+
+
 def test_a_wrongly_tagged_artifact_keeps_the_stream_from_starting(spark, data_with, tmp_path):
     row = {"artifact_name": "logistic_int8", "model_name": "logistic_model", "artifact_json": artifact(format="v2")}
     with pytest.raises(ModelError, match="format tag"):
