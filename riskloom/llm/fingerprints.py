@@ -42,8 +42,10 @@ def fingerprint_documents(
 
     Signatures come as one list per family, from the whole lexicon down to the last subset that holds a term of the
     document. A document without any lexicon term is signed by all its words instead, so it matches only its copies.
-    Rows with equal keys, null or not, are one document. Terms are regrouped without a shuffle if the documents are
-    already partitioned by one of the keys.
+
+    Rows with equal keys, null or not, are one document, which holds each lexicon term once however many rows it has.
+    It carries the columns of the row whose words have the least hash. Terms are regrouped without a shuffle if the
+    documents are already partitioned by one of the keys.
     """
     keys, carried = [quoted(name) for name in keys], [quoted(name) for name in carried]
     words = docs.selectExpr(*keys, *carried, f"{_WORDS} AS _words")
@@ -55,7 +57,7 @@ def fingerprint_documents(
     gathered = aggregate(
         listed.where("_listed IS NOT NULL OR _once IS NOT NULL"),
         terms.columns[:-2],
-        {"_once": "first(_once, true)", "_terms": "sort_array(array_distinct(collect_list(_listed)))"},
+        {"_once": "min_by(_once, _once._all)", "_terms": "sort_array(collect_set(_listed))"},
     )
     signatures = _signatures("IF(size(_terms) > 0, _terms, array(_once._all))")
     signed = gathered.selectExpr(*keys, *(f"_once.{name}" for name in carried), f"{signatures} AS signatures")

@@ -54,6 +54,18 @@ def test_documents_without_lexicon_terms_match_only_their_copies(spark):
     assert {row["a.b"] for row in signed.values()} == {"untouched"}
 
 
+def test_a_flood_of_rows_under_one_key_is_one_document_in_any_layout(spark):
+    texts = [prose(no, 60) for no in range(10)]
+    lexicon = build_lexicon(documents(spark, enumerate(texts)))
+    flood = [(0, texts[0]), (0, texts[1])] * 500
+    rows = [*flood, (1, f"{texts[0]} {texts[1]}"), (2, "unlisted"), (2, "unheard")]
+    first, second = (
+        {no: row.fingerprint for no, row in by_id(fingerprint_documents(documents(spark, order), lexicon)).items()}
+        for order in (rows, rows[::-1])
+    )
+    assert first == second and first[0] == first[1] != first[2]
+
+
 def test_likeness_falls_with_the_size_of_an_edit(spark):
     cuts = (0, 10, 100, 400)
     rows = [(no, f"{prose(no, 400 - cut)} {prose(1_000 + no, cut)}", cut) for no in range(40) for cut in cuts]
