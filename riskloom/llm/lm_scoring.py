@@ -4,14 +4,16 @@ Two bigram models are counted: one over the target documents and one, the backgr
 they share the vocabulary and the smoothing, and the background's counts are scaled to the target's size. A document
 resembles the target if its loss per token is low under the first model compared with the second.
 
-The bigram counts grow with the corpus and are never gathered in one place. Documents are dealt into blocks. A block
-sends its distinct bigrams with their counts to the shards that own them, and gets their totals back. So a bigram
-travels once per block, however frequent it is, and no text is shuffled.
+The vocabulary and the bigram counts grow with the corpus and are never gathered in one place. Documents are dealt
+into blocks. A block sends its distinct tokens to the shards that own them, and gets their ranks and counts back.
+Then it sends its distinct bigrams with their counts, and gets their totals back. So a token or bigram travels once
+per block, however frequent it is.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+import zlib
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from riskloom.frames import aggregate
-from riskloom.llm.batches import cut_bytes, cut_lists, list_values, portions, text_bytes, translated
+from riskloom.llm.batches import cut_bytes, cut_lists, offsets_of, portions, text_bytes, translated
 from riskloom.llm.repeats import with_serials
 from riskloom.llm.texts import WHOLE_TEXT
 from riskloom.workspace import scratch_table
 
-MIN_SHARE = 1e-6
+MIN_COUNT = 2
 PRIOR_TOKENS = 500.0
 BLOCK_TOKENS = 1_500_000
 MAX_TOKEN_BYTES = 64
@@ -36,25 +38,34 @@ _PORTION_BYTES = 4 * 2**20
 _SPACE, _WORD, _SIGN = range(3)
 _KINDS = bytes(_SPACE if byte <= 32 else _WORD if byte > 127 or chr(byte).isalnum() else _SIGN for byte in range(256))
 
-# Multiplying by an odd number permutes the bigram keys, so that equal ranges of them hold equally many.
-_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+_IS_KNOWN = f"(length(token) = 0 OR background >= {MIN_COUNT} AND length(token) <= {MAX_TOKEN_BYTES})"
 
-_REQUEST_SCHEMA = "block bigint, shard bigint, bigrams array<bigint>, target array<int>, background array<int>"
-_REPLY_SCHEMA = "block bigint, shard bigint, target array<bigint>, background array<bigint>"
+_TOKEN_REQUEST_SCHEMA = "block bigint, shard bigint, tokens binary"
+_TOKEN_REPLY_SCHEMA = "block bigint, shard bigint, ranks binary, target binary, background binary"
+_BIGRAM_REQUEST_SCHEMA = "block bigint, shard bigint, bigrams binary, target binary, background binary"
+_BIGRAM_REPLY_SCHEMA = "block bigint, shard bigint, target binary, background binary"
 _SCORE_SCHEMA = "n_tokens bigint, target_loss double, background_loss double"
 
 
-class _Vocabulary(NamedTuple):
-    """The known tokens, the document end first, and per corpus the counts of each and, last, of all unknown ones."""
+class _Totals(NamedTuple):
+    """The vocabulary's size, the unknown token included, and per corpus the count of all tokens and of unknown ones."""
 
-    tokens: pa.Array
-    counts: np.ndarray
+    size: int
+    tokens: dict[str, int]
+    unknown: dict[str, int]
+
+
+class _Layout(NamedTuple):
+    """The number of shards, and a number above every token's rank in its shard."""
+
+    shards: int
+    ranks: int
 
 
 def cross_entropy_difference(
     docs: DataFrame,
     is_target: str = "is_target",
-    min_share: float = MIN_SHARE,
+    *,
     prior_tokens: float = PRIOR_TOKENS,
     block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
@@ -64,52 +75,51 @@ def cross_entropy_difference(
     Losses are bits per token, and a lower score is nearer the target. Tokens are lower-cased runs of letters and
     digits or of other signs, and each document's end, so an empty text has one.
 
-    The vocabulary holds the tokens of up to `MAX_TOKEN_BYTES` that occur twice and make up `min_share` of either
-    corpus, hence ``2 / min_share`` at most; all others are one unknown token. A context's bigrams are smoothed with
+    The vocabulary holds every token of up to `MAX_TOKEN_BYTES` that occurs at least `MIN_COUNT` times, however large
+    the corpus; all others are one unknown token. A context's bigrams are smoothed with
     `prior_tokens` of the add-one unigram model. A token's own occurrence is left out of the counts that judge it, or
     the score would mostly tell which rows were marked. Without target rows, every score is 0. Repeated rows each
     count and each get a result; they are dealt over the blocks like any others.
     """
-    spark = docs.sparkSession
     texts = docs.selectExpr("doc_id", f"{WHOLE_TEXT} AS text", f"coalesce(boolean({is_target}), false) AS is_target")
-    vocabulary = _vocabulary(texts, min_share)
-    tokens, counts = (spark.sparkContext.broadcast(part) for part in vocabulary)
-    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(vocabulary.counts[1].sum() / block_tokens))
-    id_bits = len(vocabulary.tokens).bit_length()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, own, offsets in _tokenized(batches):
-            ids = pc.index_in(own, tokens.value).fill_null(len(tokens.value))
-            yield rows.drop_columns("text").append_column("ids", cut_lists(ids, offsets))
-
-    def score(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return _losses(block, replies, counts.value, id_bits, prior_tokens)
+    vocabulary, totals = _vocabulary(texts)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, math.ceil(totals.tokens["background"] / block_tokens))
+    by_shard = vocabulary.selectExpr("*", f"crc32(token) % {blocks} AS shard").groupBy("shard")
+    layout = _Layout(blocks, by_shard.count().selectExpr("nvl(max(count), 0) + 1").first()[0])
 
     dealt = with_serials(texts).selectExpr(*texts.columns, f"pmod(xxhash64(doc_id, serial), {blocks}) AS block")
-    by_block = dealt.mapInArrow(encode, _extended(dealt.drop("text"), "ids array<int>")).groupBy("block")
-    requests = by_block.applyInArrow(lambda block: _requests(block, id_bits, blocks), _REQUEST_SCHEMA)
-    replies = requests.groupBy("shard").applyInArrow(_replies, _REPLY_SCHEMA)
-    answered = by_block.cogroup(replies.groupBy("block"))
-    losses = answered.applyInArrow(score, _extended(texts.select("doc_id"), _SCORE_SCHEMA))
+    by_block = dealt.groupBy("block")
+    token_requests = by_block.applyInArrow(lambda block: _token_requests(block, layout), _TOKEN_REQUEST_SCHEMA)
+    token_replies = token_requests.groupBy("shard").cogroup(by_shard).applyInArrow(_token_replies, _TOKEN_REPLY_SCHEMA)
+    ranked = by_block.cogroup(token_replies.drop(*_CORPORA).groupBy("block"))
+    requests = ranked.applyInArrow(lambda block, ranks: _bigram_requests(block, ranks, layout), _BIGRAM_REQUEST_SCHEMA)
+    bigram_replies = requests.groupBy("shard").applyInArrow(_bigram_replies, _BIGRAM_REPLY_SCHEMA)
+    answered = by_block.cogroup(token_replies.unionByName(bigram_replies, allowMissingColumns=True).groupBy("block"))
+    losses = answered.applyInArrow(
+        lambda block, replies: _losses(block, replies, layout, totals, prior_tokens),
+        _extended(texts.select("doc_id"), _SCORE_SCHEMA),
+    )
     return losses.selectExpr("*", "target_loss - background_loss AS score")
 
 
-def _vocabulary(texts: DataFrame, min_share: float) -> _Vocabulary:
+def _vocabulary(texts: DataFrame) -> tuple[DataFrame, _Totals]:
+    """A stored table of every known ``token`` with its count in each corpus, and the totals."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, own, offsets in _tokenized(batches):
             coded = own.dictionary_encode()
             tallies = _tally(coded.indices.to_numpy(), _in_target(rows, offsets), len(coded.dictionary))
             yield pa.record_batch({"token": coded.dictionary} | tallies)
 
-    sums = {corpus: f"nvl(sum({corpus}), 0)" for corpus in _CORPORA}
     partial_counts = texts.drop("doc_id").mapInArrow(count, "token binary, target int, background int")
-    counted = scratch_table(aggregate(partial_counts, ["token"], sums))
-    totals = aggregate(counted, [], sums).first()
-    frequent = " OR ".join(f"{corpus} >= {max(1, math.ceil(min_share * totals[corpus]))}" for corpus in _CORPORA)
-    admitted = f"background >= 2 AND ({frequent}) AND length(token) <= {MAX_TOKEN_BYTES}"
-    known = counted.where(f"length(token) = 0 OR {admitted}").toArrow().sort_by("token")
-    counts = np.array([known[corpus].to_numpy() for corpus in _CORPORA])
-    return _Vocabulary(known["token"].combine_chunks(), np.c_[counts, np.array(totals) - counts.sum(axis=1)])
+    counted = scratch_table(aggregate(partial_counts, ["token"], {corpus: f"sum({corpus})" for corpus in _CORPORA}))
+    measures = {
+        name: f"struct({', '.join(f'nvl(sum({corpus}) FILTER (WHERE {kept}), 0) AS {corpus}' for corpus in _CORPORA)})"
+        for name, kept in (("tokens", "true"), ("unknown", f"NOT {_IS_KNOWN}"))
+    }
+    tokens, unknown, known = aggregate(counted, [], measures | {"known": f"count_if({_IS_KNOWN})"}).first()
+    return counted.where(_IS_KNOWN), _Totals(known + 1, tokens.asDict(), unknown.asDict())
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray]]:
@@ -128,45 +138,115 @@ def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
             yield batch[portion], own, np.r_[0, np.flatnonzero(is_end[kept]) + 1]
 
 
-def _requests(block: pa.Table, id_bits: int, shards: int) -> pa.Table:
-    """For each shard, the block's distinct bigrams that it owns, in ascending order, with their counts."""
-    ids, offsets = list_values(block["ids"])
-    bigrams, places = _distinct_bigrams(ids, id_bits)
-    owners, starts = np.unique(bigrams // math.ceil(4**id_bits / shards), return_index=True)
-    by_shard = partial(cut_lists, offsets=np.r_[starts, len(bigrams)])
-    lists = {"bigrams": bigrams} | _tally(places, _in_target(block, offsets), len(bigrams))
-    keys = {"block": np.full(len(owners), block["block"][0].as_py()), "shard": owners}
-    return pa.table(keys | {name: by_shard(values) for name, values in lists.items()})
+def _token_requests(block: pa.Table, layout: _Layout) -> pa.Table:
+    """For each shard, the block's distinct tokens that it owns."""
+    tokens = _distinct_tokens(block, layout)[0]
+    return _by_shard(block, tokens["shard"].to_numpy(), {"tokens": tokens["token"].combine_chunks()}, _joined)
 
 
-def _replies(requests: pa.Table) -> pa.Table:
+def _token_replies(requests: pa.Table, known: pa.Table) -> pa.Table:
+    """Each requested token's rank in its shard, from 1, and its counts; all are 0 for an unknown one."""
+    asked, known = pc.split_pattern(requests["tokens"], " "), known.sort_by("token")
+    offsets = offsets_of(pc.list_value_length(asked).to_numpy())
+    ranks = pc.index_in(pc.list_flatten(asked), known["token"].combine_chunks()).fill_null(-1).to_numpy() + 1
+    replies = requests.select(["block", "shard"]).append_column("ranks", _packed(ranks, offsets))
+    for corpus in _CORPORA:
+        replies = replies.append_column(corpus, _packed(np.r_[0, known[corpus].to_numpy()][ranks], offsets))
+    return replies
+
+
+def _bigram_requests(block: pa.Table, token_replies: pa.Table, layout: _Layout) -> pa.Table:
+    """For each shard, the block's distinct bigrams that it owns, with their counts."""
+    _, ids, offsets = _distinct_tokens(block, layout)
+    owners, bigrams, places = _distinct_bigrams(ids, token_replies.sort_by("shard"), layout)
+    counts = _tally(places, _in_target(block, offsets), len(bigrams))
+    return _by_shard(block, owners, {"bigrams": bigrams} | counts, _packed)
+
+
+def _bigram_replies(requests: pa.Table) -> pa.Table:
     """A shard's requests with the whole corpus's counts in place of each block's own."""
-    bigrams, offsets = list_values(requests["bigrams"])
+    bigrams, offsets = _unpacked(requests["bigrams"])
     places = np.unique(bigrams, return_inverse=True)[1]
     replies = requests.select(["block", "shard"])
     for corpus in _CORPORA:
-        totals = np.bincount(places, list_values(requests[corpus])[0]).astype(np.int64)
-        replies = replies.append_column(corpus, cut_lists(totals[places], offsets))
+        totals = np.bincount(places, _unpacked(requests[corpus])[0]).astype(np.int64)
+        replies = replies.append_column(corpus, _packed(totals[places], offsets))
     return replies
 
 
-def _losses(block: pa.Table, replies: pa.Table, counts: np.ndarray, id_bits: int, prior_tokens: float) -> pa.Table:
-    ids, offsets = list_values(block["ids"])
-    places, replies = _distinct_bigrams(ids, id_bits)[1], replies.sort_by("shard")
+def _losses(block: pa.Table, replies: pa.Table, layout: _Layout, totals: _Totals, prior_tokens: float) -> pa.Table:
+    _, ids, offsets = _distinct_tokens(block, layout)
+    token_replies = replies.filter(replies["ranks"].is_valid()).sort_by("shard")
+    bigram_replies = replies.filter(replies["ranks"].is_null()).sort_by("shard")
+    places = _distinct_bigrams(ids, token_replies, layout)[2]
     result = {"doc_id": block["doc_id"], "n_tokens": np.diff(offsets)}
-    for corpus, unigrams, own in zip(_CORPORA, counts, (_in_target(block, offsets), 1), strict=True):
-        scale = counts[0].sum() / max(unigrams.sum(), 1)
-        chances = prior_tokens * (scale * (unigrams[ids] - own) + 1) / (scale * (unigrams.sum() - own) + len(unigrams))
-        chances += scale * (list_values(replies[corpus])[0][places] - own)
-        chances /= scale * (unigrams[np.roll(ids, 1)] - own) + prior_tokens
+    for corpus, own in zip(_CORPORA, (_in_target(block, offsets), 1), strict=True):
+        counts, total = _unpacked(token_replies[corpus])[0], totals.tokens[corpus]
+        unigrams = np.where(_unpacked(token_replies["ranks"])[0] > 0, counts, totals.unknown[corpus])[ids]
+        scale = totals.tokens["target"] / max(total, 1)
+        chances = prior_tokens * (scale * (unigrams - own) + 1) / (scale * (total - own) + totals.size)
+        chances += scale * (_unpacked(bigram_replies[corpus])[0][places] - own)
+        chances /= scale * (np.roll(unigrams, 1) - own) + prior_tokens
         result[f"{corpus}_loss"] = -np.add.reduceat(np.log2(chances), offsets[:-1]) / result["n_tokens"]
     return pa.table(result)
 
 
-def _distinct_bigrams(ids: np.ndarray, id_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys, and each token's place among them. A document's first token follows a document end."""
-    pairs = (np.roll(ids, 1).astype(np.int64) << id_bits) | ids
-    return np.unique((pairs.view(np.uint64) * _SCRAMBLE).view(np.int64) & (4**id_bits - 1), return_inverse=True)
+def _distinct_tokens(block: pa.Table, layout: _Layout) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """A block's distinct tokens by ``shard`` and ``token``, each token's place among them, and the rows' offsets."""
+    _, parts, offsets = zip(*_tokenized(block.to_batches()), strict=True)
+    coded = pa.concat_arrays(parts).dictionary_encode()
+    owners = np.fromiter(map(zlib.crc32, coded.dictionary.to_numpy(zero_copy_only=False)), np.int64) % layout.shards
+    tokens = pa.table({"shard": owners, "token": coded.dictionary})
+    order = pc.sort_indices(tokens, [(name, "ascending") for name in tokens.column_names]).to_numpy()
+    lengths = np.concatenate([np.diff(own) for own in offsets])
+    return tokens.take(order), _inverse(order)[coded.indices.to_numpy()], offsets_of(lengths)
+
+
+def _distinct_bigrams(ids: np.ndarray, token_replies: pa.Table, layout: _Layout) -> tuple[np.ndarray, ...]:
+    """The shards, ascending, and keys of a block's distinct bigrams, and each token's place among them.
+
+    A document's first token follows a document end. A bigram's shard is the sum of its tokens' shards, so the first
+    token's shard and both ranks tell it from all others there. The unknown token has rank 0 in shard 0.
+    """
+    ranks, offsets = _unpacked(token_replies["ranks"])
+    shards = np.repeat(token_replies["shard"].to_numpy(), np.diff(offsets)) * (ranks > 0)
+    ids = np.where(ranks[ids] > 0, ids, ranks.argmin())
+    pairs, places = np.unique(np.roll(ids, 1) * len(ranks) + ids, return_inverse=True)
+    first, second = np.divmod(pairs, len(ranks))
+    owners = (shards[first] + shards[second]) % layout.shards
+    keys = (shards[first] * layout.ranks + ranks[first]) * layout.ranks + ranks[second]
+    order = np.argsort(owners, kind="stable")
+    return owners[order], keys[order], _inverse(order)[places]
+
+
+def _by_shard(block: pa.Table, owners: np.ndarray, columns: dict, pack: Callable) -> pa.Table:
+    """One row for each of the ascending `owners`, with its stretch of every column packed into one value."""
+    shards, starts = np.unique(owners, return_index=True)
+    keys = {"block": np.full(len(shards), block["block"][0].as_py()), "shard": shards}
+    return pa.table(keys | {name: pack(values, np.r_[starts, len(owners)]) for name, values in columns.items()})
+
+
+def _joined(tokens: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """Each stretch of tokens joined by spaces, which no token holds."""
+    return pc.binary_join(cut_lists(tokens, offsets), b" ")
+
+
+def _packed(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each stretch of integers as their first bytes, then their second and so on, which a shuffle compresses well."""
+    digits = numbers.astype("<i8").view(np.uint8).reshape(-1, 8)
+    return pa.array([digits[start:stop].T.tobytes() for start, stop in pairwise(offsets)], pa.binary())
+
+
+def _unpacked(stretches: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `_packed`."""
+    digits = [np.frombuffer(stretch, np.uint8).reshape(8, -1) for stretch in stretches.to_pylist()]
+    return np.hstack(digits).T.ravel().view("<i8"), offsets_of([own.shape[1] for own in digits])
+
+
+def _inverse(order: np.ndarray) -> np.ndarray:
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return places
 
 
 def _in_target(rows: pa.Table | pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:

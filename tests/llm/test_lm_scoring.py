@@ -46,6 +46,14 @@ def test_losses_equal_plain_counting(spark):
     assert_same_rows(scores, plain_losses(rows))
 
 
+def test_a_word_seen_twice_is_known_among_millions_of_tokens(spark):
+    # Made-up filler, so that the words of the last rows are less than a millionth of the corpus each.
+    rows = [(no, "a b c " * 35_000, False) for no in range(20)]
+    rows += [(20, "a b c a c", True), (21, "rare pair once", False), (22, "rare pair", False), (23, "odd one", False)]
+    scores = cross_entropy_difference(documents(spark, rows, "wanted boolean"), "wanted")
+    assert_same_rows(scores, plain_losses(rows))
+
+
 def test_without_a_target_every_score_is_zero(spark, data_with):
     scores = language_model_scores(spark, data_with(documents=document_rows(["a b a", None, "b"]), labels=[]))
     assert [row.score for row in scores.collect()] == [0.0] * 3
