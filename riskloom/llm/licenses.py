@@ -2,8 +2,9 @@
 
 Every run of k words is hashed and joined to the places where it stands in a template. A hit votes for its
 diagonal: the word at which the template would start. Added or dropped words shift the diagonal a little, so
-neighbouring ones are merged. A span with enough votes is verified by its edit distance in words. Hits bring
-the words around them along, so documents are read once and never shuffled.
+neighbouring ones are merged. A template that allows no edit is found where all its runs vote for one diagonal.
+Any other span with enough votes is joined back to its text and verified by its edit distance in words. So documents
+are read twice, and shuffled only if those spans are too many to broadcast.
 """
 
 import re
@@ -15,15 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
-from riskloom.frames import aggregate, small_table
+from riskloom.frames import aggregate, broadcast_if_small, small_table
 from riskloom.functions.sql import literals, number_array
 from riskloom.llm.license_templates import TEMPLATES, Template
 from riskloom.llm.texts import WHOLE_TEXT, lower_ascii
+from riskloom.workspace import scratch_table
 
 GRAM_WORDS = 4
 MAX_TEMPLATE_WORDS = 1_000_000
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORDS = f"regexp_extract_all({lower_ascii('text')}, r'{_WORD}', 0) AS words"
 
 # The number of words that a scan sees. Counting capitals as word characters spares the lower-casing.
 SCANNED_WORDS = r"bigint(regexp_count(coalesce(text, ''), r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
@@ -36,8 +39,8 @@ def find_licenses(
 
     Words are runs of ASCII letters, digits and any other script, with A-Z lower-cased; they count from 0 and the
     end is exclusive. The score is the share of the template's words that need no edit. A template without tolerance
-    is found at every place where its words stand together, overlapping or not. Rows with the same id, null or
-    not, count as one document, so a repeated row adds no match; nor does a text without words.
+    is found at every place where its words stand together, overlapping or not. Each row is searched on its own.
+    Those with the same id, null or not, report a span once, so a repeated row adds no match.
     """
     wordings = [[word.decode() for word in re.findall(_WORD.encode(), t.text.encode().lower())] for t in templates]
     if not (wordings and all(wordings)) or sum(map(len, wordings)) > MAX_TEMPLATE_WORDS:
@@ -50,16 +53,15 @@ def find_licenses(
     votes = [len(words) + 1 - width * (most + 1) for words, width, most in zip(wordings, widths, edits, strict=True)]
     length, allowed, needed = (f"{number_array(v, 'int')}[template_no]" for v in (map(len, wordings), edits, votes))
 
-    spans = _merged(_diagonals(docs, wordings, widths), allowed).where(f"size(hits) >= {needed}")
+    texts = docs.selectExpr("doc_id", "xxhash64(doc_id, text) AS version", f"{WHOLE_TEXT} AS text")
+    spans = _merged(_diagonals(texts, wordings, widths), allowed).where(f"votes >= {needed}")
     spans = spans.selectExpr("*", "greatest(low, 0) AS start_word", f"least(high + {length}, n_words) AS end_word")
+    spans = scratch_table(spans)
 
-    def fewest_edits(candidates: pa.Array) -> pa.Array:
-        pairs = ((wordings[row.pop("template_no")], _span_words(**row)) for row in candidates.to_pylist())
-        return pa.array([_fewest_edits(*pair) for pair in pairs], pa.int32())
-
-    verify = F.arrow_udf(fewest_edits, "int").asNondeterministic()
-    verified = spans.withColumn("edits", verify(F.struct("template_no", "start_word", "end_word", "hits")))
-    return verified.where(f"edits <= {allowed}").selectExpr(
+    keys = ["doc_id", "template_no", "start_word", "end_word"]
+    exact = spans.where(f"{allowed} = 0").selectExpr(*keys, "0 AS edits")
+    reworded = _verified(texts, spans.where(f"{allowed} > 0"), wordings, allowed).select(*keys, "edits")
+    return aggregate(exact.union(reworded), keys, {"edits": "min(edits)"}).selectExpr(
         "doc_id",
         "template_no",
         f"array({literals(template.label for template in templates)})[template_no] AS label",
@@ -69,53 +71,58 @@ def find_licenses(
     )
 
 
-def _diagonals(docs: DataFrame, wordings: Sequence[Sequence[str]], widths: Sequence[int]) -> DataFrame:
-    """The hits on each diagonal of a document and a template: at most one per word of the template."""
+def _diagonals(texts: DataFrame, wordings: Sequence[Sequence[str]], widths: Sequence[int]) -> DataFrame:
+    """The votes for each diagonal of a text and a template: at most one per word of the template."""
 
     def gram(words: str, place: str, width: int) -> str:
         return f"xxhash64({width}, {', '.join(f'get({words}, {place} + {step})' for step in range(width))})"
 
-    sizes, margin = sorted(set(widths)), max(widths)
+    sizes = sorted(set(widths))
     rows = [(no, words, width) for no, (words, width) in enumerate(zip(wordings, widths, strict=True))]
     own_gram = " ".join(f"WHEN {width} THEN {gram('wording', 'slot', width)}" for width in sizes)
     index = (
-        small_table(docs.sparkSession, rows, "template_no int, wording array<string>, width int")
+        small_table(texts.sparkSession, rows, "template_no int, wording array<string>, width int")
         .selectExpr("*", "explode(sequence(0, size(wording) - width)) AS slot")
-        .selectExpr("template_no", "slot", f"CASE width {own_gram} END AS gram")
+        .selectExpr("template_no", "slot", "slice(wording, slot + 1, width) AS run", f"CASE width {own_gram} END gram")
     )
     grams = (
-        docs.selectExpr("doc_id", f"{WHOLE_TEXT} AS text")
-        .selectExpr("doc_id", f"regexp_extract_all({lower_ascii('text')}, r'{_WORD}', 0) AS words")
+        texts.selectExpr("doc_id", "version", _WORDS)
         .selectExpr("*", "posexplode_outer(words) AS (place, word)")
         .selectExpr("*", f"explode(array({', '.join(gram('words', 'place', width) for width in sizes)})) AS gram")
     )
-    start = f"greatest(place - {margin}, 0)"
-    hits = grams.join(F.broadcast(index), "gram").selectExpr(
-        "doc_id",
-        "template_no",
-        "place - slot AS diagonal",
-        "size(words) AS n_words",
-        f"struct(place, {start} AS start, slice(words, {start} + 1, {3 * margin}) AS words) AS hit",
-    )
-    votes = {"n_words": "max(n_words)", "hits": "collect_set(hit)"}
-    return aggregate(hits, ["doc_id", "template_no", "diagonal"], votes)
+    # From a plain equality Spark would infer a filter on the words, and split every text a second time for it.
+    hits = grams.join(F.broadcast(index), "gram").where("slice(words, place + 1, size(run)) <=> run")
+    hits = hits.selectExpr("*", "place - slot AS diagonal", "size(words) AS n_words")
+    votes = {"n_words": "max(n_words)", "votes": "size(collect_set(slot))"}
+    return aggregate(hits, ["doc_id", "version", "template_no", "diagonal"], votes)
 
 
 def _merged(diagonals: DataFrame, drift: str) -> DataFrame:
     """Runs of diagonals that lie at most `drift` apart, from the ``low`` one to the ``high`` one."""
-    order = "OVER (PARTITION BY doc_id, template_no ORDER BY diagonal)"
+    order = "OVER (PARTITION BY doc_id, version, template_no ORDER BY diagonal)"
     marked = diagonals.selectExpr("*", f"IF(diagonal - lag(diagonal) {order} <= {drift}, NULL, diagonal) AS opening")
     return aggregate(
         marked.selectExpr("*", f"max(opening) {order} AS low"),
-        ["doc_id", "template_no", "low"],
-        {"high": "max(diagonal)", "n_words": "max(n_words)", "hits": "flatten(collect_list(hits))"},
+        ["doc_id", "version", "template_no", "low"],
+        {"high": "max(diagonal)", "n_words": "max(n_words)", "votes": "sum(votes)"},
     )
 
 
-def _span_words(start_word: int, end_word: int, hits: Sequence[dict]) -> np.ndarray:
-    """The document's words in a span. One that is far from every hit is unknown, and so counts as an edit."""
-    known = {place: word for hit in hits for place, word in enumerate(hit["words"], hit["start"])}
-    return np.array([known.get(place) for place in range(start_word, end_word)], object)
+def _verified(texts: DataFrame, spans: DataFrame, wordings: Sequence[Sequence[str]], allowed: str) -> DataFrame:
+    """The stored spans whose own words are at most `allowed` ``edits`` from their template."""
+
+    def fewest_edits(numbers: pa.Array, stretches: pa.Array) -> pa.Array:
+        pairs = zip(numbers.to_pylist(), stretches, strict=True)
+        return pa.array([_fewest_edits(wordings[no], np.array(own.as_py(), object)) for no, own in pairs], pa.int32())
+
+    by_text = aggregate(spans, ["version"], {"spans": "collect_list(struct(template_no, start_word, end_word))"})
+    owners = texts.join(broadcast_if_small(by_text), "version").selectExpr("doc_id", "spans", _WORDS)
+    # Words added before the first hit or after the last push the wording's ends out of the span.
+    start = f"greatest(start_word - {allowed}, 0)"
+    stretch = f"slice(words, {start} + 1, end_word + {allowed} - {start}) AS stretch"
+    stretches = owners.selectExpr("doc_id", "words", "inline(spans)").selectExpr("* EXCEPT (words)", stretch)
+    verify = F.arrow_udf(fewest_edits, "int").asNondeterministic()
+    return stretches.withColumn("edits", verify("template_no", "stretch")).where(f"edits <= {allowed}")
 
 
 def _fewest_edits(wording: Sequence[str], span: np.ndarray) -> int:

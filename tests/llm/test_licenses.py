@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations, product
 
 import pytest
 
@@ -58,6 +59,36 @@ def test_edits_within_the_tolerance_are_found_and_others_are_not(spark):
     assert_same_rows(found, [(1, 1, 31, 1.0), (1, 32, 62, 1.0), (2, 0, 31, 0.9), (3, 0, 28, 0.9), (None, 0, 30, 1.0)])
 
 
+def plain_edits(wording: list[str], words: list[str]) -> int:
+    """The least edit distance from the wording to any stretch of the words."""
+    distances = []
+    for start in range(len(words)):
+        costs = list(range(len(wording) + 1))
+        for word in words[start:]:
+            earlier, costs = costs, [costs[0] + 1]
+            for no, own in enumerate(wording):
+                costs.append(min(costs[no] + 1, earlier[no + 1] + 1, earlier[no] + (own != word)))
+            distances.append(costs[-1])
+    return min(distances)
+
+
+@pytest.mark.parametrize("shuffled", [False, True], ids=["broadcast", "shuffled"])
+def test_reworded_notices_score_by_their_plain_edit_distance(spark, request, shuffled):
+    if shuffled:
+        request.getfixturevalue("nothing_is_small")
+    wording, versions = re.findall("[a-z]+", NOTICES[3].text.lower()), []
+    # Made-up rewordings: at each chosen place the word is replaced, dropped, or has another put before it.
+    for places in [*combinations([1, 3, 7, 13, 17, 19], 2), (3, 7, 11, 15), (1, 3, 5, 7, 9)]:
+        for kinds in product(range(3), repeat=len(places)):
+            words = list(wording)
+            for place, kind in zip(reversed(places), kinds, strict=True):
+                words[place : place + 1] = [["other"], [], ["added", words[place]]][kind]
+            versions.append(["before"] * 6 + words + ["after"] * 6)
+    edits = [plain_edits(wording, words) for words in versions]
+    found = find_licenses(documents(spark, enumerate(map(" ".join, versions))), [NOTICES[3]])
+    assert_same_rows(found.select("doc_id", "score"), [(no, 1 - own / 21) for no, own in enumerate(edits) if own <= 4])
+
+
 def test_a_template_needs_a_word(spark):
     with pytest.raises(InputError, match="each have a word"):
         find_licenses(documents(spark, []), [Template("none", "...")])
