@@ -12,6 +12,7 @@ from riskloom.llm.lm_scoring import cross_entropy_difference
 from riskloom.llm.mixing import PROSE_QUALITY, cyclic_weights, mix_sources
 from riskloom.llm.neighbors import build_index, nearest_neighbors
 from riskloom.llm.packing import cut_into_pieces, pack_pieces
+from riskloom.llm.repeats import with_serials
 from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.texts import WORD_COUNT
 from riskloom.llm.token_counts import count_tokens
@@ -59,9 +60,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's signatures and fingerprint under the corpus's own lexicon."""
+    """Every row's signatures and fingerprint under the corpus's own lexicon, even if its id is shared or null."""
     docs = read_table(spark, data_dir, "documents")
-    return fingerprint_documents(docs, build_lexicon(docs))
+    return fingerprint_documents(with_serials(docs), build_lexicon(docs), ["doc_id", "serial"]).drop("serial")
 
 
 def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ import regex
 import xxhash
 
 from riskloom.llm.fingerprints import FAMILIES, HALVINGS, build_lexicon, fingerprint_documents, likeness
-from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
+from riskloom.llm.queries import document_fingerprints
+from tests.llm.samples import ODD_TEXTS, by_id, document_rows, documents, prose
 
 
 def terms_of(text: str | None) -> set[int]:
@@ -66,6 +67,16 @@ def test_a_flood_of_rows_under_one_key_is_one_document_in_any_layout(spark):
     assert first == second and first[0] == first[1] != first[2]
 
 
+def test_rows_of_a_table_keep_their_own_fingerprints_under_shared_and_null_ids(spark, data_with):
+    texts, ids = [prose(no, 60) for no in range(12)], [None, 4, 4, 9]
+    apart, shared = (
+        document_fingerprints(spark, data_with(documents=document_rows(texts, doc_id=own))).collect()
+        for own in (range(12), ids)
+    )
+    expected = Counter((ids[row.doc_id % 4], row.fingerprint) for row in apart)
+    assert Counter((row.doc_id, row.fingerprint) for row in shared) == expected
+
+
 def test_likeness_falls_with_the_size_of_an_edit(spark):
     cuts = (0, 10, 100, 400)
     rows = [(no, f"{prose(no, 400 - cut)} {prose(1_000 + no, cut)}", cut) for no in range(40) for cut in cuts]
