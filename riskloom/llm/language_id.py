@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
 from riskloom.frames import unused_name
-from riskloom.llm.batches import offsets_of, portions, text_bytes, translated
+from riskloom.llm.batches import offsets_of, portions, release_memory, text_bytes, translated
 from riskloom.llm.sampling import bounded_sample
 from riskloom.llm.texts import WHOLE_TEXT
 from riskloom.workspace import checkpoint
@@ -206,7 +206,9 @@ def _prediction(docs: DataFrame, automata: Sequence[Automaton]) -> Column:
 
     def predict_language(texts: pa.Array) -> pa.Array:
         known = [Automaton(*members) for members in shared.value]
-        return pa.concat_arrays([_predict(texts[portion], known) for portion in portions(texts, _PORTION_BYTES)])
+        found = pa.concat_arrays([_predict(texts[portion], known) for portion in portions(texts, _PORTION_BYTES)])
+        release_memory()
+        return found
 
     # Declared nondeterministic only so that a filter on the result does not parse every text a second time.
     return F.arrow_udf(predict_language, _PREDICTION_SCHEMA).asNondeterministic()(F.expr(WHOLE_TEXT))

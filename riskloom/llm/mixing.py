@@ -17,7 +17,7 @@ from riskloom.frames import aggregate, lookup_join, unused_name
 from riskloom.functions.sql import literal, number_array
 from riskloom.llm.repeats import with_serials
 from riskloom.llm.sampling import uniform
-from riskloom.llm.texts import WORD_COUNT
+from riskloom.llm.texts import HAS_WORDS, WORD_COUNT
 from riskloom.operators.ordering import number_rows, sum_before
 from riskloom.workspace import checkpoint, scratch_table
 
@@ -57,7 +57,10 @@ def mix_sources(
     size. One whose quality is null or not positive comes last. Rows that share an id, or have none, each draw a key
     of their own. Columns that bear the name of a result are replaced.
     """
-    origin, plan, own, serial = (unused_name(docs, name) for name in ("origin", "plan", "own", "serial"))
+    working = [unused_name(docs, name) for name in ("origin", "plan", "own_size", "own_key", "serial")]
+    origin, plan, own_size, own_key, serial = working
+    # Finding one word is enough here, so a caller that drops ``size`` doesn't pay for counting them all again.
+    has_size = HAS_WORDS if size == WORD_COUNT else f"{own_size} > 0"
     size = f"greatest(bigint({size}), 0)"
     bounded = f"least(greatest(nanvl(double({quality}), 0D), {literal(1 / _QUALITY_LIMIT)}), {literal(_QUALITY_LIMIT)})"
     docs = with_serials(docs, serial, f"{_ORIGIN}, {size}, {bounded}")
@@ -68,15 +71,15 @@ def mix_sources(
 
     plans = plans.selectExpr(f"origin AS {origin}", f"struct(source_size, target, epochs, cutoff, inclusive) AS {plan}")
     planned = lookup_join(docs.withColumn(origin, F.expr(_ORIGIN)), plans, [origin], ["doc_id"])
-    planned = planned.withColumn(own, F.expr(f"named_struct('size', {size}, 'key', {key})"))
-    drawn = f"{own}.key < {plan}.cutoff OR {own}.key = {plan}.cutoff AND {plan}.inclusive"
+    planned = planned.withColumns({own_size: F.expr(size), own_key: F.expr(key)})
+    drawn = f"{own_key} < {plan}.cutoff OR {own_key} = {plan}.cutoff AND {plan}.inclusive"
     results = {
-        "size": f"{own}.size",
+        "size": own_size,
         "source_size": f"{plan}.source_size",
         "target": f"{plan}.target",
-        "copies": f"IF({own}.size > 0, {plan}.epochs + IF({drawn}, 1, 0), 0)",
+        "copies": f"IF({has_size}, {plan}.epochs + IF({drawn}, 1, 0), 0)",
     }
-    return planned.withColumns({name: F.expr(sql) for name, sql in results.items()}).drop(origin, plan, own, serial)
+    return planned.withColumns({name: F.expr(sql) for name, sql in results.items()}).drop(*working)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

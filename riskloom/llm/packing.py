@@ -3,6 +3,7 @@
 Only documents that are longer than a sequence are cut. A sequence is opened with the longest piece left;
 subset sum on a bitset then finds the pieces that fill it best, and they are removed. Pieces are dealt at
 random into shards of bounded size, each with the corpus's own mix of lengths, and shards are packed in parallel.
+Packing sees only the lengths; the pieces are then joined to their places.
 """
 
 import math
@@ -18,15 +19,17 @@ from pyspark.sql.types import StructType
 
 from riskloom.errors import InputError
 from riskloom.frames import aggregate, unused_name
-from riskloom.llm.batches import cut_bytes, offsets_of
+from riskloom.functions.sql import quoted
+from riskloom.llm.batches import SMALL_BATCHES, cut_bytes, offsets_of
 from riskloom.llm.texts import WHOLE_TEXT
 from riskloom.llm.tokenizer import Tokenizer
-from riskloom.workspace import scratch_table
+from riskloom.workspace import scratch_table, session_settings
 
 SHARD_PIECES = 16_384
 
 _SLACK_SHARES = (1 / 512, 1 / 128, 1 / 64, 1 / 16, 1 / 8)
 _PIECE_SCHEMA = "piece int, start bigint, length bigint, token_ids binary"
+_PLACE_SCHEMA = "own_id bigint, sequence_id bigint, offset bigint"
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int) -> DataFrame:
@@ -68,21 +71,27 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
     """
     # Each piece starts as a sequence of its own, and a shared sequence takes over the id of its first piece.
     alone = {"sequence_id": F.monotonically_increasing_id(), "offset": F.expr("0L")}
-    stored = scratch_table(pieces.withColumns(alone))
+    with session_settings(pieces.sparkSession, SMALL_BATCHES):
+        stored = scratch_table(pieces.withColumns(alone))
     tallies = f"count_if(length < {capacity})", f"count(*) - count_if(length BETWEEN 1 AND {capacity})"
     short_count, misfits = stored.selectExpr(*tallies).first()
     if misfits:
         raise InputError(f"{misfits} pieces have no length from 1 to {capacity}")
-    shard = unused_name(stored, "shard")
 
     def pack(rows: pa.Table) -> pa.Table:
-        places = _place(rows["length"].to_numpy(), rows["sequence_id"].to_numpy(), capacity)
-        kept = rows.drop_columns([shard, "sequence_id", "offset"])
-        return kept.append_column("sequence_id", [places[0]]).append_column("offset", [places[1]])
-
-    shards = max(1, math.ceil(short_count / shard_pieces))
-    short = stored.where(f"length < {capacity}").withColumn(shard, F.expr(f"pmod(hash(sequence_id), {shards})"))
-    packed = short.repartitionById(shards, shard).groupBy(shard).applyInArrow(pack, stored.schema)
+        own_ids = rows["sequence_id"].to_numpy()
+        sequence_ids, offsets = _place(rows["length"].to_numpy(), own_ids, capacity)
+        return pa.table({"own_id": own_ids, "sequence_id": sequence_ids, "offset": offsets})
+
+    shards, place = max(1, math.ceil(short_count / shard_pieces)), unused_name(stored, "place")
+    short = stored.where(f"length < {capacity}")
+    lengths = short.selectExpr("sequence_id", "length", f"pmod(hash(sequence_id), {shards}) AS shard")
+    places = lengths.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack, _PLACE_SCHEMA)
+    places = places.selectExpr("own_id AS sequence_id", f"struct(sequence_id, offset) AS {place}")
+    # A task holds one shard's places, and the pieces stream past them without being sorted.
+    places = places.repartition(shards, "sequence_id").hint("shuffle_hash")
+    packed = short.repartition(shards, "sequence_id").join(places, "sequence_id")
+    packed = packed.withColumns({name: F.col(place)[name] for name in alone}).select(*map(quoted, stored.columns))
     return packed.unionByName(stored.where(f"length = {capacity}"))
 
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from riskloom.frames import aggregate, broadcast_if_small, lookup_join, small_table, unused_name
 from riskloom.functions.sql import number_array, quoted
-from riskloom.llm.batches import whole_groups
+from riskloom.llm.batches import SMALL_BATCHES, whole_groups
 from riskloom.llm.components import LINK_SCHEMA, as_stars, connected_components
-from riskloom.workspace import checkpoint, scratch_table
+from riskloom.workspace import checkpoint, scratch_table, session_settings
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -102,7 +102,8 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
 
 def _groups(docs: DataFrame, shingle_words: int, radius: int, bucket_size: int) -> DataFrame:
     """Each row's ``doc_id``, fingerprint as ``node``, and its group's ``root`` node and ``component_id``."""
-    rows = scratch_table(docs.select("doc_id", simhash(shingle_words).alias("node")))
+    with session_settings(docs.sparkSession, SMALL_BATCHES):
+        rows = scratch_table(docs.select("doc_id", simhash(shingle_words).alias("node")))
     nodes = checkpoint(aggregate(rows, ["node"], {"first_id": "min(doc_id)", "rows": "count(*)"}))
     roots = connected_components(near_links(nodes, radius, bucket_size))
     # Most documents are alone in their group and need no entry.

@@ -4,6 +4,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 WHOLE_TEXT = "make_valid_utf8(coalesce(text, ''))"
 WORD_COUNT = r"bigint(regexp_count(coalesce(text, ''), r'[^\x20\x09-\x0D]+'))"
+HAS_WORDS = r"text RLIKE r'[^\x20\x09-\x0D]'"
 
 
 def lower_ascii(text: str) -> str:

@@ -17,13 +17,24 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from riskloom.errors import InputError
-from riskloom.llm.batches import cut_bytes, cut_lists, list_values, offsets_of, portions, text_bytes, translated
+from riskloom.llm.batches import (
+    cut_bytes,
+    cut_lists,
+    list_values,
+    offsets_of,
+    portions,
+    release_memory,
+    text_bytes,
+    translated,
+)
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-_PORTION_BYTES = 4 * 2**20
+_PORTION_BYTES = 6 * 2**20
 _MEMORY_BYTES = 16 * 2**20
+_KEPT_SHARE = 0.7
+_USE_DECAY = 0.9
 _TEXTS_AT_ONCE = 32
 _WORDS_PER_RUN = 128
 _CLAUSE_MARKS = ".,;:!?"
@@ -49,7 +60,7 @@ class Tokenizer:
         self.digest = hashlib.sha256(f"{library} {version(library)}\n".encode() + content).hexdigest()
         loaded = _load_json(content) if library == "tokenizers" else (SentencePieceProcessor(model_proto=content), None)
         # A worker keeps its copy of a broadcast between tasks, and with it the words that it has encoded.
-        memory = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.uint32()))}
+        memory = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.uint32())), "uses": np.empty(0)}
         self._shared = spark.sparkContext.broadcast((*loaded, memory))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -57,10 +68,15 @@ class Tokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         model, token_bytes, memory = self._shared.value
         for portion in portions(texts, _PORTION_BYTES):
+            distinct = texts[portion].dictionary_encode(null_encoding="encode")
             if token_bytes is None:
-                yield portion, *_encode(model, texts[portion])
+                encoded = _encode(model, distinct.dictionary)
             else:
-                yield portion, *_encode_by_word(model, token_bytes, memory, texts[portion])
+                encoded = _encode_by_word(model, token_bytes, memory, distinct.dictionary)
+            if len(distinct.dictionary) < len(distinct):
+                encoded = _gathered(*encoded, distinct.indices)
+            yield portion, *encoded
+        release_memory()
 
 
 def _load_json(content: bytes) -> tuple[tokenizers.Tokenizer, np.ndarray | None]:
@@ -102,7 +118,7 @@ def _encode(model: tokenizers.Tokenizer | SentencePieceProcessor, texts: pa.Arra
 
 
 def _encode_by_word(
-    model: tokenizers.Tokenizer, token_bytes: np.ndarray, memory: dict[str, pa.Array], texts: pa.Array
+    model: tokenizers.Tokenizer, token_bytes: np.ndarray, memory: dict, texts: pa.Array
 ) -> tuple[np.ndarray, np.ndarray]:
     """The same as `_encode` and many times faster, since the library sees only words that `memory` lacks, once."""
     data, offsets = text_bytes(texts)
@@ -119,12 +135,29 @@ def _encode_by_word(
     places[is_new] = len(memory["words"]) + np.arange(is_new.sum())
     new_words = words.dictionary.filter(is_new)
     word_ids = pa.concat_arrays([memory["ids"], _encode_words(model, token_bytes, new_words)])
-    if memory["words"].nbytes + new_words.nbytes + word_ids.nbytes <= _MEMORY_BYTES:
-        memory.update(words=pa.concat_arrays([memory["words"], new_words]), ids=word_ids)
+    _remember(memory, pa.concat_arrays([memory["words"], new_words]), word_ids, places)
 
-    in_order = word_ids.take(places).take(words.indices)
-    text_starts = in_order.offsets.take(np.searchsorted(cuts, offsets.astype(np.int32)))
-    return in_order.values.to_numpy(), text_starts.to_numpy().astype(np.int64)
+    ids, word_starts = _gathered(*list_values(word_ids.take(places)), words.indices)
+    return ids, word_starts.take(np.searchsorted(cuts, offsets.astype(np.int32)))
+
+
+def _remember(memory: dict, words: pa.Array, ids: pa.ListArray, used: np.ndarray) -> None:
+    """Count a use of some words. If all no longer fit, the least used make room, and earlier uses count for less."""
+    uses = np.pad(memory["uses"], (0, len(words) - len(memory["uses"])))
+    uses[used] += 1
+    if words.nbytes + ids.nbytes > _MEMORY_BYTES:
+        sizes = pc.binary_length(words).to_numpy() + 4 * pc.list_value_length(ids).to_numpy() + 8
+        order = np.argsort(-uses, kind="stable")
+        kept = order[sizes.take(order).cumsum() <= _KEPT_SHARE * _MEMORY_BYTES]
+        words, ids, uses = words.take(kept), ids.take(kept), _USE_DECAY * uses.take(kept)
+    memory.update(words=words, ids=ids, uses=uses)
+
+
+def _gathered(ids: np.ndarray, offsets: np.ndarray, chosen: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen lists of ids end to end, and their offsets. Arrow copies them much faster as bytes than as lists."""
+    _, byte_offsets, data = cut_bytes(ids, offsets, pa.binary()).take(chosen).buffers()
+    offsets = np.frombuffer(byte_offsets, np.int32, len(chosen) + 1) // np.int64(ids.itemsize)
+    return np.frombuffer(data or b"", ids.dtype, offsets[-1]), offsets
 
 
 def _encode_words(model: tokenizers.Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.ListArray:

@@ -2,11 +2,13 @@
 
 import math
 import random
+import re
 import struct
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -81,3 +83,20 @@ def test_sequences_give_the_documents_back(spark, tokenizer, library_ids):
 def test_pieces_that_fit_no_sequence_are_reported(spark):
     with pytest.raises(InputError, match="3 pieces"):
         pack_pieces(small_table(spark, [(0,), (None,), (9,), (8,)], "length int"), 8)
+
+
+def test_only_lengths_are_sorted_and_sent_to_python(spark, capsys):
+    packed = pack_pieces(spark.range(50).selectExpr("1 + id % 8 AS length", "string(id) AS payload"), 8)
+    packed.explain()
+    steps = re.findall(r"(?:InArrow|Sort) .*", capsys.readouterr().out)
+    assert steps and not any("payload" in step for step in steps)
+    assert {(int(row.payload), row.length) for row in packed.collect()} == {(no, 1 + no % 8) for no in range(50)}
+
+
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark):
+    def sizes(batches):
+        return (pa.record_batch({"length": [1], "batch_bytes": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(0, 300, 1, 1).selectExpr("rpad(string(id), 100000, 'x') AS text")
+    batches = pack_pieces(texts.mapInArrow(sizes, "length bigint, batch_bytes bigint"), 8).collect()
+    assert max(row.batch_bytes for row in batches) < 8 * 2**20

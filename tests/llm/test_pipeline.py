@@ -52,3 +52,11 @@ def test_no_documents_have_no_fingerprints_and_need_no_python(spark, capsys):
     assert signed.collect() == []
     signed.explain()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+def test_mixing_does_not_count_the_words_a_second_time(spark, capsys):
+    docs = scratch_table(documents(spark, [(1, "a b", "x"), (2, " \n", "x"), (3, None, "x")], "source string"))
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "unused")
+    mixed.explain()
+    assert r"\x0D]+" not in capsys.readouterr().out
+    assert {row.doc_id for row in mixed.collect()} == {1}

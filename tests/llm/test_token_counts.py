@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from riskloom.errors import InputError
+from riskloom.llm import tokenizer as tokenizing
 from riskloom.llm.batches import portions
 from riskloom.llm.queries import TOKENIZER_FILE, token_counts
 from riskloom.llm.token_counts import count_tokens
@@ -83,3 +84,19 @@ def test_a_changed_file_has_another_digest_and_never_truncates(spark, tokenizer,
     changed = Tokenizer(spark, str(tmp_path / "changed.json"))
     assert changed.digest != tokenizer.digest
     assert ids_by(changed, ["a b c d"]) == ids_by(tokenizer, ["a b c d"])
+
+
+def test_a_full_word_memory_makes_room_for_words_that_become_frequent(spark, library_ids, monkeypatch):
+    asked, encode_words = [], tokenizing._encode_words
+
+    def noting(model, token_bytes, words):
+        asked.extend(words.to_pylist())
+        return encode_words(model, token_bytes, words)
+
+    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 2_000)
+    monkeypatch.setattr(tokenizing, "_encode_words", noting)
+    fresh = Tokenizer(spark, tokenizer_path(TOKENIZER_FILE))
+    for no in range(60):
+        text = "".join(f" rare{no}x{word}" for word in range(5)) + " latecomer" * (no >= 30)
+        assert ids_by(fresh, [text, "", text]) == [library_ids(text), [], library_ids(text)]
+    assert asked.count(" latecomer") == 1
