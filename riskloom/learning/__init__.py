@@ -1,6 +1,6 @@
 """Fitting and tuning the three model families.
 
-Every learner works in passes: tasks turn their share of the rows into rows of partial sums, Spark adds
-those up, and the models advance one step. All folds and all candidates of a family share each pass,
+Every learner works in passes: tasks turn their share of the rows into rows of partial sums, those are
+shuffled and added up, and the models advance one step. All folds and all candidates of a family share each pass,
 so a whole grid search takes as many passes as a single fit does.
 """
