@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from riskloom.frames import in_long_tasks, is_small, lookup_join
+from riskloom.jobs.training import TrainingConfig, split_records, train_rows
 from riskloom.operators.error_analysis import misclassified
 from riskloom.operators.scoring import with_probability
 from riskloom.plans.catalog import named_queries
@@ -99,3 +100,12 @@ def test_settings_are_given_back(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.conf.get("spark.sql.legacy.javaCharsets", None) is None
+
+
+def test_passes_over_the_train_rows_do_not_draw_the_split_again(spark, explain):
+    config = TrainingConfig(fields=("age",))
+    records = spark.range(200).selectExpr("id AS record_id", "double(id % 50) AS age", "string(id % 2) AS diabetes")
+    split = split_records(records, config)
+    rows = train_rows(split, config).rows
+    assert "xxhash64" not in explain(rows)
+    assert_same_rows(rows, split.where("split_name = 'train'"))
