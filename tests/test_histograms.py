@@ -84,3 +84,13 @@ def test_boosted_trees_that_share_a_lookup_add_up_as_they_do_one_by_one(inputs):
     trees = [random_tree(inputs, depth, seed) for seed, depth in enumerate([2, 2, 2, 2, 0, 1, 2, 2, 2])]
     expected = sum((tree.value[tree.route(inputs)] for tree in trees), -1.5)
     np.testing.assert_allclose(_add_trees(shard_of(inputs), -1.5, trees), expected, atol=1e-12)
+
+
+@pytest.mark.parametrize("depth", [5, 6, 7])
+def test_the_top_of_a_forest_tree_is_looked_up_without_a_sweep_for_each_node(inputs, monkeypatch, depth):
+    monkeypatch.setattr(Shard, "_exit_places", lambda *_: pytest.fail("Every cell was compared at every node"))
+    tree, chosen = random_tree(inputs, depth, seed=2), np.arange(CELLS) % 3 > 0
+    tree.threshold[3:5] = -np.inf, np.inf
+    cells, leaves = map(np.concatenate, zip(*shard_of(inputs).route(tree, chosen, len(tree.slot)), strict=True))
+    np.testing.assert_array_equal(cells, np.flatnonzero(chosen))
+    np.testing.assert_array_equal(leaves, tree.route(inputs)[cells])
