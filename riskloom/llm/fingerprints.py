@@ -50,7 +50,8 @@ def fingerprint_documents(
     keys, carried = [quoted(name) for name in keys], [quoted(name) for name in carried]
     words = docs.selectExpr(*keys, *carried, f"{_WORDS} AS _words")
     once = f"IF(_place > 0, NULL, struct({', '.join(['xxhash64(_words) AS _all', *carried])})) AS _once"
-    terms = words.selectExpr("*", "posexplode_outer(_words) AS (_place, _word)").selectExpr(
+    # To regroup the terms, Spark sorts all that a task has, so repeats are dropped while they are still in one row.
+    terms = words.selectExpr("*", "posexplode_outer(array_distinct(_words)) AS (_place, _word)").selectExpr(
         *keys, once, "xxhash64(_word) AS _term"
     )
     listed = lookup_join(terms, lexicon.selectExpr("term AS _term", "term AS _listed"), ["_term"], terms.columns[:-2])

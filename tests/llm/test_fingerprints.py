@@ -4,10 +4,12 @@ import math
 from collections import Counter
 from itertools import combinations
 from statistics import fmean
+from unittest.mock import patch
 
 import regex
 import xxhash
 
+from riskloom.frames import lookup_join
 from riskloom.llm.fingerprints import FAMILIES, HALVINGS, build_lexicon, fingerprint_documents, likeness
 from riskloom.llm.queries import document_fingerprints
 from tests.llm.samples import ODD_TEXTS, by_id, document_rows, documents, prose
@@ -55,6 +57,21 @@ def test_documents_without_lexicon_terms_match_only_their_copies(spark):
     assert {row["a.b"] for row in signed.values()} == {"untouched"}
 
 
+def test_a_word_is_looked_up_and_regrouped_once_however_often_its_text_repeats_it(spark):
+    docs = documents(spark, [(1, "again And AGAIN " * 500), (1, "and and"), (None, "one"), (2, None), (3, "")])
+    with patch("riskloom.llm.fingerprints.lookup_join", wraps=lookup_join) as lookup:
+        fingerprint_documents(docs, build_lexicon(docs, (0.0, 9.0)))
+    terms = lookup.call_args.args[0]
+    assert dict(terms.groupBy("doc_id").count().collect()) == {1: 3, None: 1, 2: 1, 3: 1}
+
+
+def test_repeated_words_change_a_fingerprint_only_if_no_word_is_in_the_lexicon(spark):
+    lexicon = build_lexicon(documents(spark, [(0, "listed")]), (0.0, 9.0))
+    rows = [(1, "listed"), (2, "other listed Listed other"), (2, None), (3, "other"), (None, "other other")]
+    signed = {no: row.fingerprint for no, row in by_id(fingerprint_documents(documents(spark, rows), lexicon)).items()}
+    assert signed[1] == signed[2] and len({signed[2], signed[3], signed[None]}) == 3
+
+
 def test_a_flood_of_rows_under_one_key_is_one_document_in_any_layout(spark):
     texts = [prose(no, 60) for no in range(10)]
     lexicon = build_lexicon(documents(spark, enumerate(texts)))
