op7_license_scan: split texts into words with a cheaper pattern

Symptom: Scanning 0.51 GB of documents for licenses took 1075 CPU seconds a GB.
Evidence: The stage that only counts words took 268 s of JVM CPU, as much as the whole voting scan at 259 s. Both matched words with a negated class of several ranges, which Java runs very slowly.
Fix: Name the word characters instead of the separators, in one pattern that both stages share. It accepts the same characters.
Effect: at 0.6 GB of input CPU 683 -> 321 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 6870 -> 1537 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.14 GB, longest task 81 -> 28 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 0.6 GB of input CPU 325 -> 236 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -25,11 +25,13 @@ from riskloom.workspace import scratch_table
 GRAM_WORDS = 4
 MAX_TEMPLATE_WORDS = 1_000_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java matches this class many times faster than the same one written as the negated ranges of the separators.
+_WORD = r"[\p{Alnum}\x{80}-\x{10FFFF}]+"
+_WORD_BYTES = rb"[A-Za-z0-9\x80-\xFF]+"
 _WORDS = f"regexp_extract_all({lower_ascii('text')}, r'{_WORD}', 0) AS words"
 
 # The number of words that a scan sees. Counting capitals as word characters spares the lower-casing.
-SCANNED_WORDS = r"bigint(regexp_count(coalesce(text, ''), r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+SCANNED_WORDS = f"bigint(regexp_count(coalesce(text, ''), r'{_WORD}'))"
 
 
 def find_licenses(
@@ -42,7 +44,7 @@ def find_licenses(
     is found at every place where its words stand together, overlapping or not. Each row is searched on its own.
     Those with the same id, null or not, report a span once, so a repeated row adds no match.
     """
-    wordings = [[word.decode() for word in re.findall(_WORD.encode(), t.text.encode().lower())] for t in templates]
+    wordings = [[word.decode() for word in re.findall(_WORD_BYTES, t.text.encode().lower())] for t in templates]
     if not (wordings and all(wordings)) or sum(map(len, wordings)) > MAX_TEMPLATE_WORDS:
         raise InputError(f"Templates must each have a word, and {MAX_TEMPLATE_WORDS} words at most in all")
     edits = [int(template.tolerance * len(words)) for template, words in zip(templates, wordings, strict=True)]

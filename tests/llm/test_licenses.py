@@ -35,6 +35,28 @@ def test_names_equal_a_plain_search(spark, data_with):
         assert report[row["doc_id"]][1:] == (len(words), len(places), *ends, labels, labels, float(bool(places)))
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark, data_with):
+    marks = [*map(chr, range(0x101)), *"\u0130\u212a\u2028\ud7ff\ue000\ufffd\uffff\U00010000\U0010ffff"]
+    rows = document_rows(f"MIT{mark}license" for mark in marks)
+    parting = [mark.isascii() and not mark.isalnum() for mark in marks]
+    report = license_report(spark, data_with(documents=rows)).orderBy("doc_id").collect()
+    assert [(row.n_words, row.n_base) for row in report] == [(2, 1) if parts else (1, 0) for parts in parting]
+
+
+def test_words_are_not_matched_by_a_negated_class(spark, data_with, capsys):
+    license_report(spark, data_with(documents=document_rows([NOTICES[3].text]))).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "regexp_extract_all" in plan and "[^" not in plan
+
+
+def test_every_row_is_reported_with_its_own_words_and_the_matches_of_its_id(spark, data_with):
+    texts = ["MIT License", "MIT License", "no such words", None, "", "the Apache License", "...", "mit"]
+    rows = document_rows(texts, doc_id=[1, 1, 1, 2, 3, None, None, 4])
+    report = license_report(spark, data_with(documents=rows)).select("doc_id", "n_words", "n_base", "labels")
+    shared = [(1, 2, 1, "mit"), (1, 2, 1, "mit"), (1, 3, 1, "mit"), (None, 3, 1, "apache"), (None, 0, 1, "apache")]
+    assert_same_rows(report, [*shared, (2, 0, 0, ""), (3, 0, 0, ""), (4, 1, 0, "")])
+
+
 def test_the_method_adds_labels_to_the_named_ones(spark, data_with):
     reworded = NOTICES[3].text.replace("binary forms", "compiled binary form")
     rows = document_rows([f"Apache License. {reworded}. Licensed under CC BY-NC 4.0.", reworded])
