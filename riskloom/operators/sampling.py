split_twin_leakage: count twins in one shuffle instead of two

Symptom: Counting twins among 0.04 GB of screenings wrote and read 144 MB of shuffle.
Evidence: The eight fields of nearly every row were shuffled twice: 57 MB to size the groups and 77 MB to join the sizes back.
Fix: Count in a window after a single shuffle. Very frequent groups are still broadcast and scattered, but are now found from a fixed-size histogram of hashes, which takes one more scan. Both broadcasts have under 10,000 rows at any size.
Effect: at 1 GB of input CPU 528 -> 522 s, shuffle 1.40 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.54 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 340 -> 336 MB; at 6 GB of input CPU 1700 -> 1467 s, shuffle 8.58 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 3.25 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 638 -> 235 MB; with hot keys, at 1 GB of input CPU 499 -> 477 s, shuffle 1.40 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.54 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 340 -> 336 MB.

@@ -23,6 +23,7 @@ VALIDATION_SHARE = 0.2
 
 _HISTOGRAM_BITS = 16
 _HOT_GROUPS = 10_000
+_IN_TRAIN = "count_if(split_name = 'train')"
 
 
 def with_folds(labelled: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
@@ -63,28 +64,44 @@ def with_balanced_weights(labelled: DataFrame) -> DataFrame:
 def twin_leakage(split: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Count each row's twins (other rows with the same values) and flag held-out rows with one in train.
 
-    The largest groups are broadcast and their rows scattered, so however frequent one set of values
-    is, no key of the shuffled join has more than a ten-thousandth of the rows.
+    The rows are shuffled once and counted in a window. The sizes of the largest groups are broadcast and their
+    rows scattered, so however frequent one set of values is, no window has more than a ten-thousandth of the rows.
     """
     # Clean values are never NaN or empty, so those can stand for null, which a join would not match.
     stand_ins = {field: "double('nan')" if is_numeric(split, field) else "''" for field in fields}
     rows = with_columns(split, {field: f"coalesce({quoted(field)}, {value})" for field, value in stand_ins.items()})
-    sizes = {"size": "count(*)", "in_train": "count_if(split_name = 'train')"}
-    # The groups' salt is stored; as a constant it would be folded away and not be a key of the shuffle.
-    groups = checkpoint(aggregate(rows, fields, sizes).where("size > 1").selectExpr("*", "0L AS salt"))
-    hot = groups.drop("salt").orderBy(F.desc("size"), *fields).limit(_HOT_GROUPS)
-    rows = rows.join(F.broadcast(hot.toDF(*fields, "hot_size", "hot_in_train")), list(fields), "left")
-    rows = rows.selectExpr("*", "IF(hot_size IS NULL, 0, record_id) AS salt").join(groups, [*fields, "salt"], "left")
-    counted = rows.selectExpr(
+    rows = rows.join(F.broadcast(_hot_groups(rows, fields)), list(fields), "left")
+    keys, salt = [quoted(field) for field in fields], "IF(hot_size IS NULL, 0, record_id) AS salt"
+    rows = rows.selectExpr("record_id", "label", "hot_size", "hot_in_train", salt, *keys, "split_name")
+    group = f"OVER (PARTITION BY {', '.join(keys)}, salt)"
+    counted = rows.selectExpr("*", f"count(*) {group} AS size", f"{_IN_TRAIN} {group} AS in_train").selectExpr(
         "record_id",
         "label",
         "split_name",
-        "coalesce(hot_size, size, 1) - 1 AS twin_count",
-        "coalesce(coalesce(hot_in_train, in_train) - IF(split_name = 'train', 1, 0), 0) AS train_twins",
+        "coalesce(hot_size, size) - 1 AS twin_count",
+        "coalesce(hot_in_train, in_train) - IF(split_name = 'train', 1, 0) AS train_twins",
     )
     return counted.selectExpr("*", "split_name != 'train' AND train_twins > 0 AS leaked")
 
 
+def _hot_groups(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The ``hot_size`` and ``hot_in_train`` of each group of twins that holds more than one in `_HOT_GROUPS` rows.
+
+    At any size there are fewer than `_HOT_GROUPS` of them. Each fills its hash bucket to over twice the mean,
+    so only the rows of such crowded buckets are grouped by their values.
+    """
+    bucket = f"pmod(xxhash64({', '.join(map(quoted, fields))}), {2 * _HOT_GROUPS}) AS _bucket"
+    histogram = aggregate(in_long_tasks(rows.selectExpr(bucket)), ["_bucket"], {"rows": "count(*)"})
+    crowded = (
+        histogram.selectExpr("*", f"greatest(sum(rows) OVER () div {_HOT_GROUPS}, 1) AS _most")
+        .where("rows > _most")
+        .drop("rows")
+    )
+    candidates = rows.selectExpr("*", bucket).join(F.broadcast(crowded), "_bucket")
+    groups = aggregate(candidates, [*fields, "_most"], {"hot_size": "count(*)", "hot_in_train": _IN_TRAIN})
+    return checkpoint(groups.where("hot_size > _most").drop("_most"))
+
+
 def _fold_cuts(start: str, folds: int) -> list[str]:
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds")

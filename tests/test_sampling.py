@@ -1,8 +1,12 @@
 """The laws of the random draws."""
 
+from collections import Counter
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
+from riskloom.frames import aggregate, small_table
 from riskloom.operators import sampling
 from riskloom.plans import sampling as queries
 from riskloom.plans.inputs import labelled_screenings
@@ -79,3 +83,31 @@ def test_twins_are_counted_alike_for_broadcast_and_shuffled_groups(spark, awkwar
             expected.append((row.record_id, row.label, row.split_name, len(group) - 1, in_train, leaked))
     assert any(row[-1] for row in expected)
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("hot_groups", [1, 8, 10_000])
+def test_twins_with_missing_values_signed_zeros_and_repeated_ids(spark, monkeypatch, hot_groups):
+    monkeypatch.setattr(sampling, "_HOT_GROUPS", hot_groups)
+    values = [(None, None)] * 20 + [(0.0, "a"), (-0.0, "a")] * 6 + [(None, "a"), (1.0, None)] * 3
+    values += [(float(no), "A") for no in range(30)]
+    ids, names = [None, 7, 7, 8, 9], ["train", "test", "train", "validation", "train", None, "train"]
+    rows = [(ids[no % 5], no % 2, names[no % 7], *own) for no, own in enumerate(values)]
+    sizes, in_train = Counter(values), Counter(row[3:] for row in rows if row[2] == "train")
+    expected = []
+    for record_id, label, name, *own in rows:
+        train_twins = in_train[tuple(own)] - (name == "train")
+        leaked = train_twins > 0 and (None if name is None else name != "train")
+        expected.append((record_id, label, name, sizes[tuple(own)] - 1, train_twins, leaked))
+    schema = "record_id long, label int, split_name string, age double, gender string"
+    assert_same_rows(sampling.twin_leakage(small_table(spark, rows, schema), ["age", "gender"]), expected)
+    assert_same_rows(sampling.twin_leakage(small_table(spark, [], schema), ["age", "gender"]), [])
+
+
+def test_a_frequent_group_is_found_without_grouping_all_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_HOT_GROUPS", 50)
+    split = labelled(spark, 10_000, 0).selectExpr("*", "'train' AS split_name", "IF(record_id % 5 = 0, 0, record_id) x")
+    with patch.object(sampling, "aggregate", wraps=aggregate) as grouping:
+        counts = sampling.twin_leakage(split, ["x"]).groupBy("twin_count").count()
+    assert_same_rows(counts, [(1_999, 2_000), (0, 8_000)])
+    (grouped,) = (call.args[0] for call in grouping.call_args_list if "x" in call.args[1])
+    assert grouped.select("x").distinct().count() < 200

@@ -63,6 +63,13 @@ def test_the_rows_of_a_hot_twin_group_are_scattered(spark, small_dir, explain):
     assert shuffles and all("salt" in shuffle for shuffle in shuffles)
 
 
+def test_twins_are_counted_in_one_shuffle_and_not_joined_back(spark, small_dir, explain):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = explain(QUERIES["split_twin_leakage"](spark, small_dir))
+    assert plan.count("hashpartitioning") == 1
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", plan)
+
+
 def test_a_frequent_key_is_salted_if_its_table_is_too_large_to_broadcast(spark, nothing_is_small):
     rows = spark.range(9_000).selectExpr("id AS salt", "IF(id % 3 = 0, id, -1) AS key")
     table = spark.range(-1, 300).selectExpr("id AS key", "2 * id AS entry")
